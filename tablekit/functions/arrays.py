@@ -145,7 +145,10 @@ def arr_zip(*arrays, names=None, distinct: bool = False) -> Column:
 def arr_unzip(a, fields) -> list:
     """One list per struct field."""
     a = col(a)
-    return [F.transform(a, lambda e, f=f: e.getField(f)) for f in fields]
+
+    def field(name):
+        return F.transform(a, lambda e: e.getField(name))
+    return [field(f) for f in fields]
 
 
 def arr_unpack(a, head: int = 1, tail: int = 0) -> Column:

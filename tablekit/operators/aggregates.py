@@ -204,7 +204,7 @@ def pair_histogram(df: DataFrame, cols: list, bins: int = 10) -> DataFrame:
             binned[c] = F.when(F.col(c).isNotNull(), F.lit(1))
         else:
             b = F.lit(1) + F.floor(F.lit(float(bins)) * (F.col(c) - F.lit(lo)) / F.lit(hi - lo))
-            binned[c] = F.least(b, F.lit(bins)).cast("int")
+            binned[c] = F.when(F.col(c).isNotNull(), F.least(b, F.lit(bins)).cast("int"))
     cells = clean.select(*[binned[c].alias(c) for c in cols])
     pairs = [F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.col(a).alias("x_bin"), F.col(b).alias("y_bin"))
              for a in cols for b in cols]

@@ -94,19 +94,15 @@ def classification_report(scored: DataFrame, label: str = "label", score: str =
     """Rows, exact ROC area, accuracy, precision and recall at ``threshold``
     (prediction = score > threshold), per ``by`` group, from one pass over
     the counts per distinct score."""
-    from .metrics import score_steps
-    run = score_steps(scored, label, score, by)
-    t = F.col("t")
-    above = t > F.lit(threshold)
+    from .metrics import auc_aggregates, auc_expression, score_steps
+    run = score_steps(scored, label, score, by, keep_unscored=True)
+    above = F.col("t") > F.lit(threshold)
     agg = run.groupBy(*by).agg(
-        F.sum(F.col("pos") + F.col("neg")).alias("n"),
-        F.sum(F.col("neg").cast("double") * (2 * F.col("cum_pos") - F.col("pos")).cast("double")).alias("__s"),
-        F.sum("pos").alias("__pos"), F.sum("neg").alias("__neg"),
+        *auc_aggregates(),
         F.sum(F.when(above, F.col("pos")).otherwise(0)).alias("tp"),
         F.sum(F.when(above, F.col("neg")).otherwise(0)).alias("fp"))
-    tp, fp, P, N = (F.col(c).cast("double") for c in ("tp", "fp", "__pos", "__neg"))
+    tp, fp, P, N = (F.col(c).cast("double") for c in ("tp", "fp", "__P", "__N"))
     tn, fn = N - fp, P - tp
-    auc = F.when((P > 0) & (N > 0), F.col("__s") / (F.lit(2.0) * P * N))
-    return agg.select(*by, F.col("n").cast("bigint").alias("n"), auc.alias("auc"),
+    return agg.select(*by, (P + N).cast("bigint").alias("n"), auc_expression().alias("auc"),
                       F.try_divide(tp + tn, P + N).alias("accuracy"), F.try_divide(tp, tp + fp).alias("precision"),
                       F.try_divide(tp, tp + fn).alias("recall"))

@@ -38,20 +38,26 @@ def recall_by_label(df: DataFrame, label: str = "label", prediction: str = "pred
     return df.groupBy(label).agg(F.count(F.lit(1)).alias("n"), F.avg(hit).alias("recall"))
 
 
-def score_steps(df: DataFrame, label: str = "label", score: str = "score", by=()) -> DataFrame:
+def score_steps(df: DataFrame, label: str = "label", score: str = "score", by=(),
+                keep_unscored: bool = False) -> DataFrame:
     """Counts per distinct score ``t`` (``pos``, ``neg``) with running totals
     over scores >= ``t`` (``cum_pos``, ``cum_neg``), class totals ``P`` and
     ``N`` and the ``step`` number in falling score order, per ``by`` group.
 
-    The running totals are computed per range of scores plus offsets of the
-    earlier ranges, so no task holds all distinct scores.
+    Rows without a score count in ``P`` and ``N`` but form no step (they
+    come last, as one row with a NULL ``t``, with ``keep_unscored``). Running
+    totals are computed per range of scores plus offsets of the earlier
+    ranges, so no task holds all distinct scores.
     """
-    scored = df.where(F.col(score).isNotNull() & F.col(label).isin(0, 1))
-    counts = scored.groupBy(*by, F.col(score).cast("double").alias("t")).agg(
+    labelled = df.where(F.col(label).isin(0, 1))
+    counts = labelled.groupBy(*by, F.col(score).cast("double").alias("t")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
     cuts = range_boundaries(counts, "t", 64)
     ranged = _with_range(counts.withColumn("__neg_t", -F.col("t")), "__neg_t",
                          sorted(-c for c in cuts)).drop("__neg_t")
+    # rows without a score go to a range of their own after every score
+    ranged = ranged.withColumn(_BUCKET, F.when(F.col("t").isNull(), F.lit(float(len(cuts) + 1)))
+                               .otherwise(F.col(_BUCKET)))
     keys = [F.col(b) for b in by]
     sizes = ranged.groupBy(*keys, _BUCKET).agg(F.sum("pos").alias("__bp"), F.sum("neg").alias("__bn"),
                                                F.count(F.lit(1)).alias("__bs"))
@@ -68,9 +74,31 @@ def score_steps(df: DataFrame, label: str = "label", score: str = "score", by=()
     inner = ranged.select(*keys, "t", "pos", "neg", _BUCKET, F.sum("pos").over(w).alias("__cp"),
                           F.sum("neg").over(w).alias("__cn"), F.count(F.lit(1)).over(w).alias("__cs"))
     j = inner.join(offsets, list(by) + [_BUCKET])
-    return j.select(*by, "t", "pos", "neg", "P", "N", (F.col("__cp") + F.col("__op")).alias("cum_pos"),
-                    (F.col("__cn") + F.col("__on")).alias("cum_neg"),
-                    (F.col("__cs") + F.col("__os")).cast("int").alias("step"))
+    out = j.select(*by, "t", "pos", "neg", "P", "N", (F.col("__cp") + F.col("__op")).alias("cum_pos"),
+                   (F.col("__cn") + F.col("__on")).alias("cum_neg"),
+                   (F.col("__cs") + F.col("__os")).cast("int").alias("step"))
+    return out if keep_unscored else out.where(F.col("t").isNotNull())
+
+
+def auc_expression() -> "F.Column":
+    """Trapezoid area from the ``score_steps`` aggregates: each step adds
+    width ``neg / N`` times mean height ``(2 cum_pos - pos) / (2 P)``; rows
+    without a score close the curve with a last segment to (1, 1)."""
+    P, N = F.col("__P").cast("double"), F.col("__N").cast("double")
+    steps = F.coalesce(F.col("__s"), F.lit(0.0)) / (F.lit(2.0) * P * N)
+    fpr_end, tpr_end = F.coalesce(F.col("__sn"), F.lit(0.0)) / N, F.coalesce(F.col("__sp"), F.lit(0.0)) / P
+    tail = (F.lit(1.0) - fpr_end) * (tpr_end + F.lit(1.0)) / F.lit(2.0)
+    return F.when((P > 0) & (N > 0), steps + tail)
+
+
+def auc_aggregates() -> list:
+    """Aggregates over ``score_steps(..., keep_unscored=True)`` for ``auc_expression``."""
+    scored = F.col("t").isNotNull()
+    area = F.col("neg").cast("double") * (2 * F.col("cum_pos") - F.col("pos")).cast("double")
+    return [F.sum(F.when(scored, area)).alias("__s"),
+            F.sum(F.when(scored, F.col("pos"))).cast("double").alias("__sp"),
+            F.sum(F.when(scored, F.col("neg"))).cast("double").alias("__sn"),
+            F.coalesce(F.max("P"), F.lit(0)).alias("__P"), F.coalesce(F.max("N"), F.lit(0)).alias("__N")]
 
 
 def roc_curve(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
@@ -91,11 +119,7 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "score") -> Data
 def roc_auc(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """Exact trapezoid area under the ROC curve, with ``n_pos`` and ``n_neg``;
     NULL when a class is empty. A step's trapezoid needs only its own counts
-    and running totals: width ``neg / N`` times mean height
-    ``(2 cum_pos - pos) / (2 P)``, so the area is one aggregate."""
-    run = score_steps(df, label, score)
-    part = run.agg(F.sum(F.col("neg").cast("double") * (2 * F.col("cum_pos") - F.col("pos")).cast("double")).alias("s"),
-                   F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("n_pos"),
-                   F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("n_neg"))
-    area = F.col("s") / (F.lit(2.0) * F.col("n_pos") * F.col("n_neg"))
-    return part.select(F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), area).alias("auc"), "n_pos", "n_neg")
+    and running totals, so the area is one aggregate over the steps."""
+    part = score_steps(df, label, score, keep_unscored=True).agg(*auc_aggregates())
+    return part.select(auc_expression().alias("auc"), F.col("__P").cast("bigint").alias("n_pos"),
+                       F.col("__N").cast("bigint").alias("n_neg"))

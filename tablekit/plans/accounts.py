@@ -29,7 +29,7 @@ STRING_SLICES_SQL = """
 SELECT id, CASE WHEN length(account_name) > 0 THEN account_name[1] END AS first_char,
   CASE WHEN length(account_name) > 0 THEN account_name[length(account_name)] END AS last_char,
   substr(account_name, 2, 3) AS slice_1_4, reverse(account_name) AS reversed,
-  array_to_string(list_transform(range(1, length(account_name) + 1, 2), i -> substr(account_name, i, 1)), '') AS every_second,
+  array_to_string(list_transform(range(1, length(account_name) + 1, 2), lambda i: substr(account_name, i, 1)), '') AS every_second,
   CASE WHEN length(account_name) < 3 THEN account_name ELSE substr(account_name, length(account_name) - 2) END AS tail_from_m3
 FROM account_rows
 """

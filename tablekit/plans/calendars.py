@@ -35,8 +35,8 @@ def span_week_periods(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 SPAN_WEEK_PERIODS_SQL = """
-SELECT span_id, CAST(k + 1 AS INTEGER) AS week_no, CAST(start_date + 7 * k AS DATE) AS period_start,
-       CAST(start_date + 7 * k + 6 AS DATE) AS period_end
+SELECT span_id, CAST(k + 1 AS INTEGER) AS week_no, CAST(start_date + CAST(7 * k AS INTEGER) AS DATE) AS period_start,
+       CAST(start_date + CAST(7 * k + 6 AS INTEGER) AS DATE) AS period_end
 FROM (SELECT span_id, start_date, unnest(range(0, CAST(ceil((end_date - start_date) / 7.0) AS BIGINT))) AS k
       FROM date_spans WHERE end_date IS NOT NULL AND end_date > start_date)
 """

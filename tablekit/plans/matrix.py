@@ -65,7 +65,7 @@ def matrix_hstack_squares(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 MATRIX_HSTACK_SQL = """
-SELECT matrix_id, row_idx, list_concat(vals, list_transform(vals, e -> e * e)) AS stacked
+SELECT matrix_id, row_idx, list_concat(vals, list_transform(vals, lambda e: e * e)) AS stacked
 FROM matrix_rows WHERE vals IS NOT NULL
 """
 
@@ -88,7 +88,7 @@ def matrix_vector_product(spark: SparkSession, base_dir: str) -> DataFrame:
 
 MATRIX_VECTOR_PRODUCT_SQL = """
 SELECT matrix_id, row_idx,
-  CAST(list_sum(list_transform(range(1, len(vals) + 1), j -> vals[j] * j)) AS BIGINT) AS value
+  CAST(list_sum(list_transform(range(1, len(vals) + 1), lambda j: vals[j] * j)) AS BIGINT) AS value
 FROM matrix_rows WHERE vals IS NOT NULL AND len(vals) > 0 AND list_count(vals) = len(vals)
 UNION ALL
 SELECT matrix_id, row_idx, CASE WHEN len(vals) = 0 THEN 0 END FROM matrix_rows

@@ -50,7 +50,8 @@ def roc_curve_points(spark: SparkSession, base_dir: str) -> DataFrame:
 ROC_CURVE_POINTS_SQL = f"""
 WITH s AS ({SCORED_ORDERS_SQL}),
 tot AS (SELECT count_if(label = 1) AS p, count_if(label = 0) AS n FROM s),
-c AS (SELECT score AS t, count_if(label = 1) AS pos, count_if(label = 0) AS neg FROM s GROUP BY score),
+c AS (SELECT score AS t, count_if(label = 1) AS pos, count_if(label = 0) AS neg FROM s
+      WHERE score IS NOT NULL GROUP BY score),
 r AS (SELECT t, sum(pos) OVER (ORDER BY t DESC) AS cp, sum(neg) OVER (ORDER BY t DESC) AS cn,
              row_number() OVER (ORDER BY t DESC) AS step FROM c)
 SELECT 0 AS step, CAST(NULL AS DOUBLE) AS threshold, CASE WHEN n > 0 THEN 0.0 END AS fpr,
@@ -67,11 +68,14 @@ def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 ROC_AUC_SQL = f"""
 WITH s AS ({SCORED_ORDERS_SQL}),
-c AS (SELECT score AS t, count_if(label = 1) AS pos, count_if(label = 0) AS neg FROM s GROUP BY score),
+tot AS (SELECT count_if(label = 1) AS p, count_if(label = 0) AS n FROM s),
+c AS (SELECT score AS t, count_if(label = 1) AS pos, count_if(label = 0) AS neg FROM s
+      WHERE score IS NOT NULL GROUP BY score),
 r AS (SELECT pos, neg, sum(pos) OVER (ORDER BY t DESC) AS cp FROM c),
-a AS (SELECT sum(neg * (2 * cp - pos)) AS s2, sum(pos) AS p, sum(neg) AS n FROM r)
-SELECT CASE WHEN p > 0 AND n > 0 THEN s2 / (2.0 * p * n) END AS auc, CAST(p AS BIGINT) AS n_pos,
-       CAST(n AS BIGINT) AS n_neg FROM a
+a AS (SELECT coalesce(sum(neg * (2 * cp - pos)), 0) AS s2, coalesce(sum(pos), 0) AS sp,
+             coalesce(sum(neg), 0) AS sn FROM r)
+SELECT CASE WHEN p > 0 AND n > 0 THEN s2 / (2.0 * p * n) + (1 - sn / n) * (sp / p + 1) / 2 END AS auc,
+       CAST(p AS BIGINT) AS n_pos, CAST(n AS BIGINT) AS n_neg FROM a, tot
 """
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,16 +15,37 @@ def json_is_object(c) -> Column:
     return F.json_object_keys(col(c)).isNotNull()
 
 
-def json_field(c, path: str = "$.price.amount", default: str = "", strict: bool = False) -> Column:
-    """Value at a JSON path as text: strings unquoted, numbers and nested
-    values as JSON text. ``default`` replaces it when the document is NULL,
-    not a valid JSON object (a quoted fragment, a cut-off text), or lacks the
-    path, or the value is JSON null. With ``strict`` a document that is not a
-    valid object fails the query instead."""
+# A JSON number token.
+_JSON_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
+def _raw_number(doc: Column, path: str) -> Column:
+    """The number at ``$.outer.inner`` exactly as written, when ``outer`` is
+    a flat object (no nested braces) and ``inner`` holds a number; '' otherwise."""
+    keys = path[2:].split(".")
+    if len(keys) != 2:
+        return F.lit("")
+    outer, inner = (re.escape(k) for k in keys)
+    pattern = '"' + outer + r'"\s*:\s*\{[^{}]*?"' + inner + r'"\s*:\s*(' + _JSON_NUMBER + r")\s*[,}]"
+    return F.regexp_extract(doc, pattern, 1)
+
+
+def json_field(c, path: str = "$.price.amount", default: str = "", strict: bool = False,
+               numbers_as_written: bool = True) -> Column:
+    """Value at a JSON path as text: strings unquoted, nested values as JSON
+    text, and numbers as written in the document (``590.90`` stays
+    ``590.90``) for a two-level path into a flat object; other numbers come
+    back in Spark's normal form. ``default`` replaces the value when the
+    document is NULL, not one valid JSON object (a quoted fragment, a cut-off
+    text), lacks the path, or holds JSON null there. With ``strict`` a
+    document that is not a valid object fails the query instead."""
     doc = col(c)
     value = F.get_json_object(doc, path)
     valid = json_is_object(doc)
     if strict:
         valid = F.when(doc.isNull() | valid, valid).otherwise(
             F.raise_error(F.concat(F.lit("invalid JSON document: "), F.substring(doc, 1, 80))).cast("boolean"))
+    if numbers_as_written:
+        raw = _raw_number(doc, path)
+        value = F.when(value.isNotNull() & (raw != ""), raw).otherwise(value)
     return F.when(valid & value.isNotNull(), value).otherwise(F.lit(default))

@@ -127,11 +127,38 @@ def str_join(a, sep: str) -> Column:
     return F.array_join(col(a), sep)
 
 
-def str_format(fmt: str, *cols) -> Column:
-    """printf-style rendering (``%s``, ``%d``, ``%.2f``, ``%2$s``); a NULL
-    argument renders as ``null``. ``%d`` needs an integral column and ``%f`` a
-    double, so cast beforehand (fractional ``%.2f`` rounds half up)."""
-    return F.format_string(fmt, *[col(c) for c in cols])
+_SPEC = re.compile(r"%(\d+\$)?([-#+ 0,(]*)(\d+)?(\.\d+)?([a-zA-Z%])")
+
+
+def str_format(fmt: str, *cols, null_text: str = "null") -> Column:
+    """printf-style rendering (``%s``, ``%d``, ``%.2f``, ``%2$s``, arguments
+    may repeat). Each conversion is rendered on its own, so a NULL argument
+    shows as ``null_text`` whatever its width or precision. ``%d`` needs an
+    integral column and ``%f`` a numeric one; ``%.2f`` rounds half up on the
+    stored binary value (0.125 gives 0.13)."""
+    args = [col(c) for c in cols]
+    parts, pos, nxt = [], 0, 0
+    for m in _SPEC.finditer(fmt):
+        if m.start() > pos:
+            parts.append(F.lit(fmt[pos:m.start()]))
+        pos = m.end()
+        conv = m.group(5)
+        if conv == "%":
+            parts.append(F.lit("%"))
+            continue
+        if conv == "n":
+            parts.append(F.lit("\n"))
+            continue
+        if m.group(1):
+            idx = int(m.group(1)[:-1]) - 1
+        else:
+            idx, nxt = nxt, nxt + 1
+        spec = "%" + (m.group(2) or "") + (m.group(3) or "") + (m.group(4) or "") + conv
+        a = args[idx]
+        parts.append(F.when(a.isNull(), F.lit(null_text)).otherwise(F.format_string(spec, a)))
+    if pos < len(fmt):
+        parts.append(F.lit(fmt[pos:]))
+    return F.concat(*parts) if parts else F.lit("")
 
 
 def str_chars(c) -> Column:

@@ -73,7 +73,7 @@ def vec_where(a, pred, other) -> Column:
 def vec_gather(a, indices: list) -> Column:
     """Elements at the given 0-based positions; NULL beyond the end."""
     a = col(a)
-    return F.array(*[F.get(a, F.lit(i)) for i in indices])
+    return F.when(a.isNotNull(), F.array(*[F.get(a, F.lit(i)) for i in indices]))
 
 
 def vec_argwhere(a, pred) -> Column:

@@ -105,3 +105,19 @@ def map_items(df, column: str, keep=()):
     if dtype == "map":
         return df.select(*keep, F.explode(column).alias("key", "value"))
     return df.select(*keep, F.inline(column))
+
+
+def map_update(m, other) -> Column:
+    """Merge ``other`` (a map Column or a dict) into ``m``; ``other`` wins."""
+    m = col(m)
+    if isinstance(other, dict):
+        other = F.create_map(*[x for k, v in other.items() for x in (F.lit(k), F.lit(v))])
+    return F.map_concat(F.map_filter(m, lambda k, _: ~F.map_contains_key(other, k)), other)
+
+
+def map_pop(m, key):
+    """``(value, remainder)`` for a map: the key's value (NULL if absent)
+    and the map without it."""
+    m = col(m)
+    key = lit_or_col(key)
+    return F.try_element_at(m, key), F.map_filter(m, lambda k, _: k != key)

@@ -165,3 +165,16 @@ def str_chars(c) -> Column:
     """Array of the characters; empty for the empty string."""
     s = col(c)
     return F.when(F.char_length(s) == 0, F.array().cast("array<string>")).otherwise(F.split(s, ""))
+
+
+def str_chars_rows(df, *cols, keep=(), pos_name: str = "pos"):
+    """One row per character position of one string column, or of several
+    zipped up to the shortest, with the 0-based position. Empty and NULL
+    strings give no rows."""
+    arrays = [str_chars(c) for c in cols]
+    names = [c if isinstance(c, str) else f"c{i}" for i, c in enumerate(cols)]
+    shortest = F.least(*[F.array_size(a) for a in arrays])
+    zipped = F.slice(F.arrays_zip(*arrays), 1, shortest)
+    fields = ", ".join(f"`{n}`: string" for n in names)
+    out = df.select(*keep, F.posexplode(zipped.cast(f"array<struct<{fields}>>")).alias(pos_name, "__c"))
+    return out.select(*keep, F.col(pos_name).cast("int"), *[F.col("__c").getField(n).alias(n) for n in names])

@@ -106,3 +106,14 @@ def classification_report(scored: DataFrame, label: str = "label", score: str =
     return agg.select(*by, (P + N).cast("bigint").alias("n"), auc_expression().alias("auc"),
                       F.try_divide(tp + tn, P + N).alias("accuracy"), F.try_divide(tp, tp + fp).alias("precision"),
                       F.try_divide(tp, tp + fn).alias("recall"))
+
+
+def classification_workflow(df: DataFrame, formula: str, key: str, train_fraction: float = 0.7, seed: int = 0,
+                            threshold: float = 0.5):
+    """Split by a keyed hash, fit the encoder and model on the training
+    rows, and report quality on both splits. Returns ``(model, report)``."""
+    data = drop_incomplete(train_test_split(df, key, train_fraction, seed), formula)
+    model = logistic_fit(data.where(F.col("split") == "train"), formula)
+    label = formula_columns(formula)[0]
+    scored = logistic_score(model, data, keep=("split", F.col(label).alias("label")), threshold=threshold)
+    return model, classification_report(scored, "label", "probability", threshold, by=["split"])

@@ -170,3 +170,24 @@ def stack_by_width(df: DataFrame) -> DataFrame:
     rows = df.where(F.col(VALS).isNotNull()).withColumn("w", F.array_size(VALS))
     numbered = sequence_number(rows, [MID, RID], ["w"], name="stacked_idx", start=0)
     return numbered.select("w", "stacked_idx", MID, RID, VALS)
+
+
+def matrix_broadcast(df: DataFrame, row: list, op: str = "-", name: str = VALS) -> DataFrame:
+    """Apply one literal vector to every row element-wise (``+ - * /``); the
+    vector is part of the plan, so nothing is joined or shuffled."""
+    from ..functions.vectors import vec_arith
+    vec = F.array(*[F.lit(float(v)) for v in row])
+    return df.withColumn(name, vec_arith(F.col(VALS).cast("array<double>"), op, vec))
+
+
+def matrix_constant(spark, rows: int, cols: int, value: float = 0.0, identity: bool = False) -> DataFrame:
+    """A ``rows x cols`` matrix in row form (``matrix_id`` 0): constant
+    ``value``, or the identity when ``identity``. Rows are generated by
+    ``spark.range``, so large shapes are built in parallel."""
+    ids = spark.range(0, rows).select(F.lit(0).cast("bigint").alias(MID), F.col("id").cast("int").alias(RID))
+    if identity:
+        vals = F.transform(F.sequence(F.lit(0), F.lit(cols - 1)),
+                           lambda j: F.when(j == F.col(RID), F.lit(1.0)).otherwise(F.lit(0.0)))
+    else:
+        vals = F.array_repeat(F.lit(float(value)), cols)
+    return ids.withColumn(VALS, vals)

@@ -153,3 +153,31 @@ def top_k(df: DataFrame, order: list, k: int, name: str | None = "rank") -> Data
     # k rows at most: numbering them in one partition is bounded work
     from pyspark.sql import Window
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def stack_rows_with_ids(*tables: DataFrame, id_col: str = "row_id") -> DataFrame:
+    """Stack tables that each number their rows from 0 in ``id_col``,
+    shifting each table's ids past the previous tables' largest id, so the
+    stacked ids stay unique (one small aggregate per table)."""
+    out, offset = None, 0
+    for t in tables:
+        shifted = t.withColumn(id_col, F.col(id_col) + F.lit(offset))
+        top = t.agg(F.max(id_col)).first()[0]
+        offset += 0 if top is None else int(top) + 1
+        out = shifted if out is None else out.unionByName(shifted)
+    return out
+
+
+def clean_table(df: DataFrame, drop: list = (), required: list | None = None, rename: dict | None = None,
+                assign: dict | None = None) -> DataFrame:
+    """Chained clean-up: drop columns, drop rows missing any ``required``
+    value (all columns when ``required`` is None), rename, then add columns
+    (name -> Column or SQL string)."""
+    from .missing import drop_null_any
+    out = df.drop(*drop)
+    out = drop_null_any(out, required)
+    if rename:
+        out = rename_columns(out, rename)
+    if assign:
+        out = derive_columns(out, assign)
+    return out

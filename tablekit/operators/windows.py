@@ -152,3 +152,12 @@ def pair_difference_scores(df: DataFrame, anchor: str, pairs: dict, extra: list
     min-max scaled within the anchor's rows (``<name>_score``)."""
     out = df.withColumns({name: F.abs(F.col(a) - F.col(b)) for name, (a, b) in pairs.items()})
     return group_minmax_scale(out, [anchor], list(pairs) + list(extra))
+
+
+def group_transform(df: DataFrame, keys: list, cols: list, fn: str = "max", suffix: str | None = None) -> DataFrame:
+    """Repeat a group aggregate (``min``, ``max``, ``avg``, ``sum``,
+    ``count``) of each column on every row of the group, as
+    ``<column>_<fn>`` (or ``<column><suffix>``)."""
+    agg_fn = {"min": F.min, "max": F.max, "avg": F.avg, "mean": F.avg, "sum": F.sum, "count": F.count}[fn]
+    names = {c: f"{c}{suffix}" if suffix is not None else f"{c}_{fn}" for c in cols}
+    return group_aggregates(df, keys, {names[c]: agg_fn(c) for c in cols})

@@ -45,3 +45,11 @@ def enrich_price_file(spark: SparkSession, price_csv: str, accounts: DataFrame,
     schema = ("id bigint, price double, account_name string, region_code string, status string, "
               "opened_on date, credit_limit double")
     return spark.read.schema(schema).option("header", True).csv(out_path)
+
+
+def enrich_csv_from_db(spark: SparkSession, price_csv: str, url: str, query: str, out_path: str,
+                       properties: dict | None = None) -> DataFrame:
+    """Read the price file, fetch account rows from a database by SQL query
+    (read on the executors through JDBC), join on id and write CSV."""
+    from ..sources.jdbc import jdbc_query_scan
+    return enrich_price_file(spark, price_csv, jdbc_query_scan(spark, url, query, properties), out_path)

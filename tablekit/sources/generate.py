@@ -70,3 +70,19 @@ def random_columns(df: DataFrame, specs: list, key: str | None = None) -> DataFr
                 c = F.abs(c)
         cols[s["name"]] = c
     return df.withColumns(cols)
+
+
+def random_categories(df: DataFrame, name: str, values: list, weights: list | None = None, seed: int = 0,
+                      key: str | None = None) -> DataFrame:
+    """Add a random pick from ``values`` by cumulative ``weights``. With a
+    key it is a keyed hash; without one, Spark's seeded ``rand``."""
+    if key:
+        return df.withColumn(name, keyed_choice(seed, key, values, weights))
+    weights = weights or [1.0] * len(values)
+    total = float(sum(weights))
+    u = F.rand(seed)
+    acc, expr = 0.0, None
+    for v, w in zip(values[:-1], weights[:-1]):
+        acc += w / total
+        expr = F.when(u < F.lit(acc), F.lit(v)) if expr is None else expr.when(u < F.lit(acc), F.lit(v))
+    return df.withColumn(name, F.lit(values[-1]) if expr is None else expr.otherwise(F.lit(values[-1])))

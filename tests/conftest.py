@@ -25,6 +25,7 @@ def spark():
     ckpt = tempfile.mkdtemp(prefix="tablekit-test-")
     session = (SparkSession.builder.master("local[*]").appName("tablekit-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")

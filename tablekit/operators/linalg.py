@@ -32,7 +32,9 @@ def least_squares(df: DataFrame, features: list, target: str, intercept: bool =
 def principal_components(df: DataFrame, column: str, k: int) -> DataFrame:
     """The ``k`` leading eigenvectors of the sample covariance of the vectors
     in an array column, with their eigenvalues (``variance``). Each vector is
-    unit length with its largest-magnitude element positive."""
+    unit length with its largest-magnitude element positive. Rows without a
+    vector are left out."""
+    df = df.where(F.col(column).isNotNull())
     vecs = df.select(array_to_vector(F.col(column).cast("array<double>")).alias("v"))
     model = PCA(k=k, inputCol="v", outputCol="p").fit(vecs)
     # explained variance is a share of the trace, the sum of the sample variances

@@ -53,16 +53,42 @@ def _with_range(df: DataFrame, column: str, cuts: list) -> DataFrame:
     return out.drop(_KEY)
 
 
+def _null_safe_keys(df: DataFrame, keys) -> dict:
+    """Key columns that compare NULL equal to NULL under plain equality:
+    each key becomes (is-null flag, value with NULL replaced). Using the
+    same columns for window partitioning and joins lets the join reuse the
+    window's partitioning."""
+    out = {}
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType.typeName()
+        c = F.col(k)
+        if dtype in ("string", "binary"):
+            filled = F.coalesce(c, F.lit(""))
+        elif dtype in ("byte", "short", "integer", "long", "float", "double") or dtype.startswith("decimal"):
+            filled = F.coalesce(c, F.lit(0).cast(df.schema[k].dataType))
+        else:
+            filled = F.coalesce(c.cast("string"), F.lit(""))
+        out[f"__tk_n{i}"] = c.isNull()
+        out[f"__tk_k{i}"] = filled
+    return out
+
+
 def sequence_number(df: DataFrame, order: list, partition_by: list | tuple = (), name: str = "row_idx",
-                    start: int = 1, n_ranges: int | None = None, cuts: list | None = None) -> DataFrame:
+                    start: int = 1, n_ranges: int | None = None, cuts: list | None = None,
+                    sizes_from: DataFrame | None = None) -> DataFrame:
     """Add a gap-free running position (``start``, ``start + 1``, ...) within
-    each ``partition_by`` group, or over the whole table, in ascending
-    ``order``.
+    each ``partition_by`` group (NULL keys form a group), or over the whole
+    table, in ascending ``order``.
 
     ``order`` is a list of column names, ascending, whose last entries must
     make it total (end in a unique key), so the result does not depend on how
     the data is split. The first order column is cut into ranges (``cuts``,
-    or ``n_ranges`` approximate quantiles) to spread large groups.
+    or ``n_ranges`` approximate quantiles); rows are numbered within
+    (group, range) and the sizes of the group's earlier ranges are added.
+    Each call costs one shuffle of the rows plus a small aggregate of one
+    row per (group, range). The range sizes are counted from ``sizes_from``
+    when given (the same rows, e.g. a materialized table, so a chain of
+    numberings does not recompute its input), else from the numbering itself.
     """
     spark = df.sparkSession
     lead = order[0]
@@ -70,22 +96,24 @@ def sequence_number(df: DataFrame, order: list, partition_by: list | tuple = (),
         if n_ranges is None:
             n_ranges = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), 16)
         cuts = range_boundaries(df, lead, n_ranges)
-    parts = [F.col(p) for p in partition_by]
-    ranged = _with_range(df, lead, cuts)
-
-    sizes = ranged.groupBy(*parts, _BUCKET).agg(F.count(F.lit(1)).alias("__tk_n"))
-    before = Window.partitionBy(*parts).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*parts, _BUCKET, F.coalesce(F.sum("__tk_n").over(before), F.lit(0)).alias(_OFFSET))
+    keys = _null_safe_keys(df, partition_by)
+    ranged = _with_range(df, lead, cuts).withColumns(keys)
+    part = list(keys) + [_BUCKET]
+    ordered = Window.partitionBy(*part).orderBy(*[F.col(o).asc() for o in order])
+    numbered = ranged.withColumn("__tk_rn", F.row_number().over(ordered))
+    if sizes_from is None:
+        sizes = numbered.groupBy(*part).agg(F.max("__tk_rn").alias("__tk_sz"))
+    else:
+        src = _with_range(sizes_from, lead, cuts).withColumns(_null_safe_keys(sizes_from, partition_by))
+        sizes = src.groupBy(*part).agg(F.count(F.lit(1)).alias("__tk_sz"))
+    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*part, F.coalesce(F.sum("__tk_sz").over(before), F.lit(0)).alias(_OFFSET))
     if not partition_by:
         # one row per range: bounded by the number of cut points
         offsets = F.broadcast(offsets)
-
-    within = Window.partitionBy(*parts, _BUCKET).orderBy(*[F.col(o).asc() for o in order])
-    numbered = ranged.withColumn("__tk_rn", F.row_number().over(within))
-    cond = [numbered[p].eqNullSafe(offsets[p]) for p in partition_by] + [numbered[_BUCKET] == offsets[_BUCKET]]
-    joined = numbered.join(offsets, cond, "inner")
-    keep = [numbered[c] for c in df.columns]
-    return joined.select(*keep, (F.col("__tk_rn") + F.col(_OFFSET) + F.lit(start - 1)).cast("bigint").alias(name))
+    joined = numbered.join(offsets, part, "inner")
+    return joined.select(*[F.col(c) for c in df.columns],
+                         (F.col("__tk_rn") + F.col(_OFFSET) + F.lit(start - 1)).cast("bigint").alias(name))
 
 
 def row_index(df: DataFrame, order: list, name: str = "row_idx", start: int = 1, **kw) -> DataFrame:

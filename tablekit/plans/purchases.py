@@ -126,12 +126,14 @@ FROM (SELECT DISTINCT line_id, item, price FROM purchase_lines) GROUP BY item
 def purchase_running_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each purchase numbered as the buyer's, the item's and the pair's
     n-th in arrival (line_id) order."""
-    df = purchases(spark, base_dir, ["line_id", "buyer_name", "item"])
+    from ..session import materialize_shared
+    base = materialize_shared(purchases(spark, base_dir, ["line_id", "buyer_name", "item"]), "purchases")
     spark_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = range_boundaries(df, "line_id", max(2 * spark_parts, 16))
-    df = running_count(df, ["buyer_name"], ["line_id"], name="count_by_person", cuts=cuts)
-    df = running_count(df, ["item"], ["line_id"], name="count_by_item", cuts=cuts)
-    df = running_count(df, ["buyer_name", "item"], ["line_id"], name="count_by_both", cuts=cuts)
+    cuts = range_boundaries(base, "line_id", max(2 * spark_parts, 16))
+    df = base
+    for name, keys in (("count_by_person", ["buyer_name"]), ("count_by_item", ["item"]),
+                       ("count_by_both", ["buyer_name", "item"])):
+        df = running_count(df, keys, ["line_id"], name=name, cuts=cuts, sizes_from=base)
     return df.select("line_id", "buyer_name", "item", *[F.col(c).cast("int").alias(c) for c in
                                                         ("count_by_person", "count_by_item", "count_by_both")])
 

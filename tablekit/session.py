@@ -52,3 +52,13 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared folder for one run of one job."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize_shared(df, name: str):
+    """Write ``df`` as Parquet to a new folder under the shared folder and
+    read it back: cuts the lineage (a lost executor does not force a
+    recomputation from the sources) and lets several branches of a job read
+    one computed table instead of recomputing it."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

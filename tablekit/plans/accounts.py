@@ -129,3 +129,22 @@ SELECT group_id, group_id1, price_dif, size_dif, distance,
   CASE WHEN c1 <> c0 THEN (distance - c0) / (c1 - c0) END AS distance_score
 FROM p JOIN g USING (group_id)
 """
+
+
+def listing_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chained clean-up of listings: drop the listing date, drop listings
+    missing size, price or room count (NaN counts), rename ``house_name`` to
+    ``house`` and add the price per square metre."""
+    from ..operators.relational import clean_table
+    df = nan_to_null(_listings(spark, base_dir), ["size_m2"])
+    return clean_table(df, drop=["listed_on"], required=["size_m2", "price", "room_count"],
+                       rename={"house_name": "house"},
+                       assign={"price_per_m2": F.try_divide(F.col("price").cast("double"), F.col("size_m2"))})
+
+
+LISTING_CLEANUP_SQL = """
+SELECT listing_id, house_name AS house, district, size_m2, price, room_count,
+       CASE WHEN size_m2 <> 0 THEN price / size_m2 END AS price_per_m2
+FROM house_listings
+WHERE size_m2 IS NOT NULL AND NOT isnan(size_m2) AND price IS NOT NULL AND room_count IS NOT NULL
+"""

@@ -142,3 +142,17 @@ def vector_mask_gather(spark: SparkSession, base_dir: str) -> DataFrame:
 def principal_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five leading principal components of the embeddings."""
     return linalg.principal_components(read_table(spark, base_dir, "embeddings"), "embedding", 5)
+
+
+def embedding_centering(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each embedding minus the mean embedding (per dimension, over the rows
+    that have a vector). The mean vector is one aggregate; it has one value
+    per dimension, so it is applied to every row as a literal."""
+    emb = read_table(spark, base_dir, "embeddings").where(F.col("embedding").isNotNull())
+    cells = emb.select(F.posexplode(F.col("embedding").cast("array<double>")).alias("j", "x"))
+    means = {r["j"]: r["m"] for r in cells.groupBy("j").agg(F.avg("x").alias("m")).collect()}
+    vec = [means.get(j, 0.0) for j in range(len(means))]
+    rows = emb.select(F.lit(0).cast("bigint").alias("matrix_id"), "vec_id",
+                      F.col("embedding").cast("array<double>").alias("vals"))
+    centered = MX.matrix_broadcast(rows, vec, "-")
+    return centered.select("vec_id", F.col("vals").alias("centered"))

@@ -264,3 +264,19 @@ SELECT person_id, coalesce(name, 'Profession') AS name, coalesce(height, m.mh) A
        coalesce(profession, 'Profession') AS profession
 FROM kept, m
 """
+
+
+def survey_mean_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing height and age filled with their column means in one pass
+    (NaN counts as missing; the integer age takes the mean truncated)."""
+    df = nul.nan_to_null(_people(spark, base_dir), ["height"])
+    return nul.impute_mean(df, ["height", "age"])
+
+
+SURVEY_MEAN_IMPUTATION_SQL = """
+WITH base AS (SELECT person_id, name, CASE WHEN isnan(height) THEN NULL ELSE height END AS height, age, gender,
+                     profession FROM survey_people),
+m AS (SELECT avg(height) AS mh, trunc(avg(age)) AS ma FROM base)
+SELECT person_id, name, coalesce(height, m.mh) AS height, coalesce(age, CAST(m.ma AS BIGINT)) AS age, gender, profession
+FROM base, m
+"""

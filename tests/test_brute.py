@@ -475,3 +475,42 @@ def test_principal_components_and_least_squares(spark, mid_dir):
     got = {r["term"]: r["estimate"] for r in observations.least_squares_fit(spark, mid_dir).collect()}
     assert abs(got["normal1"] - sol[0]) < 1e-6 * max(1, abs(sol[0]))
     assert abs(got["normal3"] - sol[1]) < 1e-6 * max(1, abs(sol[1]))
+
+
+@pytest.mark.parametrize("which", WHICH)
+def test_week_calendars_follow_python_datetime(spark, request, which):
+    import datetime as dt
+    from tablekit.plans import calendars
+    base = request.getfixturevalue(which)
+    want = []
+    for r in table(base, "date_spans"):
+        s, e = r["start_date"], r["end_date"]
+        if e is None:
+            continue
+        cut = int(e.strftime("%U"))
+        for y in range(s.year, e.year + 1):
+            for w in range(52):
+                if y == e.year and w >= cut:
+                    continue
+                if w == 0:
+                    jan1 = dt.date(y, 1, 1)
+                    start = jan1 - dt.timedelta(days=jan1.weekday())
+                else:
+                    start = dt.datetime.strptime(f"{y}-{w}-1", "%Y-%W-%w").date()
+                want.append((r["span_id"], f"{y}-{w + 1:02d}", start, start + dt.timedelta(days=6)))
+    assert rows(calendars.numbered_week_calendar(spark, base)) == expect(want)
+    labels = {r["line_id"]: r["week_u"] for r in purchases.purchase_date_labels(spark, base).collect()}
+    for r in table(base, "purchase_lines")[:500]:
+        assert labels[r["line_id"]] == int(r["bought_at"].strftime("%U"))
+
+
+@pytest.mark.parametrize("which", WHICH)
+def test_embedding_centering(spark, request, which):
+    base = request.getfixturevalue(which)
+    data = [r for r in table(base, "embeddings") if r["embedding"] is not None]
+    emb = np.array([r["embedding"] for r in data], dtype=np.float32).astype(float)
+    mean = emb.mean(axis=0)
+    got = {r["vec_id"]: r["centered"] for r in matrix.embedding_centering(spark, base).collect()}
+    assert set(got) == {r["vec_id"] for r in data}
+    for r, e in zip(data, emb):
+        assert np.allclose(got[r["vec_id"]], e - mean, atol=1e-9)

@@ -21,16 +21,24 @@ def message_amounts(df: DataFrame) -> DataFrame:
     return df.select("msg_id", "received_at", json_field(F.col("data"), "$.price.amount", "").alias("amount"))
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_message_amount_stream(spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str,
                                 files_per_batch: int = 4, watermark: str | None = None,
-                                available_now: bool = True):
+                                available_now: bool = True, rocksdb_state: bool = True):
     """Start the job; returns the ``StreamingQuery``.
 
     Without ``watermark`` a msg_id is remembered for the life of the stream
     (exact). With ``watermark`` (e.g. ``'7 days'``) state is dropped once
     ``received_at`` is that far behind, which bounds state when copies are
-    known to arrive within that delay.
+    known to arrive within that delay. ``rocksdb_state`` keeps the seen ids
+    in RocksDB on local disk instead of the JVM heap, so a large key set
+    does not exhaust executor memory (it must be chosen before the first run
+    of a checkpoint).
     """
+    if rocksdb_state:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     stream = (spark.readStream.schema(SCHEMAS["status_messages"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(input_dir))
     if watermark:

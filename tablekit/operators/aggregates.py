@@ -8,12 +8,12 @@ numbers stay typed and nothing passes through the driver.
 from __future__ import annotations
 
 import itertools
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .missing import nan_to_null
-from .windows import sequence_number
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -120,31 +120,71 @@ def unpivot_values(df: DataFrame, cols: list, name: str = "column_name", value:
     return long.where(F.col(value).isNotNull())
 
 
-def exact_quantiles(df: DataFrame, cols: list, probs: list) -> DataFrame:
+def exact_quantiles(df: DataFrame, cols: list, probs: list, n_ranges: int = 128) -> DataFrame:
     """Exact, linearly interpolated quantiles (position ``1 + p (n - 1)`` in
-    the sorted values) of each column, computed with a distributed ranking
-    instead of holding a column's values in one task.
-
-    Returns ``column_name``, ``n`` and one column ``q<i>`` per probability.
+    the sorted values) of each column, found by selection instead of a sort.
+
+    One approximate-quantile pass cuts each column into ``n_ranges`` ranges;
+    one aggregate counts the values per range; only the few ranges that hold
+    a wanted rank are then counted per distinct value to read off the exact
+    ranks. A value that fills a third of the column is one row of that last
+    count, so hot values never land in one task. Returns ``column_name``,
+    ``n`` and one column ``q<i>`` per probability.
     """
-    long = unpivot_values(df, cols)
-    counts = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
-    ranked = sequence_number(long, ["x"], ["column_name"], name="r")
-    # the one or two ranks around each wanted position
-    wanted = []
-    for i, p in enumerate(probs):
-        pos = F.lit(1.0) + F.lit(float(p)) * (F.col("n") - 1)
-        wanted.append(F.struct(F.lit(i).alias("i"), pos.alias("pos")))
-    targets = counts.select("column_name", "n", F.explode(F.array(*wanted)).alias("t")).select(
-        "column_name", "n", "t.i", "t.pos")
-    lo_hi = targets.select("column_name", "i", "pos", F.explode(F.array_distinct(F.array(
-        F.floor("pos").cast("bigint"), F.ceil("pos").cast("bigint")))).alias("r"))
-    picked = lo_hi.join(ranked, ["column_name", "r"], "inner")
+    from pyspark.ml.feature import Bucketizer
+    spark = df.sparkSession
+    clean = nan_to_null(df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
+    grid = [i / n_ranges for i in range(1, n_ranges)]
+    cuts = clean.approxQuantile(cols, grid, 0.001)
+    splits = [[float("-inf")] + sorted(set(float(x) for x in cs)) + [float("inf")] for cs in cuts]
+    keyed = clean.select(*[F.coalesce(F.col(c), F.lit(float("nan"))).alias(c) for c in cols])
+    ranged = Bucketizer(splitsArray=splits, inputCols=cols, outputCols=[f"__r_{i}" for i in range(len(cols))],
+                        handleInvalid="keep").transform(keyed)
+    long = ranged.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("x"), F.col(f"__r_{i}").cast("int").alias("r"))
+        for i, c in enumerate(cols)])).alias("e")).select("e.*").where(~F.isnan("x"))
+    # one row per (column, range): bounded by len(cols) * n_ranges
+    sizes = long.groupBy("column_name", "r").agg(F.count(F.lit(1)).alias("k")).collect()
+    per_col = {}
+    for row in sizes:
+        per_col.setdefault(row["column_name"], []).append((row["r"], row["k"]))
+    targets, wanted = [], {}
+    for c in cols:
+        ranges = sorted(per_col.get(c, []))
+        n = sum(k for _, k in ranges)
+        for i, p in enumerate(probs):
+            if n == 0:
+                continue
+            pos = 1.0 + float(p) * (n - 1)
+            for rank in sorted({math.floor(pos), math.ceil(pos)}):
+                before = 0
+                for r, k in ranges:
+                    if before < rank <= before + k:
+                        targets.append((c, i, pos, rank, r, rank - before))
+                        wanted.setdefault(c, set()).add(r)
+                        break
+                    before += k
+    counts = spark.createDataFrame([(c, sum(k for _, k in per_col.get(c, []))) for c in cols],
+                                   "column_name string, n long")
+    qnames = [f"q{i}" for i in range(len(probs))]
+    if not targets:
+        return counts.select("column_name", "n", *[F.lit(None).cast("double").alias(q) for q in qnames])
+    cond = None
+    for c, rs in wanted.items():
+        term = (F.col("column_name") == c) & F.col("r").isin(sorted(rs))
+        cond = term if cond is None else cond | term
+    per_value = long.where(cond).groupBy("column_name", "r", "x").agg(F.count(F.lit(1)).alias("m"))
+    w = Window.partitionBy("column_name", "r").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    cum = per_value.withColumn("upto", F.sum("m").over(w))
+    tdf = spark.createDataFrame(targets, "column_name string, i int, pos double, rank long, r int, local long")
+    # each target row matches the one distinct value whose cumulative span holds its local rank
+    picked = tdf.join(cum, ["column_name", "r"]).where(
+        (F.col("upto") - F.col("m") < F.col("local")) & (F.col("local") <= F.col("upto")))
     interp = picked.groupBy("column_name", "i", "pos").agg(
-        F.min_by("x", "r").alias("lo_x"), F.max_by("x", "r").alias("hi_x"), F.min("r").alias("lo_r"))
+        F.min_by("x", "rank").alias("lo_x"), F.max_by("x", "rank").alias("hi_x"), F.min("rank").alias("lo_r"))
     value = F.col("lo_x") + (F.col("pos") - F.col("lo_r")) * (F.col("hi_x") - F.col("lo_x"))
     wide = interp.groupBy("column_name").pivot("i", list(range(len(probs)))).agg(F.first(value))
-    wide = wide.select("column_name", *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))])
+    wide = wide.select("column_name", *[F.col(str(i)).alias(q) for i, q in enumerate(qnames)])
     return counts.join(wide, "column_name", "left")
 
 

@@ -134,17 +134,22 @@ def top_n_per_group(df: DataFrame, keys: list, order: list, n: int, name: str =
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= n)
 
 
-def group_aggregates(df: DataFrame, keys: list, aggs: dict) -> DataFrame:
+def group_aggregates(df: DataFrame, keys: list, aggs: dict, hot_share: float = 0.05) -> DataFrame:
     """Attach group-level aggregates (name -> aggregate Column) to every row.
 
     The aggregate is computed once per group (with map-side partial
-    aggregation) and joined back on the keys, NULL-safe, instead of a window
-    that would send each whole group to one task.
+    aggregation) and joined back on the keys (NULL keys match each other),
+    instead of a window that would send each whole group to one task. The
+    same aggregate counts the rows per group, so groups holding at least
+    ``hot_share`` of the rows are salted in the join back without another pass.
     """
-    agg = df.groupBy(*keys).agg(*[c.alias(n) for n, c in aggs.items()])
-    renamed = agg.select(*[F.col(k).alias(f"__tk_g_{k}") for k in keys], *aggs.keys())
-    cond = [df[k].eqNullSafe(renamed[f"__tk_g_{k}"]) for k in keys]
-    return df.join(renamed, cond, "left").drop(*[f"__tk_g_{k}" for k in keys])
+    from .skew import hot_keys, salted_join
+    nkeys = _null_safe_keys(df, keys)
+    left = df.withColumns(nkeys)
+    agg = left.groupBy(*nkeys).agg(F.count(F.lit(1)).alias("__tk_rows"), *[c.alias(n) for n, c in aggs.items()])
+    hot = hot_keys(agg, list(nkeys), "__tk_rows", hot_share)
+    joined = salted_join(left, agg.drop("__tk_rows"), list(nkeys), hot, how="left")
+    return joined.drop(*nkeys)
 
 
 def group_minmax_scale(df: DataFrame, keys: list, cols: list, suffix: str = "_score") -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.relational import equi_join
+from ..operators.skew import skew_safe_join
 from ..sources.csv import csv_scan_header, csv_scan_named, csv_scan_numeric, csv_sink
 
 PRICE_FILE_SCHEMA = "id bigint, price double"
@@ -38,9 +38,8 @@ def enrich_price_file(spark: SparkSession, price_csv: str, accounts: DataFrame,
     if out_path.rstrip("/") == price_csv.rstrip("/"):
         raise ValueError("the output must not overwrite the input file")
     prices = price_file_scan(spark, price_csv, headed=True)
-    acc = accounts.select(*ACCOUNT_COLUMNS).withColumnRenamed("id", "account_id")
-    # AQE splits the partitions of a hot id on the price side (skew join)
-    joined = equi_join(prices, acc, ["id"], ["account_id"])
+    # one id may hold a large share of the price rows: salt those ids
+    joined = skew_safe_join(prices, accounts.select(*ACCOUNT_COLUMNS), ["id"], "inner")
     csv_sink(joined, out_path, mode="errorifexists")
     schema = ("id bigint, price double, account_name string, region_code string, status string, "
               "opened_on date, credit_limit double")

@@ -301,3 +301,27 @@ def test_stack_with_offsets_and_clean_table(spark):
                                     ("h4", 90.0, None, "4+1")], "name string, size double, price long, rooms string")
     out = rel.clean_table(houses, drop=["rooms"], rename={"name": "house"}, assign={"floor": "price + 1"})
     assert sorted((r["house"], r["floor"]) for r in out.collect()) == [("h1", 4), ("h3", 6)]
+
+
+def test_salted_join_equals_plain_join(spark):
+    from tablekit.operators.skew import skew_safe_join
+    rnd = random.Random(3)
+    # one id holds about a third of the rows; some ids have no match, some rows repeat
+    big = [(0 if rnd.random() < 0.33 else rnd.randint(1, 60), float(i)) for i in range(2000)]
+    big += big[:50] + [(None, 1.0)]
+    small = [(k, f"name{k}") for k in range(0, 50)] + [(None, "nobody")]
+    b = spark.createDataFrame(big, "id long, price double")
+    s = spark.createDataFrame(small, "id long, name string")
+    for how in ("inner", "left"):
+        got = skew_safe_join(b, s, ["id"], how, share=0.05, salts=7)
+        want = b.join(s, ["id"], how)
+        assert got.count() == want.count()
+        assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_arrow_export_refuses_large_tables(spark):
+    from tablekit.sources.arrow import TooManyRows, arrow_export
+    df = spark.range(0, 100)
+    with pytest.raises(TooManyRows):
+        arrow_export(df, 99)
+    assert len(arrow_export(df, 100)) == 100

@@ -143,10 +143,13 @@ def group_aggregates(df: DataFrame, keys: list, aggs: dict, hot_share: float = 0
     same aggregate counts the rows per group, so groups holding at least
     ``hot_share`` of the rows are salted in the join back without another pass.
     """
+    from ..session import checkpoint_shared
     from .skew import hot_keys, salted_join
     nkeys = _null_safe_keys(df, keys)
     left = df.withColumns(nkeys)
     agg = left.groupBy(*nkeys).agg(F.count(F.lit(1)).alias("__tk_rows"), *[c.alias(n) for n, c in aggs.items()])
+    # one row per group, computed once: read by the hot-key check and the join
+    agg = checkpoint_shared(agg)
     hot = hot_keys(agg, list(nkeys), "__tk_rows", hot_share)
     joined = salted_join(left, agg.drop("__tk_rows"), list(nkeys), hot, how="left")
     return joined.drop(*nkeys)

@@ -38,14 +38,15 @@ def shared_dir(spark: SparkSession) -> str:
     Taken from ``spark.checkpoint.dir``. Only when the session names none (a
     local run or a test) is a fresh local folder created and registered.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = path.get() if path.isDefined() else None
+    sc = spark.sparkContext
+    registered = sc._jsc.sc().getCheckpointDir()
+    registered = registered.get() if registered.isDefined() else None
+    path = spark.conf.get("spark.checkpoint.dir", None) or registered
     if not path:
         path = tempfile.mkdtemp(prefix="tablekit-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
+    if not registered:
+        sc.setCheckpointDir(path)
     return path
 
 
@@ -62,3 +63,11 @@ def materialize_shared(df, name: str):
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpoint_shared(df):
+    """Eager ``checkpoint`` into the shared checkpoint folder (registered
+    from ``spark.checkpoint.dir``, or a local one in a local run): the table
+    is computed once and later uses read it back, also after a lost executor."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -24,7 +24,7 @@ def matrix_shape(spark: SparkSession, base_dir: str) -> DataFrame:
 MATRIX_SHAPE_SQL = """
 SELECT matrix_id, count(*) AS n_rows, CAST(min(len(vals)) AS INTEGER) AS min_width,
   CAST(max(len(vals)) AS INTEGER) AS max_width, CAST(coalesce(sum(len(vals)), 0) AS BIGINT) AS n_cells,
-  count_if(vals IS NULL) AS n_null_rows, min(len(vals)) <> max(len(vals)) AS ragged
+  CAST(count_if(vals IS NULL) AS BIGINT) AS n_null_rows, min(len(vals)) <> max(len(vals)) AS ragged
 FROM matrix_rows GROUP BY matrix_id
 """
 

@@ -86,8 +86,8 @@ def confusion_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 CONFUSION_COUNTS_SQL = f"""
 WITH s AS ({SCORED_ORDERS_SQL})
-SELECT count_if(label = 1 AND prediction = 1) AS tp, count_if(label = 0 AND prediction = 0) AS tn,
-       count_if(label = 0 AND prediction = 1) AS fp, count_if(label = 1 AND prediction = 0) AS fn, count(*) AS total
+SELECT CAST(count_if(label = 1 AND prediction = 1) AS BIGINT) AS tp, CAST(count_if(label = 0 AND prediction = 0) AS BIGINT) AS tn,
+       CAST(count_if(label = 0 AND prediction = 1) AS BIGINT) AS fp, CAST(count_if(label = 1 AND prediction = 0) AS BIGINT) AS fn, count(*) AS total
 FROM s
 """
 

@@ -66,8 +66,8 @@ def category_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 CATEGORY_CROSSTAB_SQL = """
-SELECT coalesce(c1, 'null') AS c1_c2, count_if(c2 = 'ZA') AS "ZA", count_if(c2 = 'ZB') AS "ZB",
-       count_if(c2 IS NULL) AS "null"
+SELECT coalesce(c1, 'null') AS c1_c2, CAST(count_if(c2 = 'ZA') AS BIGINT) AS "ZA", CAST(count_if(c2 = 'ZB') AS BIGINT) AS "ZB",
+       CAST(count_if(c2 IS NULL) AS BIGINT) AS "null"
 FROM observations GROUP BY coalesce(c1, 'null')
 """
 
@@ -133,7 +133,7 @@ def top2_per_category_pair(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 TOP2_PER_CATEGORY_PAIR_SQL = """
-SELECT obs_id, c1, c2, normal1, row_number FROM (
+SELECT obs_id, c1, c2, normal1, CAST(row_number AS INTEGER) AS row_number FROM (
   SELECT obs_id, c1, c2, normal1,
          row_number() OVER (PARTITION BY c1, c2 ORDER BY normal1 DESC NULLS LAST, obs_id) AS row_number
   FROM observations) WHERE row_number <= 2

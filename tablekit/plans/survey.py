@@ -123,12 +123,12 @@ def null_counts_by_column(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 NULL_COUNTS_BY_COLUMN_SQL = """
-SELECT 'person_id' AS column_name, count_if(person_id IS NULL) AS n_missing FROM survey_people UNION ALL
-SELECT 'name', count_if(name IS NULL) FROM survey_people UNION ALL
-SELECT 'height', count_if(height IS NULL OR isnan(height)) FROM survey_people UNION ALL
-SELECT 'age', count_if(age IS NULL) FROM survey_people UNION ALL
-SELECT 'gender', count_if(gender IS NULL) FROM survey_people UNION ALL
-SELECT 'profession', count_if(profession IS NULL) FROM survey_people
+SELECT 'person_id' AS column_name, CAST(count_if(person_id IS NULL) AS BIGINT) AS n_missing FROM survey_people UNION ALL
+SELECT 'name', CAST(count_if(name IS NULL) AS BIGINT) FROM survey_people UNION ALL
+SELECT 'height', CAST(count_if(height IS NULL OR isnan(height)) AS BIGINT) FROM survey_people UNION ALL
+SELECT 'age', CAST(count_if(age IS NULL) AS BIGINT) FROM survey_people UNION ALL
+SELECT 'gender', CAST(count_if(gender IS NULL) AS BIGINT) FROM survey_people UNION ALL
+SELECT 'profession', CAST(count_if(profession IS NULL) AS BIGINT) FROM survey_people
 """
 
 

@@ -65,3 +65,24 @@ def compare(df, con, sql, digits=7):
     extra = [r for r in got if r not in ws][:3]
     missing = [r for r in want if r not in gs][:3]
     return f"rows {len(got)} vs {len(want)}; extra {extra}; missing {missing}"
+
+
+_DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean",
+               "DATE": "date", "TIMESTAMP": "timestamp_ntz"}
+
+
+def duck_type(t) -> str:
+    """DuckDB result type in Spark's ``simpleString`` spelling."""
+    t = str(t)
+    if t.endswith("[]"):
+        return f"array<{duck_type(t[:-2])}>"
+    if t.startswith("DECIMAL"):
+        return t.lower().replace(" ", "")
+    return _DUCK_TYPES.get(t, t)
+
+
+def schema_diff(df, con, sql):
+    rel = con.sql(sql)
+    want = [(c, duck_type(t)) for c, t in zip(rel.columns, rel.types)]
+    got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+    return None if want == got else f"{got} vs {want}"

@@ -325,3 +325,19 @@ def test_arrow_export_refuses_large_tables(spark):
     with pytest.raises(TooManyRows):
         arrow_export(df, 99)
     assert len(arrow_export(df, 100)) == 100
+
+
+def test_merge_load_is_idempotent(spark, odd_dir, tmp_path):
+    from tablekit.sources.tables import read_table
+    from tablekit.streaming.merge import load_purchase_lines
+    lines = read_table(spark, odd_dir, "purchase_lines")
+    target = str(tmp_path / "target")
+    first = lines.where(F.col("line_id") % 2 == 0)
+    load_purchase_lines(spark, first, target)
+    load_purchase_lines(spark, first, target)
+    out = load_purchase_lines(spark, lines, target)
+    out = load_purchase_lines(spark, lines, target)
+    want = lines.distinct().withColumn("bought_month", F.trunc(F.col("bought_at").cast("date"), "month"))
+    assert out.count() == out.select("line_id").distinct().count() == want.count()
+    assert out.exceptAll(want.select(*out.columns)).count() == 0
+    assert any(p.name.startswith("bought_month=") for p in (tmp_path / "target").iterdir())

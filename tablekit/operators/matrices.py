@@ -41,19 +41,25 @@ def matrix_block(df: DataFrame, last_rows: int = 10, col_start: int = 1, col_sto
     """The last ``last_rows`` rows of each matrix and the columns
     ``[col_start:col_stop]`` of each (negative bounds count from the end)."""
     from ..functions.arrays import arr_slice
-    n = df.groupBy(MID).agg(F.count(F.lit(1)).alias("__n"))
-    joined = df.join(n, MID)
+    from .windows import group_aggregates
+    joined = group_aggregates(df, [MID], {"__n": F.count(F.lit(1))})
     kept = joined.where(F.col(RID) >= F.col("__n") - F.lit(last_rows))
     return kept.select(MID, RID, arr_slice(VALS, col_start, col_stop).alias("block"))
 
 
 def matrix_reshape(df: DataFrame, width: int) -> DataFrame:
     """Row-major reshape to ``width`` columns, in cell form. Only matrices
-    with no NULL or ragged rows whose cell count divides by ``width`` qualify."""
-    shape = matrix_shape(df).where(
-        (F.col("n_null_rows") == 0) & ~F.col("ragged") & (F.col("n_cells") % width == 0)).select(MID, "max_width")
-    cells = to_cells(df.join(shape, MID), vals=VALS).join(shape, MID)
-    k = F.col("i").cast("bigint") * F.col("max_width") + F.col("j")
+    with no NULL or ragged rows whose cell count divides by ``width`` qualify.
+    The matrix shape is attached to its rows by one group join-back."""
+    from .windows import group_aggregates
+    w = F.array_size(VALS)
+    shaped = group_aggregates(df, [MID], {
+        "__null_rows": F.count_if(F.col(VALS).isNull()), "__min_w": F.min(w), "__max_w": F.max(w),
+        "__cells": F.sum(w)})
+    ok = shaped.where((F.col("__null_rows") == 0) & (F.col("__min_w") == F.col("__max_w"))
+                      & (F.col("__cells") % width == 0))
+    cells = ok.select(MID, F.col(RID).alias("i"), "__max_w", F.posexplode(VALS).alias("j", "v"))
+    k = F.col("i").cast("bigint") * F.col("__max_w") + F.col("j")
     return cells.select(MID, (k / width).cast("bigint").alias("new_i"), (k % width).cast("int").alias("new_j"), "v")
 
 
@@ -95,19 +101,24 @@ def matrix_reduce(df: DataFrame) -> DataFrame:
 
 
 def column_means(df: DataFrame) -> DataFrame:
-    """Per matrix, the vector of column means over present elements, as
-    ``(matrix_id, means array<double>)``. Its length is the matrix width."""
+    """Per matrix, the column means over present elements as
+    ``(matrix_id, __p array<struct<j, m>>, __cells)``. The list has one entry
+    per column position, so it is bounded by the matrix width."""
     cells = to_cells(df).where(F.col("v").isNotNull())
-    per_col = cells.groupBy(MID, "j").agg(F.avg("v").alias("m"))
-    vec = per_col.groupBy(MID).agg(F.sort_array(F.collect_list(F.struct("j", "m"))).alias("__p"))
-    return vec.select(MID, F.col("__p").alias("__p"))
+    per_col = cells.groupBy(MID, "j").agg(F.avg("v").alias("m"), F.count(F.lit(1)).alias("c"))
+    return per_col.groupBy(MID).agg(F.sort_array(F.collect_list(F.struct("j", "m"))).alias("__p"),
+                                    F.sum("c").alias("__cells"))
 
 
 def matrix_center_columns(df: DataFrame) -> DataFrame:
     """Subtract each matrix's column means from its rows (doubles; NULL
-    elements stay NULL)."""
-    means = column_means(df)
-    rows = df.where(F.col(VALS).isNotNull()).join(means, MID, "left")
+    elements stay NULL). Matrices holding a large share of the cells are
+    salted in the join of rows to their mean vectors."""
+    from ..session import checkpoint_shared
+    from .skew import hot_keys, salted_join
+    means = checkpoint_shared(column_means(df))
+    hot = hot_keys(means, [MID], "__cells")
+    rows = salted_join(df.where(F.col(VALS).isNotNull()), means.drop("__cells"), [MID], hot, how="left")
 
     def mean_at(k):
         hit = F.filter("__p", lambda p: p.j == k)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.numeric import case_buckets
 from ..operators.aggregates import stats_columns
 from ..operators.relational import equi_join, using_join
+from ..operators.skew import skew_safe_join
 from ..operators.windows import top_n_per_group
 from ..sources.generate import random_columns
 from ..sources.tables import read_table
@@ -22,8 +23,10 @@ def segment_price_band_top2(spark: SparkSession, base_dir: str) -> DataFrame:
     revenue, with their price statistics."""
     orders = read_table(spark, base_dir, "orders").select("o_custkey", "o_orderstatus", "o_totalprice")
     customer = read_table(spark, base_dir, "customer").select("c_custkey", "c_acctbal", "c_mktsegment")
-    joined = equi_join(orders, customer, ["o_custkey"], ["c_custkey"]).where(
-        "o_orderstatus <> 'P' AND c_acctbal > 0")
+    # one customer may hold a large share of the orders: its key is salted in the join
+    joined = skew_safe_join(orders.where("o_orderstatus <> 'P'"),
+                            customer.where("c_acctbal > 0").withColumnRenamed("c_custkey", "o_custkey"),
+                            ["o_custkey"])
     banded = joined.withColumn("band", case_buckets("o_totalprice", PRICE_BANDS, "E"))
     price = F.col("o_totalprice")
     stats = banded.groupBy("c_mktsegment", "band").agg(

@@ -113,9 +113,12 @@ def str_split(c, sep: str | None = None, maxsplit: int = -1) -> Column:
     s = col(c)
     if sep is None:
         words = F.regexp_extract_all(s, F.lit(r"(?U)(\S+)"), 1)
-        if maxsplit >= 0:
-            raise NotImplementedError("maxsplit with whitespace splitting")
-        return words
+        if maxsplit < 0:
+            return words
+        # the first maxsplit words, then the rest of the text from the next word on
+        rest = F.regexp_extract(s, r"(?sU)^\s*(?:\S+\s+){" + str(maxsplit) + r"}(\S.*)$", 1)
+        head = F.slice(words, 1, maxsplit) if maxsplit > 0 else F.slice(words, 1, 0)
+        return F.when(F.array_size(words) <= maxsplit, words).otherwise(F.concat(head, F.array(rest)))
     if sep == "":
         raise ValueError("empty separator")
     limit = -1 if maxsplit < 0 else maxsplit + 1

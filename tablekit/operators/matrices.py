@@ -47,6 +47,21 @@ def matrix_block(df: DataFrame, last_rows: int = 10, col_start: int = 1, col_sto
     return kept.select(MID, RID, arr_slice(VALS, col_start, col_stop).alias("block"))
 
 
+def matrix_slice(df: DataFrame, row_start: int | None = None, row_stop: int | None = None,
+                 col_start: int | None = None, col_stop: int | None = None, name: str = "block") -> DataFrame:
+    """Rows ``[row_start:row_stop]`` (by ``row_idx`` over ``0..n-1``, ``n``
+    the matrix's row count) and columns ``[col_start:col_stop]`` of each
+    matrix; negative bounds count from the end. A single cell or row is a
+    slice of length one."""
+    from ..functions._util import py_slice_bounds
+    from ..functions.arrays import arr_slice
+    from .windows import group_aggregates
+    joined = group_aggregates(df, [MID], {"__n": F.count(F.lit(1))})
+    first, count = py_slice_bounds(F.col("__n"), row_start, row_stop, 1)
+    kept = joined.where((F.col(RID) >= first) & (F.col(RID) < first + count))
+    return kept.select(MID, RID, arr_slice(VALS, col_start, col_stop).alias(name))
+
+
 def matrix_reshape(df: DataFrame, width: int) -> DataFrame:
     """Row-major reshape to ``width`` columns, in cell form. Only matrices
     with no NULL or ragged rows whose cell count divides by ``width`` qualify.

@@ -66,11 +66,23 @@ def binarize_columns(df: DataFrame, threshold: float, cols: list) -> DataFrame:
     return df.withColumns(out)
 
 
-def encode_labels(df: DataFrame, cols: list, mapping: dict, suffix: str = "") -> DataFrame:
+def encode_labels(df: DataFrame, cols: list, mapping: dict, suffix: str = "", inline_limit: int = 200) -> DataFrame:
     """Recode columns with one literal dictionary (exact match); values
-    outside it become NULL."""
-    m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
-    return df.withColumns({c + suffix: F.try_element_at(m, F.col(c)) for c in cols})
+    outside it become NULL. Small dictionaries are a map literal in the
+    plan; larger ones become a lookup table joined to each column (it is
+    the caller's literal, so its size is known and it is broadcast)."""
+    if len(mapping) <= inline_limit:
+        m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
+        return df.withColumns({c + suffix: F.try_element_at(m, F.col(c)) for c in cols})
+    spark = df.sparkSession
+    lookup = spark.createDataFrame(list(mapping.items()), ["__tk_from", "__tk_to"])
+    out = df
+    for c in cols:
+        lk = F.broadcast(lookup.withColumnsRenamed({"__tk_from": f"__tk_from_{c}", "__tk_to": c + suffix + "__tk"}))
+        out = out.join(lk, out[c] == lk[f"__tk_from_{c}"], "left").drop(f"__tk_from_{c}")
+        out = out.withColumnRenamed(c + suffix + "__tk", c + suffix) if suffix else \
+            out.drop(c).withColumnRenamed(c + "__tk", c)
+    return out
 
 
 def filter_expr(df: DataFrame, sql: str) -> DataFrame:

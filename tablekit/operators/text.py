@@ -39,7 +39,11 @@ def tokenize(df: DataFrame, column: str, name: str = "word", keep=(), any_whites
 
 
 def remove_stopwords(df: DataFrame, column: str = "word", words=None) -> DataFrame:
-    """Drop tokens in a small set of stop words (a set literal in the plan)."""
+    """Drop stop words: a list becomes a set literal in the plan; a
+    DataFrame of words (one column) is removed with an anti-join."""
+    if isinstance(words, DataFrame):
+        table = words.select(words.columns[0]).withColumnRenamed(words.columns[0], "__tk_stop").distinct()
+        return df.join(table, df[column] == table["__tk_stop"], "left_anti")
     words = STOP_WORDS if words is None else list(words)
     return df.where(~F.col(column).isin(words))
 

@@ -341,3 +341,34 @@ def test_merge_load_is_idempotent(spark, odd_dir, tmp_path):
     assert out.count() == out.select("line_id").distinct().count() == want.count()
     assert out.exceptAll(want.select(*out.columns)).count() == 0
     assert any(p.name.startswith("bought_month=") for p in (tmp_path / "target").iterdir())
+
+
+def test_whitespace_split_with_maxsplit(spark):
+    # made-up texts with mixed whitespace
+    texts = ["  a  b\tc  ", "one", "", "   ", "x y", "a b c d e"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    for k in (0, 1, 2, 4):
+        got = [r[0] for r in df.select(S.str_split("s", None, k)).collect()]
+        assert got == [t.split(None, k) for t in texts], k
+
+
+def test_label_encoding_and_stop_word_table(spark):
+    df = spark.createDataFrame([("M",), ("F",), ("m",), (None,), ("X",)], "g string")
+    small = [r[0] for r in rel.encode_labels(df, ["g"], {"M": 0, "F": 1}, suffix="_code").select("g_code").collect()]
+    big_map = {f"k{i}": i for i in range(300)}
+    big_map.update({"M": 0, "F": 1})
+    big = {r["g"]: r["g_code"] for r in rel.encode_labels(df, ["g"], big_map, suffix="_code").collect()}
+    assert small == [0, 1, None, None, None]
+    assert big == {"M": 0, "F": 1, "m": None, None: None, "X": None}
+    words = spark.createDataFrame([("the",), ("is",)], "w string")
+    toks = spark.createDataFrame([("the",), ("cat",), ("is",), ("cat",)], "word string")
+    assert sorted(r[0] for r in TX.remove_stopwords(toks, "word", words).collect()) == ["cat", "cat"]
+
+
+def test_matrix_slice(spark):
+    m = spark.createDataFrame([(1, i, [i * 10 + j for j in range(5)]) for i in range(6)] + [(2, 0, [1, 2])],
+                              "matrix_id long, row_idx int, vals array<long>")
+    got = {(r["matrix_id"], r["row_idx"]): r["block"] for r in MX.matrix_slice(m, -2, None, -3, -1).collect()}
+    assert got == {(1, 4): [42, 43], (1, 5): [52, 53], (2, 0): [1, 2][-3:-1]}
+    cell = MX.matrix_slice(m, 2, 3, 1, 2).where("matrix_id = 1").collect()
+    assert [(r["row_idx"], r["block"]) for r in cell] == [(2, [21])]

@@ -108,11 +108,22 @@ def classification_report(scored: DataFrame, label: str = "label", score: str =
                       F.try_divide(tp, tp + fn).alias("recall"))
 
 
+def prepared_rows(df: DataFrame, formula: str, key: str, train_fraction: float = 0.7, seed: int = 0) -> DataFrame:
+    """The complete rows of the formula's columns with their key and split,
+    written once to the shared folder: fitting and evaluating pass over the
+    rows many times, and each pass then reads this compact table instead of
+    recomputing the input."""
+    from ..session import materialize_shared
+    cols = [key] + [c for c in formula_columns(formula) if c != key]
+    data = drop_incomplete(train_test_split(df.select(*cols), key, train_fraction, seed), formula)
+    return materialize_shared(data, "model_rows")
+
+
 def classification_workflow(df: DataFrame, formula: str, key: str, train_fraction: float = 0.7, seed: int = 0,
                             threshold: float = 0.5):
     """Split by a keyed hash, fit the encoder and model on the training
     rows, and report quality on both splits. Returns ``(model, report)``."""
-    data = drop_incomplete(train_test_split(df, key, train_fraction, seed), formula)
+    data = prepared_rows(df, formula, key, train_fraction, seed)
     model = logistic_fit(data.where(F.col("split") == "train"), formula)
     label = formula_columns(formula)[0]
     scored = logistic_score(model, data, keep=("split", F.col(label).alias("label")), threshold=threshold)

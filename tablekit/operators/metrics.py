@@ -49,9 +49,12 @@ def score_steps(df: DataFrame, label: str = "label", score: str = "score", by=()
     totals are computed per range of scores plus offsets of the earlier
     ranges, so no task holds all distinct scores.
     """
+    from ..session import checkpoint_shared
     labelled = df.where(F.col(label).isin(0, 1))
     counts = labelled.groupBy(*by, F.col(score).cast("double").alias("t")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    # scored once: the cut points and both branches below read the counts
+    counts = checkpoint_shared(counts)
     cuts = range_boundaries(counts, "t", 64)
     ranged = _with_range(counts.withColumn("__neg_t", -F.col("t")), "__neg_t",
                          sorted(-c for c in cuts)).drop("__neg_t")

@@ -159,8 +159,5 @@ WHERE y IS NOT NULL AND c1 IS NOT NULL GROUP BY c1
 def observation_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit on the 70% split and report rows, ROC area, accuracy, precision
     and recall on both splits."""
-    data = clf.drop_incomplete(clf.train_test_split(_obs(spark, base_dir), "obs_id", 0.7, seed=0), FORMULA)
-    train = data.where(F.col("split") == "train")
-    model = clf.logistic_fit(train, FORMULA)
-    scored = clf.logistic_score(model, data, keep=("split", F.col("y").alias("label")))
-    return clf.classification_report(scored, "label", "probability", 0.5, by=["split"])
+    _, report = clf.classification_workflow(_obs(spark, base_dir), FORMULA, "obs_id", 0.7, seed=0)
+    return report

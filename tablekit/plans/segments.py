@@ -79,7 +79,10 @@ def synthetic_join_band_stats(spark: SparkSession, base_dir: str) -> DataFrame:
         {"name": "normal3", "kind": "normal", "seed": 5, "digits": 2},
     ], key="id").withColumn("C2", F.when(F.col("normal2") <= 0.3, "W").otherwise("Z"))
     joined = equi_join(left, right.withColumnRenamed("id", "rid"), ["id"], ["rid"])
-    kept = joined.where("uniform <> 0.9 AND Y = 0 AND normal1 > 0")
+    # generated once: the statistics and the top rows both read the filtered join
+    from ..session import materialize_shared
+    kept = materialize_shared(joined.where("uniform <> 0.9 AND Y = 0 AND normal1 > 0").select("id", "normal", "C1", "C2"),
+                              "synthetic_kept")
     names = ("n", "min_normal", "max_normal", "mean_normal", "sum_normal", "stddev_normal")
     stats = kept.groupBy("C1", "C2").agg(*stats_columns("normal", names))
     top = top_n_per_group(kept.select("C1", "C2", "id", "normal"), ["C1", "C2"],

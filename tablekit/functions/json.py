@@ -34,8 +34,9 @@ def json_field(c, path: str = "$.price.amount", default: str = "", strict: bool
                numbers_as_written: bool = True) -> Column:
     """Value at a JSON path as text: strings unquoted, nested values as JSON
     text, and numbers as written in the document (``590.90`` stays
-    ``590.90``) for a two-level path into a flat object; other numbers come
-    back in Spark's normal form. ``default`` replaces the value when the
+    ``590.90``) for a two-level path into a flat object; other numbers, and
+    numbers whose raw text is ambiguous (the outer key also appears deeper in
+    the document), come back in Spark's normal form (``590.9``). ``default`` replaces the value when the
     document is NULL, not one valid JSON object (a quoted fragment, a cut-off
     text), lacks the path, or holds JSON null there. With ``strict`` a
     document that is not a valid object fails the query instead."""
@@ -47,5 +48,7 @@ def json_field(c, path: str = "$.price.amount", default: str = "", strict: bool
             F.raise_error(F.concat(F.lit("invalid JSON document: "), F.substring(doc, 1, 80))).cast("boolean"))
     if numbers_as_written:
         raw = _raw_number(doc, path)
-        value = F.when(value.isNotNull() & (raw != ""), raw).otherwise(value)
+        # the raw text is trusted only when it is the same number the parser found
+        same = raw.try_cast("double") == value.try_cast("double")
+        value = F.when(value.isNotNull() & (raw != "") & F.coalesce(same, F.lit(False)), raw).otherwise(value)
     return F.when(valid & value.isNotNull(), value).otherwise(F.lit(default))

@@ -171,6 +171,10 @@ def arr_enumerate(df, column: str, start: int = 0, index_name: str = "idx",
 def record_fields(df, column: str, fields=None, as_array: bool = False):
     """Unpack a struct column into top-level columns, or into one array."""
     if as_array:
-        names = fields or [f.name for f in df.schema[column].dataType.fields]
-        return df.withColumn(column, F.array(*[F.col(column).getField(n) for n in names]))
+        struct_fields = {f.name: f.dataType for f in df.schema[column].dataType.fields}
+        names = fields or list(struct_fields)
+        # a list holds one type: mixed fields become text (ANSI rules would otherwise cast text to numbers)
+        mixed = len({struct_fields[n].simpleString() for n in names}) > 1
+        items = [F.col(column).getField(n) for n in names]
+        return df.withColumn(column, F.array(*[i.cast("string") if mixed else i for i in items]))
     return df.select("*", f"{column}.*").drop(column)

@@ -374,3 +374,71 @@ def test_matrix_slice(spark):
     assert got == {(1, 4): [42, 43], (1, 5): [52, 53], (2, 0): [1, 2][-3:-1]}
     cell = MX.matrix_slice(m, 2, 3, 1, 2).where("matrix_id = 1").collect()
     assert [(r["row_idx"], r["block"]) for r in cell] == [(2, [21])]
+
+
+def test_vector_arithmetic_shapes(spark):
+    from tablekit.functions.vectors import vec_arith, vec_cast, vec_math
+    df = spark.createDataFrame([([1.0, 2.0, 3.0], [10.0, 20.0, 30.0], [2.0])], "a array<double>, b array<double>, c array<double>")
+    r = df.select(vec_arith("a", "+", F.col("b")).alias("s"), vec_arith("a", "*", F.col("c")).alias("m"),
+                  vec_arith("a", "*", 3).alias("k"), vec_math("a", "log").alias("l"),
+                  vec_cast("a", "int").alias("i")).first()
+    assert r["s"] == [11.0, 22.0, 33.0] and r["m"] == [2.0, 4.0, 6.0] and r["k"] == [3.0, 6.0, 9.0]
+    assert r["l"][0] == 0.0 and r["i"] == [1, 2, 3]
+    bad = spark.createDataFrame([([1.0, 2.0], [1.0, 2.0, 3.0])], "a array<double>, b array<double>")
+    with pytest.raises(Exception):
+        bad.select(vec_arith("a", "+", F.col("b"))).collect()
+
+
+def test_sources_and_small_operators(spark, tmp_path):
+    from tablekit.sources.csv import csv_scan_numeric, csv_sink
+    from tablekit.sources.generate import random_columns, range_table
+    from tablekit.sources.tables import table_inferred
+    from tablekit.sources.arrow import materialize
+    t = table_inferred(spark, {"a": [1, 2, None], "b": [float("nan"), 2.5, 1.0]})
+    assert [tuple(r) for r in t.orderBy(F.col("a").asc_nulls_last()).collect()] == [(1, None), (2, 2.5), (None, 1.0)]
+    assert [r[0] for r in table_inferred(spark, ["x y", "z"]).collect()] == ["x y", "z"]
+    # a made-up numeric text file with a bad cell and an empty cell
+    path = tmp_path / "nums"
+    path.mkdir()
+    (path / "part.csv").write_text("1,0,1.5,2\n1,1,x,\n2,0,7\n")
+    loose = {(r[0], r[1]): r[2] for r in csv_scan_numeric(spark, str(path), key_columns=("m", "i"), strict=False).collect()}
+    assert loose == {(1, 0): [1.5, 2.0], (1, 1): [None, None], (2, 0): [7.0]}
+    filled = csv_scan_numeric(spark, str(path), key_columns=("m", "i"), strict=False, fill=0.0).collect()
+    assert sorted(tuple(r[2]) for r in filled)[0] == (0.0, 0.0)
+    with pytest.raises(Exception):
+        csv_scan_numeric(spark, str(path), key_columns=("m", "i"), strict=True).collect()
+    out = str(tmp_path / "out")
+    csv_sink(t.fillna(0), out)
+    assert spark.read.option("header", True).csv(out).count() == 3
+    gen = random_columns(range_table(spark, 0, 2000), [{"name": "u", "kind": "uniform", "seed": 1},
+                                                       {"name": "z", "kind": "normal", "seed": 2},
+                                                       {"name": "k", "kind": "int", "seed": 3, "low": 5, "high": 15}])
+    st = gen.agg(F.min("u"), F.max("u"), F.avg("z"), F.min("k"), F.max("k")).first()
+    assert 0 <= st[0] and st[1] < 1 and abs(st[2]) < 0.15 and st[3] >= 5 and st[4] <= 14
+    with materialize(gen) as cached:
+        assert cached.is_cached and cached.count() == 2000
+    assert not gen.is_cached
+
+
+def test_relational_helpers(spark):
+    df = spark.createDataFrame([(1, "a", 2.0), (2, "b", None)], "id long, s string, x double")
+    assert rel.select_by_type(df, "numeric").columns == ["id", "x"]
+    assert rel.select_by_type(df, "string").columns == ["s"]
+    assert rel.rename_columns(df, suffix="_1").columns == ["id_1", "s_1", "x_1"]
+    assert rel.rename_columns(df, names=["p", "q", "r"]).columns == ["p", "q", "r"]
+    with pytest.raises(ValueError):
+        rel.rename_columns(df, {"nope": "x"})
+    got = rel.derive_columns(df, {"y": "x * 2", "z": F.col("id") + 1}).orderBy("id").collect()
+    assert (got[0]["y"], got[0]["z"], got[1]["y"]) == (4.0, 2, None)
+    assert [r["id"] for r in rel.head_rows(df, 1, [F.col("id").desc()]).collect()] == [2]
+    values = spark.createDataFrame([(1, "first"), (2, "second")], "pos long, label string")
+    att = rel.attach_by_position(df, ["id"], values).orderBy("id").collect()
+    assert [r["label"] for r in att] == ["first", "second"]
+    arr = spark.createDataFrame([([1, 2, 3, 4],)], "a array<long>")
+    u = arr.select(A.arr_unpack("a", head=1, tail=1).alias("u")).first()["u"]
+    assert (u["h0"], u["rest"], u["t0"]) == (1, [2, 3], 4)
+    rec = spark.createDataFrame([((1, "x"),)], "r struct<a:int,b:string>")
+    assert A.record_fields(rec, "r").columns == ["a", "b"]
+    assert A.record_fields(rec, "r", as_array=True).first()["r"] == ["1", "x"]
+    m = spark.range(1).select(M.map_from_pairs(["k", "k", "j"], ["1", "2", "3"]).alias("m")).first()["m"]
+    assert m == {"k": "2", "j": "3"}

@@ -29,6 +29,12 @@ def _numeric_key(df: DataFrame, column: str) -> Column:
     return c.cast("double")
 
 
+def _quantiles(df: DataFrame, column: str, n_ranges: int, rel_error: float) -> list:
+    keyed = df.select(_numeric_key(df, column).alias(_KEY)).where(F.col(_KEY).isNotNull())
+    probs = [i / n_ranges for i in range(1, n_ranges)]
+    return [float(x) for x in keyed.approxQuantile(_KEY, probs, rel_error)]
+
+
 def range_boundaries(df: DataFrame, column: str, n_ranges: int, rel_error: float = 0.001) -> list:
     """Cut points that split ``column`` into about ``n_ranges`` equal ranges.
 
@@ -37,10 +43,7 @@ def range_boundaries(df: DataFrame, column: str, n_ranges: int, rel_error: float
     """
     if n_ranges <= 1:
         return []
-    keyed = df.select(_numeric_key(df, column).alias(_KEY)).where(F.col(_KEY).isNotNull())
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    cuts = keyed.approxQuantile(_KEY, probs, rel_error)
-    return sorted(set(float(x) for x in cuts))
+    return sorted(set(_quantiles(df, column, n_ranges, rel_error)))
 
 
 def _with_range(df: DataFrame, column: str, cuts: list) -> DataFrame:
@@ -53,6 +56,29 @@ def _with_range(df: DataFrame, column: str, cuts: list) -> DataFrame:
     return out.drop(_KEY)
 
 
+def _split_hot_values(df: DataFrame, lead: str, second: str, cuts: list, hot: list, n_sub: int) -> DataFrame:
+    """Re-number ranges so that rows whose lead value is hot (it filled
+    several quantile steps) are spread over sub-ranges of the second order
+    column. Range ``b`` becomes ``2b + 1``; rows equal to a hot cut value
+    ``h`` (the lower bound of their range) get ``2b + k / (n_sub + 1)`` with
+    ``k`` their sub-range, which sorts before the rest of range ``b``."""
+    lead_key, second_key = _numeric_key(df, lead), _numeric_key(df, second)
+    probs = [i / n_sub for i in range(1, n_sub)]
+    # one row per hot value with its sub-range cut points: bounded by the number of ranges
+    subs = (df.select(lead_key.alias("__h"), second_key.alias("__v")).where(F.col("__h").isin(hot))
+            .groupBy("__h").agg(F.percentile_approx("__v", probs, 1000).alias("__c")).collect())
+    sub_cuts = {float(r["__h"]): sorted(set(float(x) for x in r["__c"] if x is not None)) for r in subs}
+    base = F.col(_BUCKET) * 2 + 1
+    expr = None
+    for h, cs in sub_cuts.items():
+        b = float(cuts.index(h) + 1)  # the range whose lower bound is h
+        k = F.size(F.filter(F.array(*[F.lit(c) for c in cs]), lambda c: c <= second_key)) if cs else F.lit(0)
+        value = F.lit(2 * b) + k.cast("double") / F.lit(float(n_sub + 1))
+        cond = lead_key == F.lit(h)
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    return df.withColumn(_BUCKET, base if expr is None else expr.otherwise(base))
+
+
 def _null_safe_keys(df: DataFrame, keys) -> dict:
     """Key columns that compare NULL equal to NULL under plain equality:
     each key becomes (is-null flag, value with NULL replaced). Using the
@@ -92,19 +118,29 @@ def sequence_number(df: DataFrame, order: list, partition_by: list | tuple = (),
     """
     spark = df.sparkSession
     lead = order[0]
+    hot = []
+    if n_ranges is None:
+        n_ranges = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), 16)
     if cuts is None:
-        if n_ranges is None:
-            n_ranges = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), 16)
-        cuts = range_boundaries(df, lead, n_ranges)
+        raw = _quantiles(df, lead, n_ranges, 0.001) if n_ranges > 1 else []
+        cuts = sorted(set(raw))
+        # a value filling several quantile steps holds at least 1/n_ranges of the rows
+        hot = sorted({x for x in raw if raw.count(x) > 1}) if len(order) > 1 else []
     keys = _null_safe_keys(df, partition_by)
-    ranged = _with_range(df, lead, cuts).withColumns(keys)
+
+    def assign(frame):
+        out = _with_range(frame, lead, cuts)
+        if hot:
+            out = _split_hot_values(out, lead, order[1], cuts, hot, n_ranges)
+        return out.withColumns(_null_safe_keys(frame, partition_by))
+    ranged = assign(df)
     part = list(keys) + [_BUCKET]
     ordered = Window.partitionBy(*part).orderBy(*[F.col(o).asc() for o in order])
     numbered = ranged.withColumn("__tk_rn", F.row_number().over(ordered))
     if sizes_from is None:
         sizes = numbered.groupBy(*part).agg(F.max("__tk_rn").alias("__tk_sz"))
     else:
-        src = _with_range(sizes_from, lead, cuts).withColumns(_null_safe_keys(sizes_from, partition_by))
+        src = assign(sizes_from)
         sizes = src.groupBy(*part).agg(F.count(F.lit(1)).alias("__tk_sz"))
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*part, F.coalesce(F.sum("__tk_sz").over(before), F.lit(0)).alias(_OFFSET))

@@ -442,3 +442,22 @@ def test_relational_helpers(spark):
     assert A.record_fields(rec, "r", as_array=True).first()["r"] == ["1", "x"]
     m = spark.range(1).select(M.map_from_pairs(["k", "k", "j"], ["1", "2", "3"]).alias("m")).first()["m"]
     assert m == {"k": "2", "j": "3"}
+
+
+def test_sequence_number_splits_a_hot_order_value(spark):
+    rnd = random.Random(11)
+    # a third of the rows share one timestamp-like value; ids break the ties
+    rows = [(i, 500 if rnd.random() < 0.34 else rnd.randint(0, 1000), "g" if i % 3 else "h") for i in range(4000)]
+    df = spark.createDataFrame(rows, "id long, t long, g string").repartition(5)
+    got = {r["id"]: r["n"] for r in W.sequence_number(df, ["t", "id"], name="n", n_ranges=12).collect()}
+    want = {r[0]: k for k, r in enumerate(sorted(rows, key=lambda r: (r[1], r[0])), 1)}
+    assert got == want
+    got = {r["id"]: r["n"] for r in W.sequence_number(df, ["t", "id"], ["g"], name="n", n_ranges=12).collect()}
+    want = {}
+    for key in ("g", "h"):
+        for k, r in enumerate(sorted([r for r in rows if r[2] == key], key=lambda r: (r[1], r[0])), 1):
+            want[r[0]] = k
+    assert got == want
+    ranged = W._with_range(df, "t", W.range_boundaries(df, "t", 12))
+    hot_rows = W._split_hot_values(ranged, "t", "id", W.range_boundaries(df, "t", 12), [500.0], 12)
+    assert hot_rows.where("t = 500").select(W._BUCKET).distinct().count() > 4

@@ -96,11 +96,11 @@ def matrix_reduce(df: DataFrame) -> DataFrame:
         return [F.count(x).alias("n"), F.sum(x).cast("bigint").alias("total"), F.avg(x).alias("mean"),
                 F.var_pop(x).alias("var_pop"), F.stddev_pop(x).alias("std_pop"), F.max(x).alias("max_value")]
 
-    overall = cells.groupBy(MID).agg(*stats(F.col("v"))).select(
-        MID, F.lit("all").alias("axis"), F.lit(None).cast("int").alias("idx"),
-        "n", "total", "mean", "var_pop", "std_pop", "max_value")
-    by_col = cells.groupBy(MID, "j").agg(*stats(F.col("v"))).select(
-        MID, F.lit("column").alias("axis"), F.col("j").cast("int").alias("idx"),
+    # per column and per matrix from one scan: grouping sets (matrix, j) and (matrix)
+    rolled = cells.rollup(MID, "j").agg(*stats(F.col("v")), F.grouping_id().alias("__g")).where(F.col("__g") < 3)
+    by_col_all = rolled.select(
+        MID, F.when(F.col("__g") == 0, F.lit("column")).otherwise(F.lit("all")).alias("axis"),
+        F.when(F.col("__g") == 0, F.col("j")).cast("int").alias("idx"),
         "n", "total", "mean", "var_pop", "std_pop", "max_value")
     # per row: the row already sits in one record, so array expressions suffice
     present = F.filter(VALS, lambda e: e.isNotNull())
@@ -112,7 +112,7 @@ def matrix_reduce(df: DataFrame) -> DataFrame:
         MID, F.lit("row").alias("axis"), F.col(RID).cast("int").alias("idx"), n.cast("bigint").alias("n"),
         total.alias("total"), mean.alias("mean"), var.alias("var_pop"), F.sqrt(var).alias("std_pop"),
         F.array_max(present).alias("max_value")).where(F.col("n") > 0)
-    return overall.unionByName(by_col).unionByName(by_row)
+    return by_col_all.unionByName(by_row)
 
 
 def column_means(df: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ def matrix_reduce(df: DataFrame) -> DataFrame:
                 F.var_pop(x).alias("var_pop"), F.stddev_pop(x).alias("std_pop"), F.max(x).alias("max_value")]
 
     # per column and per matrix from one scan: grouping sets (matrix, j) and (matrix)
-    rolled = cells.rollup(MID, "j").agg(*stats(F.col("v")), F.grouping_id().alias("__g")).where(F.col("__g") < 3)
+    rolled = cells.groupingSets([[MID, "j"], [MID]], MID, "j").agg(*stats(F.col("v")), F.grouping_id().alias("__g"))
     by_col_all = rolled.select(
         MID, F.when(F.col("__g") == 0, F.lit("column")).otherwise(F.lit("all")).alias("axis"),
         F.when(F.col("__g") == 0, F.col("j")).cast("int").alias("idx"),

@@ -22,11 +22,13 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def purchases(spark: SparkSession, base_dir: str, cols: list | None = None) -> DataFrame:
-    """One row per purchase: repeated deliveries of a line collapse to one."""
+    """One row per purchase: repeated deliveries of a line collapse to one.
+    Rows sharing a line_id are exact copies, so a hash ``distinct`` over the
+    needed columns (partial, before the shuffle) keeps exactly one."""
     df = _lines(spark, base_dir)
     if cols:
         df = df.select(*cols)
-    return df.dropDuplicates(["line_id"])
+    return df.distinct()
 
 
 def purchase_date_labels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,8 +62,7 @@ DISTINCT_ITEM_STORE_SQL = "SELECT DISTINCT item, store_code FROM purchase_lines"
 def top_k_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most expensive purchases, ties by line_id."""
     df = _lines(spark, base_dir).where(F.col("price").isNotNull()).select("line_id", "buyer_name", "item", "price")
-    # copies share line_id and price, so a per-partition top-k after dedup stays exact
-    df = df.dropDuplicates(["line_id"])
+    df = df.distinct()  # repeated deliveries are exact copies
     return top_k(df, [F.col("price").desc(), F.col("line_id").asc()], 10, name="rank").withColumn(
         "rank", F.col("rank").cast("int"))
 

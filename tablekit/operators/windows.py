@@ -35,7 +35,7 @@ def _quantiles(df: DataFrame, column: str, n_ranges: int, rel_error: float) -> l
     return [float(x) for x in keyed.approxQuantile(_KEY, probs, rel_error)]
 
 
-def range_boundaries(df: DataFrame, column: str, n_ranges: int, rel_error: float = 0.001) -> list:
+def range_boundaries(df: DataFrame, column: str, n_ranges: int, rel_error: float = 0.01) -> list:
     """Cut points that split ``column`` into about ``n_ranges`` equal ranges.
 
     One approximate-quantile pass; the result has at most ``n_ranges - 1``
@@ -122,7 +122,7 @@ def sequence_number(df: DataFrame, order: list, partition_by: list | tuple = (),
     if n_ranges is None:
         n_ranges = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), 16)
     if cuts is None:
-        raw = _quantiles(df, lead, n_ranges, 0.001) if n_ranges > 1 else []
+        raw = _quantiles(df, lead, n_ranges, 0.01) if n_ranges > 1 else []
         cuts = sorted(set(raw))
         # a value filling several quantile steps holds at least 1/n_ranges of the rows
         hot = sorted({x for x in raw if raw.count(x) > 1}) if len(order) > 1 else []

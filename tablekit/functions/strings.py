@@ -165,9 +165,9 @@ def str_format(fmt: str, *cols, null_text: str = "null") -> Column:
 
 
 def str_chars(c) -> Column:
-    """Array of the characters; empty for the empty string."""
-    s = col(c)
-    return F.when(F.char_length(s) == 0, F.array().cast("array<string>")).otherwise(F.split(s, ""))
+    """Array of the characters (Unicode code points, so a character outside
+    the basic plane stays whole); empty for the empty string."""
+    return F.regexp_extract_all(col(c), F.lit("(?s)(.)"), 1)
 
 
 def str_chars_rows(df, *cols, keep=(), pos_name: str = "pos"):

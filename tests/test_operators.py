@@ -461,3 +461,12 @@ def test_sequence_number_splits_a_hot_order_value(spark):
     ranged = W._with_range(df, "t", W.range_boundaries(df, "t", 12))
     hot_rows = W._split_hot_values(ranged, "t", "id", W.range_boundaries(df, "t", 12), [500.0], 12)
     assert hot_rows.where("t = 500").select(W._BUCKET).distinct().count() > 4
+
+
+def test_characters_are_code_points(spark):
+    # made-up strings with characters outside the basic plane
+    words = ["a\U0001F600b", "\U0001F600", "", "çİ\n"]
+    df = spark.createDataFrame([(w,) for w in words], "s string")
+    got = [tuple(r) for r in df.select(S.str_chars("s"), S.str_length("s"), S.str_slice("s", None, None, -1),
+                                       S.str_slice("s", None, None, 2), S.str_char_at("s", 1)).collect()]
+    assert got == [(list(w), len(w), w[::-1], w[::2], w[1] if len(w) > 1 else None) for w in words]

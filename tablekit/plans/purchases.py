@@ -160,3 +160,25 @@ def purchase_lines_dedup_load(spark: SparkSession, base_dir: str, target_path: s
 PURCHASE_LINES_DEDUP_LOAD_SQL = """
 SELECT DISTINCT *, CAST(date_trunc('month', bought_at) AS DATE) AS bought_month FROM purchase_lines
 """
+
+
+def purchase_top2_items_per_buyer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The two items each buyer bought most often (one row per purchase
+    counted), ties by item with a missing item last, numbered per buyer.
+    Counts are partial before the shuffle and the top two are kept before
+    the second shuffle, so the busiest buyer costs no more than any other."""
+    df = purchases(spark, base_dir, ["line_id", "buyer_name", "item"])
+    counts = df.groupBy("buyer_name", "item").agg(F.count(F.lit(1)).alias("n"))
+    order = [F.col("n").desc(), F.col("item").asc_nulls_last()]
+    from ..operators.windows import top_n_per_group
+    top = top_n_per_group(counts, ["buyer_name"], order, 2, name="rank")
+    return top.select("buyer_name", "item", "n", F.col("rank").cast("int"))
+
+
+PURCHASE_TOP2_ITEMS_PER_BUYER_SQL = """
+SELECT buyer_name, item, n, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT buyer_name, item, n, row_number() OVER (PARTITION BY buyer_name ORDER BY n DESC, item ASC NULLS LAST) AS rank
+  FROM (SELECT buyer_name, item, count(*) AS n FROM (SELECT DISTINCT line_id, buyer_name, item FROM purchase_lines)
+        GROUP BY buyer_name, item))
+WHERE rank <= 2
+"""

@@ -50,7 +50,10 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list, hot: list, salts:
         return big.join(small, keys, how)
     salts = salts or default_salts(big)
     hot_big = _is_hot(keys, hot)
-    salted_big = big.withColumn(SALT, F.when(hot_big, F.pmod(F.xxhash64(*big.columns), F.lit(salts)))
+    # the salt must not change when a task is retried, so it hashes the row itself
+    # (maps cannot be hashed directly and are hashed through their JSON text)
+    parts = [F.to_json(F.col(f.name)) if f.dataType.typeName() == "map" else F.col(f.name) for f in big.schema.fields]
+    salted_big = big.withColumn(SALT, F.when(hot_big, F.pmod(F.xxhash64(*parts), F.lit(salts)))
                                 .otherwise(F.lit(0)).cast("int"))
     hot_small = _is_hot(keys, hot)
     salted_small = small.withColumn(SALT, F.explode(F.when(hot_small, F.sequence(F.lit(0), F.lit(salts - 1)))

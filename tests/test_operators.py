@@ -470,3 +470,11 @@ def test_characters_are_code_points(spark):
     got = [tuple(r) for r in df.select(S.str_chars("s"), S.str_length("s"), S.str_slice("s", None, None, -1),
                                        S.str_slice("s", None, None, 2), S.str_char_at("s", 1)).collect()]
     assert got == [(list(w), len(w), w[::-1], w[::2], w[1] if len(w) > 1 else None) for w in words]
+
+
+def test_salted_join_with_map_columns(spark):
+    from tablekit.operators.skew import salted_join
+    big = spark.createDataFrame([(0, {"a": "1"}), (0, {"b": "2"}), (1, {})], "id long, m map<string,string>")
+    small = spark.createDataFrame([(0, "x"), (1, "y")], "id long, v string")
+    got = salted_join(big, small, ["id"], [(0,)], salts=4)
+    assert sorted((r["id"], r["v"]) for r in got.collect()) == [(0, "x"), (0, "x"), (1, "y")]

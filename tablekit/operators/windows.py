@@ -58,22 +58,25 @@ def _with_range(df: DataFrame, column: str, cuts: list) -> DataFrame:
 
 def _split_hot_values(df: DataFrame, lead: str, second: str, cuts: list, hot: list, n_sub: int) -> DataFrame:
     """Re-number ranges so that rows whose lead value is hot (it filled
-    several quantile steps) are spread over sub-ranges of the second order
-    column. Range ``b`` becomes ``2b + 1``; rows equal to a hot cut value
-    ``h`` (the lower bound of their range) get ``2b + k / (n_sub + 1)`` with
-    ``k`` their sub-range, which sorts before the rest of range ``b``."""
+    several quantile steps) are spread over ``n_sub`` equal-width sub-ranges
+    of the second order column. Range ``b`` becomes ``2b + 1``; rows equal to
+    a hot cut value ``h`` (the lower bound of their range) get
+    ``2b + k / (n_sub + 2)`` with ``k`` their sub-range, which sorts before
+    the rest of range ``b`` and keeps the order of the second column."""
     lead_key, second_key = _numeric_key(df, lead), _numeric_key(df, second)
-    probs = [i / n_sub for i in range(1, n_sub)]
-    # one row per hot value with its sub-range cut points: bounded by the number of ranges
-    subs = (df.select(lead_key.alias("__h"), second_key.alias("__v")).where(F.col("__h").isin(hot))
-            .groupBy("__h").agg(F.percentile_approx("__v", probs, 1000).alias("__c")).collect())
-    sub_cuts = {float(r["__h"]): sorted(set(float(x) for x in r["__c"] if x is not None)) for r in subs}
+    # one row per hot value: bounded by the number of ranges
+    spans = (df.select(lead_key.alias("__h"), second_key.alias("__v")).where(F.col("__h").isin(hot))
+             .groupBy("__h").agg(F.min("__v").alias("__lo"), F.max("__v").alias("__hi")).collect())
     base = F.col(_BUCKET) * 2 + 1
     expr = None
-    for h, cs in sub_cuts.items():
+    for r in spans:
+        h, lo, hi = float(r["__h"]), r["__lo"], r["__hi"]
         b = float(cuts.index(h) + 1)  # the range whose lower bound is h
-        k = F.size(F.filter(F.array(*[F.lit(c) for c in cs]), lambda c: c <= second_key)) if cs else F.lit(0)
-        value = F.lit(2 * b) + k.cast("double") / F.lit(float(n_sub + 1))
+        if lo is None or hi is None or hi <= lo:
+            k = F.lit(0)
+        else:
+            k = F.coalesce(F.width_bucket(second_key, F.lit(float(lo)), F.lit(float(hi)), F.lit(n_sub)), F.lit(0))
+        value = F.lit(2 * b) + k.cast("double") / F.lit(float(n_sub + 2))
         cond = lead_key == F.lit(h)
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     return df.withColumn(_BUCKET, base if expr is None else expr.otherwise(base))
@@ -111,8 +114,9 @@ def sequence_number(df: DataFrame, order: list, partition_by: list | tuple = (),
     the data is split. The first order column is cut into ranges (``cuts``,
     or ``n_ranges`` approximate quantiles); rows are numbered within
     (group, range) and the sizes of the group's earlier ranges are added.
-    Each call costs one shuffle of the rows plus a small aggregate of one
-    row per (group, range). The range sizes are counted from ``sizes_from``
+    A value of the first order column that fills several quantile steps is
+    split further by the second order column. Each call costs one shuffle of
+    the rows plus a small aggregate of one row per (group, range). The range sizes are counted from ``sizes_from``
     when given (the same rows, e.g. a materialized table, so a chain of
     numberings does not recompute its input), else from the numbering itself.
     """

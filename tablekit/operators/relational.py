@@ -132,12 +132,17 @@ def positional_join(left: DataFrame, right: DataFrame, left_order: list, right_o
     return lp.join(rp, name, "inner")
 
 
-def attach_by_position(df: DataFrame, order: list, values: DataFrame, name: str = "pos") -> DataFrame:
-    """Attach the columns of ``values`` (a table numbered by ``name``) in row
-    order; the two tables must have the same number of rows."""
+def attach_by_position(df: DataFrame, order: list, values: DataFrame, name: str = "pos",
+                       check: bool = True) -> DataFrame:
+    """Attach the columns of ``values`` (a table numbered 1..n by ``name``)
+    to the rows of ``df`` in ``order``; with ``check`` the two tables must
+    have the same number of rows (two counts), else ``ValueError``."""
+    if check:
+        n_rows, n_values = df.count(), values.count()
+        if n_rows != n_values:
+            raise ValueError(f"{n_values} values for {n_rows} rows")
     numbered = row_index(df, order, name=name)
-    joined = numbered.join(values, name, "inner")
-    return joined
+    return numbered.join(values, name, "inner")
 
 
 def stack_rows(*tables: DataFrame) -> DataFrame:

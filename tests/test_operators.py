@@ -434,6 +434,8 @@ def test_relational_helpers(spark):
     values = spark.createDataFrame([(1, "first"), (2, "second")], "pos long, label string")
     att = rel.attach_by_position(df, ["id"], values).orderBy("id").collect()
     assert [r["label"] for r in att] == ["first", "second"]
+    with pytest.raises(ValueError):
+        rel.attach_by_position(df, ["id"], values.limit(1))
     arr = spark.createDataFrame([([1, 2, 3, 4],)], "a array<long>")
     u = arr.select(A.arr_unpack("a", head=1, tail=1).alias("u")).first()["u"]
     assert (u["h0"], u["rest"], u["t0"]) == (1, [2, 3], 4)

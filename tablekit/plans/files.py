@@ -37,7 +37,8 @@ def enrich_price_file(spark: SparkSession, price_csv: str, accounts: DataFrame,
     ``jdbc_query_scan``). Returns the written file read back with its types."""
     if out_path.rstrip("/") == price_csv.rstrip("/"):
         raise ValueError("the output must not overwrite the input file")
-    prices = price_file_scan(spark, price_csv, headed=True)
+    # header line plus declared types: no inference pass over a large file
+    prices = spark.read.schema(PRICE_FILE_SCHEMA).options(header=True, mode="FAILFAST").csv(price_csv)
     # one id may hold a large share of the price rows: salt those ids
     joined = skew_safe_join(prices, accounts.select(*ACCOUNT_COLUMNS), ["id"], "inner")
     csv_sink(joined, out_path, mode="errorifexists")

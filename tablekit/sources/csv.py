@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 
 def csv_scan_header(spark: SparkSession, path: str, infer: bool = True, widen_integers: bool = True) -> DataFrame:
-    """CSV with a header line; types inferred (one extra pass) when ``infer``.
+    """CSV with a header line; types inferred when ``infer`` (a full extra
+    pass over the files, so prefer a declared schema for large inputs).
     Empty fields are NULL. Inferred 32-bit integers are widened to 64-bit so
     the type does not depend on the values seen."""
     df = spark.read.options(header=True, inferSchema=infer, mode="FAILFAST").csv(path)

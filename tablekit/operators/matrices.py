@@ -178,16 +178,20 @@ def matrix_allclose(a: DataFrame, b: DataFrame, rtol: float = 1e-5, atol: float
 
 def matrix_symmetric(df: DataFrame, rtol: float = 1e-5, atol: float = 1e-8) -> DataFrame:
     """For each square matrix (rows ``0..n-1`` and widest row ``n``), whether
-    it equals its transpose within tolerance."""
-    shape = df.groupBy(MID).agg(F.count(F.lit(1)).alias("n"), F.max(RID).alias("__max_row"),
-                                F.min(RID).alias("__min_row"), F.max(F.array_size(VALS)).alias("__w"))
-    square = shape.where((F.col("__w") == F.col("n")) & (F.col("__min_row") == 0)
-                         & (F.col("__max_row") == F.col("n") - 1)).select(MID, "n")
-    cells = to_cells(df.join(square.select(MID), MID)).select(MID, "i", F.col("j").cast("int").alias("j"), "v")
+    it equals its transpose within tolerance. The shape is attached to the
+    rows by the salted group join-back; cells then meet their mirror images
+    in a join on unique cell keys."""
+    from .windows import group_aggregates
+    shaped = group_aggregates(df, [MID], {
+        "__n": F.count(F.lit(1)), "__min_row": F.min(RID), "__max_row": F.max(RID),
+        "__w": F.max(F.array_size(VALS))})
+    is_square = (F.col("__w") == F.col("__n")) & (F.col("__min_row") == 0) & (F.col("__max_row") == F.col("__n") - 1)
+    rows = shaped.where(is_square)
+    square = rows.select(MID, F.col("__n").cast("int").alias("n")).distinct()
+    cells = to_cells(rows).select(MID, "i", F.col("j").cast("int").alias("j"), "v")
     tr = cells.select(MID, F.col("j").alias("i"), F.col("i").alias("j"), "v")
     close = matrix_allclose(cells, tr, rtol, atol)
-    return square.join(close, MID, "left").select(
-        MID, F.col("n").cast("int").alias("n"), F.coalesce("close", F.lit(True)).alias("symmetric"))
+    return square.join(close, MID, "left").select(MID, "n", F.coalesce("close", F.lit(True)).alias("symmetric"))
 
 
 def stack_by_width(df: DataFrame) -> DataFrame:

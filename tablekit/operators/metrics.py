@@ -9,7 +9,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .windows import range_boundaries, _with_range, _BUCKET
@@ -83,7 +83,7 @@ def score_steps(df: DataFrame, label: str = "label", score: str = "score", by=()
     return out if keep_unscored else out.where(F.col("t").isNotNull())
 
 
-def auc_expression() -> "F.Column":
+def auc_expression() -> Column:
     """Trapezoid area from the ``score_steps`` aggregates: each step adds
     width ``neg / N`` times mean height ``(2 cum_pos - pos) / (2 P)``; rows
     without a score close the curve with a last segment to (1, 1)."""

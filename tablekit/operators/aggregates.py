@@ -120,72 +120,93 @@ def unpivot_values(df: DataFrame, cols: list, name: str = "column_name", value:
     return long.where(F.col(value).isNotNull())
 
 
-def exact_quantiles(df: DataFrame, cols: list, probs: list, n_ranges: int = 128) -> DataFrame:
+def _interval_id(intervals: list):
+    """Column naming, for each row of the long table, the interval
+    ``(column, lo, hi)`` holding its value (``lo <= x < hi``), or NULL."""
+    expr = None
+    for k, (c, lo, hi) in enumerate(intervals):
+        cond = (F.col("column_name") == c) & (F.col("x") >= F.lit(lo)) & (F.col("x") < F.lit(hi))
+        expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
+    return expr
+
+
+def exact_quantiles(df: DataFrame, cols: list, probs: list, n_ranges: int = 128,
+                    max_rows: int = 1_000_000) -> DataFrame:
     """Exact, linearly interpolated quantiles (position ``1 + p (n - 1)`` in
     the sorted values) of each column, found by selection instead of a sort.
 
-    One approximate-quantile pass cuts each column into ``n_ranges`` ranges;
-    one aggregate counts the values per range; only the few ranges that hold
-    a wanted rank are then counted per distinct value to read off the exact
-    ranks. A value that fills a third of the column is one row of that last
-    count, so hot values never land in one task. Returns ``column_name``,
-    ``n`` and one column ``q<i>`` per probability.
+    Each wanted rank starts with its column's whole range. While the range
+    holding a rank has more than ``max_rows`` values, it is cut into
+    ``n_ranges`` pieces by one grouped approximate-quantile pass and one
+    count pass (shared by all ranks), and the piece holding the rank is
+    kept. Finally the values of each small range are counted per distinct
+    value and the rank is read off the running count, so neither a hot
+    value nor a large column ever lands whole in one task. Returns
+    ``column_name``, ``n`` and one column ``q<i>`` per probability.
     """
-    from pyspark.ml.feature import Bucketizer
     spark = df.sparkSession
-    clean = nan_to_null(df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
-    grid = [i / n_ranges for i in range(1, n_ranges)]
-    cuts = clean.approxQuantile(cols, grid, 0.001)
-    splits = [[float("-inf")] + sorted(set(float(x) for x in cs)) + [float("inf")] for cs in cuts]
-    keyed = clean.select(*[F.coalesce(F.col(c), F.lit(float("nan"))).alias(c) for c in cols])
-    ranged = Bucketizer(splitsArray=splits, inputCols=cols, outputCols=[f"__r_{i}" for i in range(len(cols))],
-                        handleInvalid="keep").transform(keyed)
-    long = ranged.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("x"), F.col(f"__r_{i}").cast("int").alias("r"))
-        for i, c in enumerate(cols)])).alias("e")).select("e.*").where(~F.isnan("x"))
-    # one row per (column, range): bounded by len(cols) * n_ranges
-    sizes = long.groupBy("column_name", "r").agg(F.count(F.lit(1)).alias("k")).collect()
-    per_col = {}
-    for row in sizes:
-        per_col.setdefault(row["column_name"], []).append((row["r"], row["k"]))
-    targets, wanted = [], {}
+    long = unpivot_values(df, cols)
+    sizes = {r["column_name"]: r["n"] for r in long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    inf = float("inf")
+    # target: [column, probability index, position, rank, lo, hi, values below lo, values in [lo, hi)]
+    targets = []
     for c in cols:
-        ranges = sorted(per_col.get(c, []))
-        n = sum(k for _, k in ranges)
+        n = sizes.get(c, 0)
         for i, p in enumerate(probs):
-            if n == 0:
+            if n:
+                pos = 1.0 + float(p) * (n - 1)
+                for rank in sorted({math.floor(pos), math.ceil(pos)}):
+                    targets.append([c, i, pos, rank, -inf, inf, 0, n])
+    grid = [k / n_ranges for k in range(1, n_ranges)]
+    for _ in range(6):
+        big = sorted({(t[0], t[4], t[5]) for t in targets if t[7] > max_rows})
+        if not big:
+            break
+        tagged = long.withColumn("__iv", _interval_id(big)).where(F.col("__iv").isNotNull())
+        cuts = {r["__iv"]: sorted(set(float(x) for x in r["__c"])) for r in tagged.groupBy("__iv").agg(
+            F.percentile_approx("x", grid, 10000).alias("__c")).collect()}
+        piece = None
+        for k, cs in cuts.items():
+            idx = F.size(F.filter(F.array(*[F.lit(x) for x in cs]), lambda b: b <= F.col("x")))
+            piece = F.when(F.col("__iv") == k, idx) if piece is None else piece.when(F.col("__iv") == k, idx)
+        counts = {(r["__iv"], r["__p"]): r["m"] for r in tagged.groupBy("__iv", piece.alias("__p")).agg(
+            F.count(F.lit(1)).alias("m")).collect()}
+        progress = False
+        for t in targets:
+            if t[7] <= max_rows:
                 continue
-            pos = 1.0 + float(p) * (n - 1)
-            for rank in sorted({math.floor(pos), math.ceil(pos)}):
-                before = 0
-                for r, k in ranges:
-                    if before < rank <= before + k:
-                        targets.append((c, i, pos, rank, r, rank - before))
-                        wanted.setdefault(c, set()).add(r)
-                        break
-                    before += k
-    counts = spark.createDataFrame([(c, sum(k for _, k in per_col.get(c, []))) for c in cols],
-                                   "column_name string, n long")
+            k = big.index((t[0], t[4], t[5]))
+            bounds = [t[4]] + cuts[k] + [t[5]]
+            below = t[6]
+            for j in range(len(bounds) - 1):
+                m = counts.get((k, j), 0)
+                if below < t[3] <= below + m:
+                    if m < t[7]:
+                        progress = True
+                    t[4], t[5], t[6], t[7] = bounds[j], bounds[j + 1], below, m
+                    break
+                below += m
+        if not progress:
+            break
+    counts_df = spark.createDataFrame([(c, sizes.get(c, 0)) for c in cols], "column_name string, n long")
     qnames = [f"q{i}" for i in range(len(probs))]
     if not targets:
-        return counts.select("column_name", "n", *[F.lit(None).cast("double").alias(q) for q in qnames])
-    cond = None
-    for c, rs in wanted.items():
-        term = (F.col("column_name") == c) & F.col("r").isin(sorted(rs))
-        cond = term if cond is None else cond | term
-    per_value = long.where(cond).groupBy("column_name", "r", "x").agg(F.count(F.lit(1)).alias("m"))
-    w = Window.partitionBy("column_name", "r").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+        return counts_df.select("column_name", "n", *[F.lit(None).cast("double").alias(q) for q in qnames])
+    final = sorted({(t[0], t[4], t[5]) for t in targets})
+    per_value = (long.withColumn("__iv", _interval_id(final)).where(F.col("__iv").isNotNull())
+                 .groupBy("__iv", "x").agg(F.count(F.lit(1)).alias("m")))
+    w = Window.partitionBy("__iv").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
     cum = per_value.withColumn("upto", F.sum("m").over(w))
-    tdf = spark.createDataFrame(targets, "column_name string, i int, pos double, rank long, r int, local long")
-    # each target row matches the one distinct value whose cumulative span holds its local rank
-    picked = tdf.join(cum, ["column_name", "r"]).where(
-        (F.col("upto") - F.col("m") < F.col("local")) & (F.col("local") <= F.col("upto")))
+    rows = [(t[0], t[1], t[2], t[3], final.index((t[0], t[4], t[5])), t[3] - t[6]) for t in targets]
+    tdf = spark.createDataFrame(rows, "column_name string, i int, pos double, rank long, __iv int, local long")
+    # each target matches the one distinct value whose running count covers its rank in the range
+    picked = tdf.join(cum, "__iv").where((F.col("upto") - F.col("m") < F.col("local")) & (F.col("local") <= F.col("upto")))
     interp = picked.groupBy("column_name", "i", "pos").agg(
         F.min_by("x", "rank").alias("lo_x"), F.max_by("x", "rank").alias("hi_x"), F.min("rank").alias("lo_r"))
     value = F.col("lo_x") + (F.col("pos") - F.col("lo_r")) * (F.col("hi_x") - F.col("lo_x"))
     wide = interp.groupBy("column_name").pivot("i", list(range(len(probs)))).agg(F.first(value))
     wide = wide.select("column_name", *[F.col(str(i)).alias(q) for i, q in enumerate(qnames)])
-    return counts.join(wide, "column_name", "left")
+    return counts_df.join(wide, "column_name", "left")
 
 
 def describe_quartiles(df: DataFrame, cols: list) -> DataFrame:

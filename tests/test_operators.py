@@ -480,3 +480,25 @@ def test_salted_join_with_map_columns(spark):
     small = spark.createDataFrame([(0, "x"), (1, "y")], "id long, v string")
     got = salted_join(big, small, ["id"], [(0,)], salts=4)
     assert sorted((r["id"], r["v"]) for r in got.collect()) == [(0, "x"), (0, "x"), (1, "y")]
+
+
+@pytest.mark.parametrize("max_rows", [5, 1_000_000])
+def test_exact_quantiles_narrowing(spark, max_rows):
+    rnd = random.Random(5)
+    # a hot value fills a third of x; y is spread out; z is mostly missing
+    rows = [(7.0 if rnd.random() < 0.33 else rnd.random() * 100, rnd.gauss(0, 1), None if i % 7 else float(i))
+            for i in range(700)]
+    df = spark.createDataFrame(rows, "x double, y double, z double")
+    got = {r["column_name"]: r for r in agg.exact_quantiles(df, ["x", "y", "z"], [0.1, 0.5, 0.9],
+                                                            n_ranges=4, max_rows=max_rows).collect()}
+
+    def q(vals, p):
+        vals = sorted(vals)
+        pos = p * (len(vals) - 1)
+        lo = math.floor(pos)
+        return vals[lo] + (pos - lo) * (vals[min(lo + 1, len(vals) - 1)] - vals[lo])
+    for k, c in enumerate("xyz"):
+        vals = [r[k] for r in rows if r[k] is not None]
+        assert got[c]["n"] == len(vals)
+        for i, p in enumerate((0.1, 0.5, 0.9)):
+            assert abs(got[c][f"q{i}"] - q(vals, p)) < 1e-9, (c, p)

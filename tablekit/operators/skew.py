@@ -61,11 +61,34 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list, hot: list, salts:
     return salted_big.join(salted_small, keys + [SALT], how).drop(SALT)
 
 
+def broadcast_limit(df: DataFrame) -> int:
+    """The session's broadcast threshold in bytes (0 or less: never)."""
+    value = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    value = str(value).strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if value.endswith(suffix):
+            return int(float(value[: -len(suffix)]) * units[suffix])
+    return int(value)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan (an upper bound for file
+    scans, as filters are not assumed to shrink them)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else str(size.toString()))
+
+
 def skew_safe_join(big: DataFrame, small: DataFrame, keys: list, how: str = "inner", share: float = 0.05,
                    salts: int | None = None) -> DataFrame:
     """Join ``big`` to ``small`` on ``keys`` (plain equality; NULL keys do
-    not match), salting the keys of ``big`` that hold at least ``share`` of
-    its rows. Finding them costs one aggregate over ``big``'s keys with
+    not match). When the optimizer's estimate of ``small`` is under the
+    broadcast threshold it is broadcast, and skew on ``big`` costs nothing.
+    Otherwise the keys of ``big`` holding at least ``share`` of its rows are
+    salted; finding them costs one aggregate over ``big``'s keys with
     map-side partial counts."""
+    limit = broadcast_limit(big)
+    if limit > 0 and estimated_bytes(small) <= limit:
+        return big.join(F.broadcast(small), keys, how)
     counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("__tk_n"))
     return salted_join(big, small, keys, hot_keys(counts, keys, "__tk_n", share), salts, how)

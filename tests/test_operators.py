@@ -314,11 +314,16 @@ def test_salted_join_equals_plain_join(spark):
     small = [(k, f"name{k}") for k in range(0, 50)] + [(None, "nobody")]
     b = spark.createDataFrame(big, "id long, price double")
     s = spark.createDataFrame(small, "id long, name string")
-    for how in ("inner", "left"):
-        got = skew_safe_join(b, s, ["id"], how, share=0.05, salts=7)
-        want = b.join(s, ["id"], how)
-        assert got.count() == want.count()
-        assert got.exceptAll(want.select(*got.columns)).count() == 0
+    for threshold in ("-1", "10MB"):  # the salted path, then the broadcast path
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        try:
+            for how in ("inner", "left"):
+                got = skew_safe_join(b, s, ["id"], how, share=0.05, salts=7)
+                want = b.join(s, ["id"], how)
+                assert got.count() == want.count()
+                assert got.exceptAll(want.select(*got.columns)).count() == 0
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_arrow_export_refuses_large_tables(spark):

@@ -76,8 +76,11 @@ WHERE rank <= 10
 
 
 def global_row_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Gap-free 1-based index of purchases in purchase-time order."""
-    df = purchases(spark, base_dir, ["line_id", "bought_at"])
+    """Gap-free 1-based index of purchases in purchase-time order. The
+    deduplicated purchases are written once: the cut points and the
+    numbering both read them instead of repeating the shuffle."""
+    from ..session import materialize_shared
+    df = materialize_shared(purchases(spark, base_dir, ["line_id", "bought_at"]), "purchase_times")
     return row_index(df, ["bought_at", "line_id"], name="row_idx")
 
 

@@ -102,58 +102,77 @@ def _null_safe_keys(df: DataFrame, keys) -> dict:
     return out
 
 
-def sequence_number(df: DataFrame, order: list, partition_by: list | tuple = (), name: str = "row_idx",
-                    start: int = 1, n_ranges: int | None = None, cuts: list | None = None,
-                    sizes_from: DataFrame | None = None) -> DataFrame:
-    """Add a gap-free running position (``start``, ``start + 1``, ...) within
-    each ``partition_by`` group (NULL keys form a group), or over the whole
-    table, in ascending ``order``.
-
-    ``order`` is a list of column names, ascending, whose last entries must
-    make it total (end in a unique key), so the result does not depend on how
-    the data is split. The first order column is cut into ranges (``cuts``,
-    or ``n_ranges`` approximate quantiles); rows are numbered within
-    (group, range) and the sizes of the group's earlier ranges are added.
-    A value of the first order column that fills several quantile steps is
-    split further by the second order column. Each call costs one shuffle of
-    the rows plus a small aggregate of one row per (group, range). The range sizes are counted from ``sizes_from``
-    when given (the same rows, e.g. a materialized table, so a chain of
-    numberings does not recompute its input), else from the numbering itself.
-    """
-    spark = df.sparkSession
-    lead = order[0]
-    hot = []
+def _ranges(df: DataFrame, order: list, n_ranges: int | None, cuts: list | None):
+    """Cut points of the first order column and its hot values."""
     if n_ranges is None:
-        n_ranges = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), 16)
+        n_ranges = max(2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 16)
+    hot = []
     if cuts is None:
-        raw = _quantiles(df, lead, n_ranges, 0.01) if n_ranges > 1 else []
+        raw = _quantiles(df, order[0], n_ranges, 0.01) if n_ranges > 1 else []
         cuts = sorted(set(raw))
         # a value filling several quantile steps holds at least 1/n_ranges of the rows
         hot = sorted({x for x in raw if raw.count(x) > 1}) if len(order) > 1 else []
-    keys = _null_safe_keys(df, partition_by)
+    return n_ranges, cuts, hot
+
+
+def running_counts(df: DataFrame, specs: list, order: list, start: int = 1, n_ranges: int | None = None,
+                   cuts: list | None = None, sizes_from: DataFrame | None = None) -> DataFrame:
+    """Add several gap-free running positions in ascending ``order``, one per
+    ``(name, partition_by)`` in ``specs`` (NULL keys form a group; an empty
+    ``partition_by`` numbers the whole table).
+
+    ``order`` must be total (end in a unique key), so the result does not
+    depend on how the data is split. The first order column is cut into
+    ranges (``cuts``, or ``n_ranges`` approximate quantiles); a value of it
+    that fills several quantile steps is split further by the second order
+    column. Rows are numbered within (group, range) and the sizes of the
+    group's earlier ranges are added. Ranges and key columns are computed
+    once for all specs, so a spec whose keys extend the previous one's (for
+    example buyer, then buyer and item) reuses its partitioning without
+    another shuffle. Sizes are counted from ``sizes_from`` when given (the
+    same rows, e.g. a materialized table), else from the numbering itself.
+    """
+    lead = order[0]
+    n_ranges, cuts, hot = _ranges(df, order, n_ranges, cuts)
+    all_keys = list(dict.fromkeys(k for _, keys in specs for k in keys))
+    slot = {k: i for i, k in enumerate(all_keys)}
 
     def assign(frame):
         out = _with_range(frame, lead, cuts)
         if hot:
             out = _split_hot_values(out, lead, order[1], cuts, hot, n_ranges)
-        return out.withColumns(_null_safe_keys(frame, partition_by))
-    ranged = assign(df)
-    part = list(keys) + [_BUCKET]
-    ordered = Window.partitionBy(*part).orderBy(*[F.col(o).asc() for o in order])
-    numbered = ranged.withColumn("__tk_rn", F.row_number().over(ordered))
-    if sizes_from is None:
-        sizes = numbered.groupBy(*part).agg(F.max("__tk_rn").alias("__tk_sz"))
-    else:
-        src = assign(sizes_from)
-        sizes = src.groupBy(*part).agg(F.count(F.lit(1)).alias("__tk_sz"))
-    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*part, F.coalesce(F.sum("__tk_sz").over(before), F.lit(0)).alias(_OFFSET))
-    if not partition_by:
-        # one row per range: bounded by the number of cut points
-        offsets = F.broadcast(offsets)
-    joined = numbered.join(offsets, part, "inner")
-    return joined.select(*[F.col(c) for c in df.columns],
-                         (F.col("__tk_rn") + F.col(_OFFSET) + F.lit(start - 1)).cast("bigint").alias(name))
+        return out.withColumns(_null_safe_keys(frame, all_keys))
+
+    current = assign(df)
+    source = assign(sizes_from) if sizes_from is not None else None
+    for name, keys in specs:
+        kcols = [c for k in keys for c in (f"__tk_n{slot[k]}", f"__tk_k{slot[k]}")]
+        part = kcols + [_BUCKET]
+        ordered = Window.partitionBy(*part).orderBy(*[F.col(o).asc() for o in order])
+        numbered = current.withColumn("__tk_rn", F.row_number().over(ordered))
+        if source is None:
+            sizes = numbered.groupBy(*part).agg(F.max("__tk_rn").alias("__tk_sz"))
+        else:
+            sizes = source.groupBy(*part).agg(F.count(F.lit(1)).alias("__tk_sz"))
+        before = Window.partitionBy(*kcols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sizes.select(*part, F.coalesce(F.sum("__tk_sz").over(before), F.lit(0)).alias(_OFFSET))
+        if not keys:
+            # one row per range: bounded by the number of cut points
+            offsets = F.broadcast(offsets)
+        current = numbered.join(offsets, part, "inner").withColumn(
+            name, (F.col("__tk_rn") + F.col(_OFFSET) + F.lit(start - 1)).cast("bigint")).drop("__tk_rn", _OFFSET)
+    return current.select(*[F.col(c) for c in df.columns], *[F.col(name) for name, _ in specs])
+
+
+def sequence_number(df: DataFrame, order: list, partition_by: list | tuple = (), name: str = "row_idx",
+                    start: int = 1, n_ranges: int | None = None, cuts: list | None = None,
+                    sizes_from: DataFrame | None = None) -> DataFrame:
+    """Add a gap-free running position (``start``, ``start + 1``, ...) within
+    each ``partition_by`` group (NULL keys form a group), or over the whole
+    table, in ascending ``order`` (see ``running_counts``). Each call costs
+    one shuffle of the rows plus a small aggregate of one row per
+    (group, range)."""
+    return running_counts(df, [(name, list(partition_by))], order, start, n_ranges, cuts, sizes_from)
 
 
 def row_index(df: DataFrame, order: list, name: str = "row_idx", start: int = 1, **kw) -> DataFrame:

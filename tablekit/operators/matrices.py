@@ -116,13 +116,16 @@ def matrix_reduce(df: DataFrame) -> DataFrame:
 
 
 def column_means(df: DataFrame) -> DataFrame:
-    """Per matrix, the column means over present elements as
-    ``(matrix_id, __p array<struct<j, m>>, __cells)``. The list has one entry
-    per column position, so it is bounded by the matrix width."""
+    """Per matrix, the column means over present elements as a dense
+    ``(matrix_id, __p array<double>, __cells)``; the array is as long as the
+    matrix is wide."""
     cells = to_cells(df).where(F.col("v").isNotNull())
     per_col = cells.groupBy(MID, "j").agg(F.avg("v").alias("m"), F.count(F.lit(1)).alias("c"))
-    return per_col.groupBy(MID).agg(F.sort_array(F.collect_list(F.struct("j", "m"))).alias("__p"),
-                                    F.sum("c").alias("__cells"))
+    vec = per_col.groupBy(MID).agg(F.map_from_entries(F.collect_list(F.struct("j", "m"))).alias("__by_j"),
+                                   F.max("j").alias("__w"), F.sum("c").alias("__cells"))
+    # dense: position j holds column j's mean (NULL where the column has no value)
+    dense = F.transform(F.sequence(F.lit(0), F.col("__w")), lambda k: F.try_element_at(F.col("__by_j"), k))
+    return vec.select(MID, dense.alias("__p"), "__cells")
 
 
 def matrix_center_columns(df: DataFrame) -> DataFrame:
@@ -135,11 +138,7 @@ def matrix_center_columns(df: DataFrame) -> DataFrame:
     hot = hot_keys(means, [MID], "__cells")
     rows = salted_join(df.where(F.col(VALS).isNotNull()), means.drop("__cells"), [MID], hot, how="left")
 
-    def mean_at(k):
-        hit = F.filter("__p", lambda p: p.j == k)
-        return F.get(hit, F.lit(0)).m
-
-    centered = F.transform(VALS, lambda e, k: e.cast("double") - mean_at(k))
+    centered = F.transform(VALS, lambda e, k: e.cast("double") - F.get(F.col("__p"), k))
     return rows.select(MID, RID, centered.alias("centered"))
 
 

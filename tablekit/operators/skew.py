@@ -80,13 +80,21 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, keys: list, how: str = "inner", share: float = 0.05,
-                   salts: int | None = None) -> DataFrame:
+                   salts: int | None = None, collapse_copies: bool = False) -> DataFrame:
     """Join ``big`` to ``small`` on ``keys`` (plain equality; NULL keys do
     not match). When the optimizer's estimate of ``small`` is under the
     broadcast threshold it is broadcast, and skew on ``big`` costs nothing.
     Otherwise the keys of ``big`` holding at least ``share`` of its rows are
     salted; finding them costs one aggregate over ``big``'s keys with
-    map-side partial counts."""
+    map-side partial counts. With ``collapse_copies`` identical rows of
+    ``big`` are first counted (partial counts before the shuffle), the
+    distinct rows are joined and each result row is repeated by its count,
+    so many copies of one row never meet in one task before the join."""
+    if collapse_copies:
+        counted = big.groupBy(*big.columns).agg(F.count(F.lit(1)).alias("__tk_copies"))
+        joined = skew_safe_join(counted, small, keys, how, share, salts)
+        return joined.withColumn("__tk_copy", F.explode(F.array_repeat(F.lit(0), F.col("__tk_copies").cast("int")))) \
+            .drop("__tk_copy", "__tk_copies")
     limit = broadcast_limit(big)
     if limit > 0 and estimated_bytes(small) <= limit:
         return big.join(F.broadcast(small), keys, how)

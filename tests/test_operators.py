@@ -507,3 +507,21 @@ def test_exact_quantiles_narrowing(spark, max_rows):
         assert got[c]["n"] == len(vals)
         for i, p in enumerate((0.1, 0.5, 0.9)):
             assert abs(got[c][f"q{i}"] - q(vals, p)) < 1e-9, (c, p)
+
+
+def test_salted_join_collapsing_copies(spark):
+    from tablekit.operators.skew import skew_safe_join
+    # a third of the rows are copies of one row of a hot id
+    big = [(0, 1.0)] * 400 + [(i % 30, float(i)) for i in range(800)]
+    b = spark.createDataFrame(big, "id long, price double")
+    s = spark.createDataFrame([(k, f"n{k}") for k in range(20)], "id long, name string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for how in ("inner", "left"):
+            got = skew_safe_join(b, s, ["id"], how, salts=5, collapse_copies=True)
+            want = b.join(s, ["id"], how)
+            assert got.columns == want.columns
+            assert got.count() == want.count()
+            assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -15,6 +15,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -35,21 +36,32 @@ def build_session(master: str = "local[*]", app_name: str = "tablekit",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and checkpoints.
 
-    Taken from ``spark.checkpoint.dir``. Only when the session names none (a
-    local run or a test) is a fresh local folder created and registered.
+    Taken from ``spark.checkpoint.dir``. Only a local session may do without
+    one: a fresh folder is created and registered for it. On a cluster a
+    missing setting is an error, as executors would write to their own disks.
     """
     sc = spark.sparkContext
     registered = sc._jsc.sc().getCheckpointDir()
     registered = registered.get() if registered.isDefined() else None
     path = spark.conf.get("spark.checkpoint.dir", None) or registered
     if not path:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="tablekit-ckpt-")
+        delete_at_exit(spark, path)
         spark.conf.set("spark.checkpoint.dir", path)
     if not registered:
         sc.setCheckpointDir(path)
     return path
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this run made removed when the driver's JVM ends,
+    so that results which still read it stay usable until then."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared folder for one run of one job."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
@@ -59,10 +71,13 @@ def materialize_shared(df, name: str):
     """Write ``df`` as Parquet to a new folder under the shared folder and
     read it back: cuts the lineage (a lost executor does not force a
     recomputation from the sources) and lets several branches of a job read
-    one computed table instead of recomputing it."""
-    path = scratch_path(df.sparkSession, name)
+    one computed table instead of recomputing it. The copy goes when the
+    driver ends."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    delete_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def checkpoint_shared(df):

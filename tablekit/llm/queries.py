@@ -3,11 +3,16 @@ production parameters to a whole table and derives a compact result."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import delete_at_exit, scratch_path
 from ..sources.tables import table_path
-from . import simhash
+from . import contamination, embeddings, mixing, simhash, tokens
 
 
 def _read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -19,3 +24,53 @@ def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     shingles, three differing bits."""
     groups = simhash.near_duplicate_groups(_read(spark, base_dir, "documents"), n_words=3, max_bits=3)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document lie inside ten consecutive benchmark
+    words, and a digest of the items they come from."""
+    found = contamination.benchmark_hits(_read(spark, base_dir, "documents"), _read(spark, base_dir, "benchmark"))
+    return found.select("doc_id", "n_words", F.size("hits").cast("bigint").alias("n_hit"),
+                        F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.size("hits") > 0).alias("contaminated"))
+
+
+def _ids_crc32(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lists = batch.column("ids")
+        ids, ends = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
+        sums = [zlib.crc32(ids[a:b]) for a, b in zip(ends, ends[1:])]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sums, pa.int64())],
+                                         ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+
+def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents encoded to token files, and each document's place, length
+    and checksum as read back from them."""
+    path = scratch_path(spark, "token-files")
+    tokens.write_token_files(_read(spark, base_dir, "documents"), path, tokens.default_tokenizer())
+    delete_at_exit(spark, path)
+    return tokens.read_token_files(spark, path).select("doc_id", "start", "n_tokens", "ids").mapInArrow(
+        _ids_crc32, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+
+
+def source_weights(docs: DataFrame, cycle: tuple = (5, 2, 1)) -> DataFrame:
+    """Weights dealt to the sources of ``docs`` in turn, by code point, NULL last."""
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    weights = F.array(*[F.lit(float(w)) for w in cycle])
+    return docs.select("source").distinct().withColumn("weight", F.get(weights, place % len(cycle)))
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document a mix of the sources takes, as large as
+    the corpus, with weights 5, 2 and 1 in turn and three copies at most."""
+    docs = _read(spark, base_dir, "documents")
+    mix = mixing.mix_sources(docs, source_weights(docs), share=1.0, cap=3.0)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def embedding_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's links and group among those with its label, at a cosine of 0.93."""
+    found = embeddings.near_duplicate_vectors(_read(spark, base_dir, "embeddings"), threshold=0.93)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..session import delete_at_exit, scratch_path
 from ..sources.tables import table_path
-from . import contamination, embeddings, mixing, simhash, tokens
+from . import contamination, embeddings, lm, mixing, simhash, tokens
 
 
 def _read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,14 @@ def embedding_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every vector's links and group among those with its label, at a cosine of 0.93."""
     found = embeddings.near_duplicate_vectors(_read(spark, base_dir, "embeddings"), threshold=0.93)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def held_out_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document scored by a language model that learned from six of seven,
+    chosen by a checksum of their ids."""
+    docs = _read(spark, base_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = lm.train(docs.where(~held_out))
+    return lm.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..session import delete_at_exit, scratch_path
 from ..sources.tables import table_path
-from . import contamination, embeddings, lm, mixing, simhash, tokens
+from . import contamination, embeddings, lm, mixing, quality, simhash, tokens
 
 
 def _read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -85,3 +85,10 @@ def held_out_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return lm.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.n_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The surprise of every document and whether it reads like the trusted ones."""
+    docs = _read(spark, base_dir, "documents").select("doc_id", "text", "lang")
+    trusted = _read(spark, base_dir, "labels").where("quality = 1")
+    return quality.add_quality(docs, quality.fit(docs, trusted)).drop("text")

@@ -18,6 +18,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,16 +129,18 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram
     def against(block: list) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast([(item or "", words) for item, words in block])
 
-        def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             passages = _Passages(shared.value, window, gram)
-            for frame in frames:
+            for batch in batches:
                 rows = []
-                for doc, text in zip(frame["id"], frame["text"]):
-                    words = split_words(text)
+                for text in batch.column(1):
+                    words = split_words(text.as_py())
                     hit, items = passages.find(words)
-                    rows.append((doc, len(words), np.flatnonzero(hit).astype(np.int32), sorted(items)))
-                yield pd.DataFrame(rows, columns=["id", "n_words", "hits", "items"])
-        return narrow.mapInPandas(run, schema)
+                    rows.append((len(words), np.flatnonzero(hit), sorted(items)))
+                found = zip(*rows) if rows else ([], [], [])
+                kinds = pa.int64(), pa.list_(pa.int32()), pa.list_(pa.string())
+                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found, kinds)], ["id", "n_words", "hits", "items"])
+        return narrow.mapInArrow(run, schema)
 
     parts = [against(block) for block in _blocks(benchmark, item_id_col, item_text_col, block_words)]
     if len(parts) == 1:
@@ -149,3 +152,18 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram
     return (materialize_shared(found, "benchmark-hits").groupBy("id")
             .agg(F.first("n_words").alias("n_words"), together("hits"), together("items"))
             .withColumnRenamed("id", id_col))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5, text_col: str = "text",
+                      item_id_col: str = "item_id", item_text_col: str = "text", block_words: int = 2_000_000) -> DataFrame:
+    """The rows of ``docs``, all columns, that ``benchmark_hits`` finds no hit in."""
+    for block in _blocks(benchmark, item_id_col, item_text_col, block_words):
+        shared = docs.sparkSession.sparkContext.broadcast([(item or "", words) for item, words in block])
+
+        @F.pandas_udf("boolean")
+        def clean(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            passages = _Passages(shared.value, window, gram)
+            for batch in texts:
+                yield pd.Series([not passages.find(split_words(t))[1] for t in batch], dtype=bool)
+        docs = docs.where(clean(text_col))
+    return docs

@@ -54,62 +54,76 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float = 1.0, cap
             .select("source", "source_size", "target"))
 
 
-def _rank(frame: DataFrame, ratio: Column) -> DataFrame:
-    """Add whole copies and the rank for one more (NULL where none is due), given
-    as ``odds / (1 + odds)``, which has the same order and lies within 0 and 1."""
-    chance = ratio - F.floor(ratio)
-    odds = (F.col("draw") / (1 - F.col("draw"))) / (chance / (1 - chance))
-    return frame.withColumn("whole", F.floor(ratio)).withColumn("rank", F.when(chance > 0, odds / (1 + odds)))
+def _draw(id_col: str, text_col: str, seed: int) -> Column:
+    """A number between 0 and 1 from a hash of the document."""
+    return (F.pmod(F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
 
 
-def _with_sources(rows: DataFrame, plan: DataFrame, n_sources: int) -> DataFrame:
-    """Join a row per source to many rows; sources too many to broadcast are left to a shuffle."""
-    if n_sources * _PLAN_ROW_BYTES <= max(broadcast_limit(rows), 0):
+def _with_plan(rows: DataFrame, plan: DataFrame, source_col: str, draw: Column) -> DataFrame:
+    """Add the source's row of ``plan`` (but its name), the whole copies of each document, and
+    its rank for one more with the slice that is in. The rank is ``odds / (1 + odds)``, which
+    has the order of the odds and lies within 0 and 1; NULL where no more copies are due."""
+    if plan.count() * _PLAN_ROW_BYTES <= broadcast_limit(rows):  # else there are so many sources that none is hot
         plan = F.broadcast(plan)
-    plan = plan.withColumnRenamed("source", "plan_source")
-    return rows.join(plan, rows.source.eqNullSafe(F.col("plan_source"))).drop("plan_source")
-
-
-def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, cap: float = 3.0, id_col: str = "doc_id",
-                text_col: str = "text", source_col: str = "source", seed: int = 0) -> DataFrame:
-    """``(id_col, source, size, source_size, target, copies)`` for each document:
-    ``copies`` is how often the mix takes it.
-
-    ``size`` is the number of words. The words taken from a source differ from
-    its target by half a document at most; no document is taken more than
-    ``cap`` times, rounded up. NULL is a source of its own; NULL texts have no
-    words and are taken only in whole copies or by rank like others, adding
-    nothing. Rows equal in id and text draw the same number and so come and go
-    together, but for ties at the very limit, which other columns don't decide.
-    An empty table gives no rows.
+    joined = rows.join(plan.withColumnRenamed("source", "_source"), F.col(source_col).eqNullSafe(F.col("_source"))).drop("_source")
+    ratio = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
+    chance = ratio - F.floor(ratio)
+    odds = (draw / (1 - draw)) / (chance / (1 - chance))
+    return joined.withColumn("_whole", F.floor(ratio)).withColumn(
+        "_rank", F.when(chance > 0, odds / (1 + odds))).withColumn("_slice", F.floor(F.col("_rank") * SLICES))
+
+
+def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, cap: float = 3.0, id_col: str = "doc_id",
+             text_col: str = "text", source_col: str = "source", seed: int = 0) -> DataFrame:
+    """``(source, source_size, target, last)`` for each source of ``docs``: its
+    words, the words a mix is to take, and the rank up to which documents get
+    one copy more. ``weights`` has ``source`` and ``weight``; see ``source_targets``.
+
+    Sizes are summed by slices of the rank, so that only the documents of the
+    slice in which a source reaches its target are put in order.
     """
-    draw = (F.pmod(F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    rows = materialize_shared(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                                          word_count(F.col(text_col)).alias("size"), draw.alias("draw")), "sizes")
+    rows = materialize_shared(docs.select(
+        F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), _draw(id_col, text_col, seed).alias("draw")),
+        "sizes")
     plan = materialize_shared(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")),
                                              weights, share, cap), "source-targets")
-    n_sources = plan.count()
-    ratio = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
-    ranked = _rank(_with_sources(rows, plan, n_sources), ratio).withColumn(
-        "slice", F.floor(F.col("rank") * SLICES))
-
-    # the slice in which a source's remaining words run out, and the words before it
-    spare = F.col("target") - F.col("whole") * F.col("source_size")
-    sliced = (ranked.where("rank is not null").groupBy("source", "slice")
-              .agg(F.sum("size").alias("words"), F.first(spare).alias("spare")))
-    running = F.sum("words").over(Window.partitionBy("source").orderBy("slice"))
-    limits = (sliced.withColumn("upto", running).where("upto >= spare").groupBy("source")
-              .agg(F.min(F.struct("slice", F.expr("upto - words").alias("before"), "spare")).alias("limit")))
-    plan = materialize_shared(plan.join(limits.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")),
-                                        "left").select("source", "source_size", "target", "limit"), "source-limits")
-    ranked = _rank(_with_sources(rows, plan, n_sources), ratio).withColumn("slice", F.floor(F.col("rank") * SLICES))
-
-    at_limit = F.col("slice") == F.col("limit.slice")
-    upto = F.sum("size").over(Window.partitionBy("source").orderBy("rank", F.col("id").asc_nulls_last(), "size")
-                              .rowsBetween(Window.unboundedPreceding, 0))
-    last = ranked.where(at_limit).withColumn("extra", (
-        F.col("limit.before") + upto - F.col("size") / 2 <= F.col("limit.spare")).cast("int"))
-    rest = ranked.where(~F.coalesce(at_limit, F.lit(False))).withColumn("extra", F.when(F.col("rank").isNull(), 0)
-        .otherwise(F.coalesce((F.col("slice") < F.col("limit.slice")).cast("int"), F.lit(1))))
-    return last.unionByName(rest).select(F.col("id").alias(id_col), "source", "size", "source_size", "target",
-                                         (F.col("whole") + F.col("extra")).cast("bigint").alias("copies"))
+    ranked = _with_plan(rows, plan, "source", F.col("draw")).where("_rank is not null").withColumn(
+        "spare", F.col("target") - F.col("_whole") * F.col("source_size"))
+    sliced = ranked.groupBy("source", "_slice").agg(F.sum("size").alias("words"), F.first("spare").alias("spare"))
+    running = F.sum("words").over(Window.partitionBy("source").orderBy("_slice"))
+    reached = materialize_shared(sliced.withColumn("upto", running).where("upto >= spare").groupBy("source").agg(
+        F.min(F.struct(F.col("_slice").alias("slice"), F.expr("upto - words").alias("before"))).alias("reached")), "slices")
+
+    open_ = ranked.join(reached.withColumnRenamed("source", "_source"),
+                        F.col("source").eqNullSafe(F.col("_source")) & (F.col("_slice") == F.col("reached.slice")))
+    upto = F.sum("size").over(Window.partitionBy("source").orderBy("_rank").rowsBetween(Window.unboundedPreceding, 0))
+    taken = F.col("reached.before") + upto - F.col("size") / 2 <= F.col("spare")
+    ends = open_.withColumn("taken", taken).groupBy(F.col("source").alias("_source")).agg(F.struct(
+        F.first("reached.slice").alias("slice"),
+        F.coalesce(F.max(F.when(F.col("taken"), F.col("_rank"))), F.lit(-1.0)).alias("rank")).alias("last"))
+    return materialize_shared(plan.join(ends, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source"), "mix")
+
+
+def add_copies(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+               source_col: str = "source", seed: int = 0) -> DataFrame:
+    """Add ``source_size``, ``target`` and ``copies``, how often the mix takes
+    each document, by the plan that ``plan_mix`` made of the same documents.
+
+    The words taken from a source differ from its target by half a document at
+    most. No document is taken more than the plan's ``cap`` times, rounded up.
+    NULL is a source of its own. Texts without words are taken by rank like
+    others. Rows equal in id and text come and go together. Columns of ``docs``
+    with the names of the new ones are replaced. An empty table stays empty.
+    """
+    kept = docs.drop(*(c for c in ("source_size", "target", "copies", "last") if c not in (id_col, text_col, source_col)))
+    extra = (F.col("_slice") < F.col("last.slice")) | (F.col("_slice") == F.col("last.slice")) & (F.col("_rank") <= F.col("last.rank"))
+    return _with_plan(kept, plan, source_col, _draw(id_col, text_col, seed)).withColumn(
+        "copies", (F.col("_whole") + F.coalesce(extra, F.lit(False)).cast("int")).cast("bigint")).drop(
+        "_whole", "_rank", "_slice", "last")
+
+
+def take_copies(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
+    """The mix itself: every document as often as it is taken, with its own columns only."""
+    planned = add_copies(docs, plan_mix(docs, weights, **options))
+    copies = planned.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1)).cast("int"))))
+    return copies.where("copies > 0").select(*docs.columns)

@@ -65,9 +65,11 @@ def source_weights(docs: DataFrame, cycle: tuple = (5, 2, 1)) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources takes, as large as
     the corpus, with weights 5, 2 and 1 in turn and three copies at most."""
-    docs = _read(spark, base_dir, "documents")
-    mix = mixing.mix_sources(docs, source_weights(docs), share=1.0, cap=3.0)
-    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+    docs = _read(spark, base_dir, "documents").select("doc_id", "text", "source")
+    mix = mixing.add_copies(docs, mixing.plan_mix(docs, source_weights(docs), share=1.0, cap=3.0))
+    size = mixing.word_count(F.col("text"))
+    return mix.withColumn("size", size).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def embedding_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from collections.abc import Iterator
 from itertools import chain, combinations, repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,12 +51,13 @@ def fingerprint(text: str | None, n_words: int = 3, seed: int = 42) -> int:
 
 def add_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n_words: int = 3) -> DataFrame:
     """``(id, fp)`` for every row of ``docs``."""
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame({"id": frame["id"], "fp": [fingerprint(t, n_words) for t in frame["text"]]})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = [fingerprint(t.as_py(), n_words) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["id", "fp"])
 
     narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return narrow.mapInPandas(run, f"id {narrow.schema['id'].dataType.simpleString()}, fp bigint")
+    return narrow.mapInArrow(run, f"id {narrow.schema['id'].dataType.simpleString()}, fp bigint")
 
 
 def flip_masks(max_bits: int) -> tuple[list[int], list[int]]:

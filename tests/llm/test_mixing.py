@@ -5,7 +5,13 @@ from collections import defaultdict
 
 import pytest
 
-from tablekit.llm.mixing import mix_sources
+from pyspark.sql import functions as F
+
+from tablekit.llm.mixing import add_copies, plan_mix, take_copies, word_count
+
+
+def mix_sources(docs, weights):
+    return add_copies(docs, plan_mix(docs, weights)).withColumn("size", word_count(F.col("text")))
 
 
 def targets(sizes, weights, cap):
@@ -32,14 +38,17 @@ def test_words_taken_come_near_the_targets(spark):
     table = spark.createDataFrame(docs, "doc_id bigint, text string, source string").selectExpr("*", "1 as size", "2 as target")
     rows = mix_sources(table, spark.createDataFrame(list(weights.items()), "source string, weight double")).collect()
     assert len(rows) == len(docs)
-    sizes, taken, target = defaultdict(int), defaultdict(int), {}
+    sizes, taken, copies, target = defaultdict(int), defaultdict(int), defaultdict(int), {}
     for r in rows:
         sizes[r.source] += r.size
         taken[r.source] += r.size * r.copies
         target[r.source] = r.target
+        copies[r.source, r.doc_id] += r.copies
         assert 0 <= r.copies <= 3 and r.source_size >= r.size
     assert target == pytest.approx(targets(sizes, weights, 3))
     assert all(abs(taken[s] - target[s]) <= 100 for s in sizes)
+    counts = take_copies(table, spark.createDataFrame(list(weights.items()), "source string, weight double")).groupBy("source", "doc_id").count()
+    assert {r[:2]: r[2] for r in counts.collect()} == {(r.source, r.doc_id): n for r in rows if (n := copies[r.source, r.doc_id])}
     again = mix_sources(table.repartition(5), spark.createDataFrame(list(weights.items()), "source string, weight double"))
     assert sorted(map(repr, again.collect())) == sorted(map(repr, rows))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..session import delete_at_exit, scratch_path
 from ..sources.tables import table_path
-from . import contamination, embeddings, lm, mixing, quality, simhash, tokens
+from . import contamination, embeddings, lm, mixing, quality, repeats, simhash, tokens
 
 
 def _read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -94,3 +94,10 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _read(spark, base_dir, "documents").select("doc_id", "text", "lang")
     trusted = _read(spark, base_dir, "labels").where("quality = 1")
     return quality.add_quality(docs, quality.fit(docs, trusted)).drop("text")
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every document loses to strings of 400 bytes that also start elsewhere,
+    and a digest of what it keeps."""
+    found = repeats.remove_repeats(_read(spark, base_dir, "documents"), length=400)
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")

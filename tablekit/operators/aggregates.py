@@ -79,7 +79,9 @@ def category_cardinality(df: DataFrame, cols: list | None = None) -> DataFrame:
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("level")) for c in cols])).alias("e")
     ).select("e.column_name", "e.level").distinct()
-    return long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_levels"))
+    counts = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(counts, "column_name", "left").select("column_name", F.coalesce("n", F.lit(0)).alias("n_levels"))
 
 
 def crosstab(df: DataFrame, row: str, column: str, values: list, null_label: str = "null") -> DataFrame:
@@ -122,10 +124,11 @@ def unpivot_values(df: DataFrame, cols: list, name: str = "column_name", value:
 
 def _interval_id(intervals: list):
     """Column naming, for each row of the long table, the interval
-    ``(column, lo, hi)`` holding its value (``lo <= x < hi``), or NULL."""
+    ``(column, lo, hi)`` holding its value (``lo <= x < hi``, the last one
+    closed), or NULL."""
     expr = None
     for k, (c, lo, hi) in enumerate(intervals):
-        cond = (F.col("column_name") == c) & (F.col("x") >= F.lit(lo)) & (F.col("x") < F.lit(hi))
+        cond = (F.col("column_name") == c) & (F.col("x") >= F.lit(lo)) & ((F.col("x") < F.lit(hi)) | F.lit(hi == math.inf))
         expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
     return expr
 
@@ -203,7 +206,8 @@ def exact_quantiles(df: DataFrame, cols: list, probs: list, n_ranges: int = 128,
     picked = tdf.join(cum, "__iv").where((F.col("upto") - F.col("m") < F.col("local")) & (F.col("local") <= F.col("upto")))
     interp = picked.groupBy("column_name", "i", "pos").agg(
         F.min_by("x", "rank").alias("lo_x"), F.max_by("x", "rank").alias("hi_x"), F.min("rank").alias("lo_r"))
-    value = F.col("lo_x") + (F.col("pos") - F.col("lo_r")) * (F.col("hi_x") - F.col("lo_x"))
+    value = F.when(F.col("lo_x") == F.col("hi_x"), F.col("lo_x")).otherwise(
+        F.col("lo_x") + (F.col("pos") - F.col("lo_r")) * (F.col("hi_x") - F.col("lo_x")))
     wide = interp.groupBy("column_name").pivot("i", list(range(len(probs)))).agg(F.first(value))
     wide = wide.select("column_name", *[F.col(str(i)).alias(q) for i, q in enumerate(qnames)])
     return counts_df.join(wide, "column_name", "left")

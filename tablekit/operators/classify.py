@@ -81,10 +81,25 @@ def logistic_coefficients(model: PipelineModel, data: DataFrame) -> DataFrame:
     return data.sparkSession.createDataFrame(rows, "term string, estimate double")
 
 
+def category_levels(model: PipelineModel) -> dict:
+    """The levels of each text column that training saw, the rarest last."""
+    levels = {}
+    for stage in model.stages[0]._java_obj.pipelineModel().stages():
+        if stage.getClass().getSimpleName() == "StringIndexerModel":
+            names = [stage.getInputCol()] if stage.isSet(stage.getParam("inputCol")) else list(stage.getInputCols())
+            levels |= {c: list(x) for c, x in zip(names, stage.labelsArray())}
+    return levels
+
+
 def logistic_score(model: PipelineModel, df: DataFrame, keep=(), threshold: float = 0.5) -> DataFrame:
     """The input rows (``keep`` columns) with the positive-class
-    ``probability`` and the 0/1 ``prediction`` (probability > threshold)."""
-    out = model.transform(df)
+    ``probability`` and the 0/1 ``prediction`` (probability > threshold). A
+    level that no training row had is scored like the rarest one, whose
+    indicators are all 0."""
+    given = df.withColumn("__tk_row", F.struct("*"))
+    known = {c: F.when(F.col(c).isNull() | F.col(c).isin(levels), F.col(c)).otherwise(F.lit(levels[-1]))
+             for c, levels in category_levels(model).items()}
+    out = model.transform(given.withColumns(known)).select("__tk_row.*", "probability")
     p = vector_to_array("probability")[1]
     return out.select(*keep, p.alias("probability"), (p > F.lit(threshold)).cast("int").alias("prediction"))
 
@@ -119,6 +134,17 @@ def prepared_rows(df: DataFrame, formula: str, key: str, train_fraction: float =
     return materialize_shared(data, "model_rows")
 
 
+def save_model(model: PipelineModel, spark, path: str | None = None) -> str:
+    """Save encoder and model to ``path``, a new folder, or to one that goes
+    with the session; returns the folder, for ``PipelineModel.load``."""
+    from ..session import delete_at_exit, scratch_path
+    target = path or scratch_path(spark, "model")
+    model.save(target)
+    if path is None:
+        delete_at_exit(spark, target)
+    return target
+
+
 def classification_workflow(df: DataFrame, formula: str, key: str, train_fraction: float = 0.7, seed: int = 0,
                             threshold: float = 0.5):
     """Split by a keyed hash, fit the encoder and model on the training

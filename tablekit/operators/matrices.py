@@ -80,10 +80,33 @@ def matrix_reshape(df: DataFrame, width: int) -> DataFrame:
 
 def matrix_hstack(a: DataFrame, b: DataFrame, name: str = "stacked") -> DataFrame:
     """Append ``b``'s columns to ``a``'s row by row, matching on
-    ``(matrix_id, row_idx)``; rows with a NULL list on either side drop."""
-    bb = b.select(MID, RID, F.col(VALS).alias("__b"))
-    j = a.where(F.col(VALS).isNotNull()).join(bb.where(F.col("__b").isNotNull()), [MID, RID], "inner")
-    return j.select(MID, RID, F.concat(VALS, "__b").alias(name))
+    ``(matrix_id, row_idx)``. A row that only one side has is an error; rows
+    with a NULL list on either side drop."""
+    left, right = a.select(MID, RID, F.struct(VALS).alias("__a")), b.select(MID, RID, F.struct(VALS).alias("__b"))
+    j = left.join(right, [MID, RID], "full_outer")
+    message = F.concat(F.lit("row without a partner in matrix "), F.col(MID).cast("string"))
+    both = F.when(F.col("__a").isNull() | F.col("__b").isNull(), F.raise_error(message).cast("boolean")).otherwise(
+        F.col(f"__a.{VALS}").isNotNull() & F.col(f"__b.{VALS}").isNotNull())
+    return j.where(both).select(MID, RID, F.concat(f"__a.{VALS}", f"__b.{VALS}").alias(name))
+
+
+def matrix_differences(a: DataFrame, b: DataFrame, rtol: float = 1e-5, atol: float = 1e-8) -> DataFrame:
+    """Per matrix in either table, ``n_cells`` that one of them has, ``n_off``
+    of them that are not finite numbers within ``atol + rtol * |b|`` on both
+    sides, and ``all_close``. Rows meet by ``(matrix_id, row_idx)``, cells by place."""
+    j = a.select(MID, RID, F.col(VALS).alias("__a")).join(b.select(MID, RID, F.col(VALS).alias("__b")), [MID, RID], "full_outer")
+    empty = F.array().cast("array<double>")
+    x, y = (F.coalesce(F.col(c).cast("array<double>"), empty) for c in ("__a", "__b"))
+    inf = F.lit(float("inf"))
+
+    def close(p, q):
+        finite = (F.abs(p) < inf) & (F.abs(q) < inf)  # NaN is above infinity
+        return F.coalesce(finite & (F.abs(p - q) <= F.lit(atol) + F.lit(rtol) * F.abs(q)), F.lit(False))
+
+    cells = j.select(MID, F.zip_with(x, y, close).alias("__c"))
+    off = F.array_size(F.filter("__c", lambda ok: ~ok))
+    return cells.groupBy(MID).agg(F.sum(F.array_size("__c")).cast("bigint").alias("n_cells"), F.sum(off).cast("bigint").alias("n_off")
+                                  ).withColumn("all_close", F.col("n_off") == 0)
 
 
 def matrix_reduce(df: DataFrame) -> DataFrame:

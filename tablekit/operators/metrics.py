@@ -55,7 +55,8 @@ def score_steps(df: DataFrame, label: str = "label", score: str = "score", by=()
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
     # scored once: the cut points and both branches below read the counts
     counts = checkpoint_shared(counts)
-    cuts = range_boundaries(counts, "t", 64)
+    n_ranges = max(2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 16)
+    cuts = range_boundaries(counts, "t", n_ranges)
     ranged = _with_range(counts.withColumn("__neg_t", -F.col("t")), "__neg_t",
                          sorted(-c for c in cuts)).drop("__neg_t")
     # rows without a score go to a range of their own after every score
@@ -107,15 +108,12 @@ def auc_aggregates() -> list:
 def roc_curve(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """``(step, threshold, fpr, tpr)``: step 0 is the origin; step ``k`` is
     the k-th distinct score in falling order with the rates of rows scoring
-    at least that much. Rates are NULL for an empty class."""
+    at least that much. Later rates are NULL for an empty class."""
     run = score_steps(df, label, score)
     pts = run.select("step", F.col("t").alias("threshold"),
                      F.try_divide(F.col("cum_neg").cast("double"), F.col("N").cast("double")).alias("fpr"),
                      F.try_divide(F.col("cum_pos").cast("double"), F.col("P").cast("double")).alias("tpr"))
-    valid = df.where(F.col(score).isNotNull() & F.col(label).isin(0, 1))
-    origin = valid.agg(F.count_if(F.col(label) == 1).alias("P"), F.count_if(F.col(label) == 0).alias("N")).select(
-        F.lit(0).alias("step"), F.lit(None).cast("double").alias("threshold"),
-        F.when(F.col("N") > 0, F.lit(0.0)).alias("fpr"), F.when(F.col("P") > 0, F.lit(0.0)).alias("tpr"))
+    origin = df.sparkSession.createDataFrame([(0, None, 0.0, 0.0)], "step int, threshold double, fpr double, tpr double")
     return origin.unionByName(pts)
 
 

@@ -13,6 +13,9 @@ from .windows import row_index
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
+#: How a number is written; the cast alone would also take a type suffix, as in 41d.
+_NUMBER = r"(?i)^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?$|^[+-]?inf(inity)?$"
+
 
 def select_columns(df: DataFrame, cols: list) -> DataFrame:
     return df.select(*cols)
@@ -60,29 +63,18 @@ def binarize_columns(df: DataFrame, threshold: float, cols: list) -> DataFrame:
     out = {}
     for c in cols:
         dtype = df.schema[c].dataType
+        text = F.trim(F.col(c).cast("string"))
         x = F.col(c).cast("double") if isinstance(dtype, NUMERIC_TYPES) else \
-            F.trim(F.col(c).cast("string")).try_cast("double")
+            F.when(text.rlike(_NUMBER), text.try_cast("double"))
         out[c] = F.when(x.isNotNull() & ~F.isnan(x) & (x > F.lit(float(threshold))), 1).otherwise(0)
     return df.withColumns(out)
 
 
-def encode_labels(df: DataFrame, cols: list, mapping: dict, suffix: str = "", inline_limit: int = 200) -> DataFrame:
+def encode_labels(df: DataFrame, cols: list, mapping: dict, suffix: str = "") -> DataFrame:
     """Recode columns with one literal dictionary (exact match); values
-    outside it become NULL. Small dictionaries are a map literal in the
-    plan; larger ones become a lookup table joined to each column (it is
-    the caller's literal, so its size is known and it is broadcast)."""
-    if len(mapping) <= inline_limit:
-        m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
-        return df.withColumns({c + suffix: F.try_element_at(m, F.col(c)) for c in cols})
-    spark = df.sparkSession
-    lookup = spark.createDataFrame(list(mapping.items()), ["__tk_from", "__tk_to"])
-    out = df
-    for c in cols:
-        lk = F.broadcast(lookup.withColumnsRenamed({"__tk_from": f"__tk_from_{c}", "__tk_to": c + suffix + "__tk"}))
-        out = out.join(lk, out[c] == lk[f"__tk_from_{c}"], "left").drop(f"__tk_from_{c}")
-        out = out.withColumnRenamed(c + suffix + "__tk", c + suffix) if suffix else \
-            out.drop(c).withColumnRenamed(c + "__tk", c)
-    return out
+    outside it become NULL. The dictionary is a single literal of the plan."""
+    m = F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values())))
+    return df.withColumns({c + suffix: F.try_element_at(m, F.col(c)) for c in cols})
 
 
 def filter_expr(df: DataFrame, sql: str) -> DataFrame:
@@ -118,9 +110,11 @@ def equi_join(left: DataFrame, right: DataFrame, left_on: list, right_on: list,
     return out
 
 
-def using_join(left: DataFrame, right: DataFrame, keys: list, how: str = "inner") -> DataFrame:
-    """Join on shared key names, keeping one copy of each key."""
-    return left.join(right, keys, how)
+def using_join(left: DataFrame, right: DataFrame, keys: list, how: str = "inner", suffix: str = "_right") -> DataFrame:
+    """Join on shared key names, keeping one copy of each key. Other columns
+    of ``right`` whose names ``left`` has too get ``suffix``."""
+    shared = {c: c + suffix for c in right.columns if c in left.columns and c not in keys}
+    return left.join(right.withColumnsRenamed(shared), keys, how)
 
 
 def positional_join(left: DataFrame, right: DataFrame, left_order: list, right_order: list,

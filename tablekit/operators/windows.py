@@ -29,21 +29,21 @@ def _numeric_key(df: DataFrame, column: str) -> Column:
     return c.cast("double")
 
 
-def _quantiles(df: DataFrame, column: str, n_ranges: int, rel_error: float) -> list:
+def _quantiles(df: DataFrame, column: str, n_ranges: int) -> list:
     keyed = df.select(_numeric_key(df, column).alias(_KEY)).where(F.col(_KEY).isNotNull())
     probs = [i / n_ranges for i in range(1, n_ranges)]
-    return [float(x) for x in keyed.approxQuantile(_KEY, probs, rel_error)]
+    return [float(x) for x in keyed.approxQuantile(_KEY, probs, 1 / (4 * n_ranges))]
 
 
-def range_boundaries(df: DataFrame, column: str, n_ranges: int, rel_error: float = 0.01) -> list:
+def range_boundaries(df: DataFrame, column: str, n_ranges: int) -> list:
     """Cut points that split ``column`` into about ``n_ranges`` equal ranges.
 
-    One approximate-quantile pass; the result has at most ``n_ranges - 1``
+    One approximate-quantile pass, as exact as that many ranges need; the result has at most ``n_ranges - 1``
     values, so it is safe to hold on the driver and embed in the plan.
     """
     if n_ranges <= 1:
         return []
-    return sorted(set(_quantiles(df, column, n_ranges, rel_error)))
+    return sorted(set(_quantiles(df, column, n_ranges)))
 
 
 def _with_range(df: DataFrame, column: str, cuts: list) -> DataFrame:
@@ -108,7 +108,7 @@ def _ranges(df: DataFrame, order: list, n_ranges: int | None, cuts: list | None)
         n_ranges = max(2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 16)
     hot = []
     if cuts is None:
-        raw = _quantiles(df, order[0], n_ranges, 0.01) if n_ranges > 1 else []
+        raw = _quantiles(df, order[0], n_ranges) if n_ranges > 1 else []
         cuts = sorted(set(raw))
         # a value filling several quantile steps holds at least 1/n_ranges of the rows
         hot = sorted({x for x in raw if raw.count(x) > 1}) if len(order) > 1 else []

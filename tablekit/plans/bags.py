@@ -40,6 +40,9 @@ def tag_membership(spark: SparkSession, base_dir: str, x: str | None = None) ->
     df = _bags(spark, base_dir)
     x = most_frequent_tag(df) if x is None else x
     t = F.col("tags")
+    if x is None:  # no record has a tag
+        return df.select("bag_id", F.when(t.isNotNull(), False).alias("has_x"), F.when(t.isNotNull(), 0).alias("n_x"),
+                         F.lit(None).cast("int").alias("pos_x"))
     return df.select("bag_id", A.arr_contains(t, x).alias("has_x"), A.arr_count(t, x).alias("n_x"),
                      A.arr_index(t, x).alias("pos_x"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.skew import skew_safe_join
-from ..sources.csv import csv_scan_header, csv_scan_named, csv_scan_numeric, csv_sink
+from ..sources.csv import csv_scan_header, csv_scan_named, csv_scan_numeric, csv_scan_written, csv_sink
 
 PRICE_FILE_SCHEMA = "id bigint, price double"
 ACCOUNT_COLUMNS = ["id", "account_name", "region_code", "status", "opened_on", "credit_limit"]
@@ -44,7 +44,7 @@ def enrich_price_file(spark: SparkSession, price_csv: str, accounts: DataFrame,
     csv_sink(joined, out_path, mode="errorifexists")
     schema = ("id bigint, price double, account_name string, region_code string, status string, "
               "opened_on date, credit_limit double")
-    return spark.read.schema(schema).option("header", True).csv(out_path)
+    return csv_scan_written(spark, out_path, schema)
 
 
 def enrich_csv_from_db(spark: SparkSession, price_csv: str, url: str, query: str, out_path: str,

@@ -59,9 +59,9 @@ def matrix_reshape(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def matrix_hstack_squares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each matrix with the columns of its element-wise square appended."""
-    a = _rows(spark, base_dir)
-    b = a.select("matrix_id", "row_idx", F.transform("vals", lambda e: e * e).alias("vals"))
-    return MX.matrix_hstack(a, b)
+    # both halves come from the same row, so no join is needed to bring them together
+    rows = _rows(spark, base_dir).where("vals is not null")
+    return rows.select("matrix_id", "row_idx", F.concat("vals", F.transform("vals", lambda e: e * e)).alias("stacked"))
 
 
 MATRIX_HSTACK_SQL = """

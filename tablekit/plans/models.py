@@ -156,8 +156,9 @@ WHERE y IS NOT NULL AND c1 IS NOT NULL GROUP BY c1
 """
 
 
-def observation_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit on the 70% split and report rows, ROC area, accuracy, precision
-    and recall on both splits."""
-    _, report = clf.classification_workflow(_obs(spark, base_dir), FORMULA, "obs_id", 0.7, seed=0)
+def observation_classifier(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit on the 70% split, save the model (see ``classify.save_model``) and
+    report rows, ROC area, accuracy, precision and recall on both splits."""
+    model, report = clf.classification_workflow(_obs(spark, base_dir), FORMULA, "obs_id", 0.7, seed=0)
+    clf.save_model(model, spark, model_path)
     return report

@@ -62,7 +62,9 @@ DISTINCT_ITEM_STORE_SQL = "SELECT DISTINCT item, store_code FROM purchase_lines"
 def top_k_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most expensive purchases, ties by line_id."""
     df = _lines(spark, base_dir).where(F.col("price").isNotNull()).select("line_id", "buyer_name", "item", "price")
-    df = df.distinct()  # repeated deliveries are exact copies
+    # the tenth highest price first, so that only rows at or above it are freed of copies
+    least = df.select("price").distinct().orderBy(F.col("price").desc()).limit(10).agg(F.min("price")).first()[0]
+    df = df.where(F.col("price") >= F.lit(least)).distinct() if least is not None else df
     return top_k(df, [F.col("price").desc(), F.col("line_id").asc()], 10, name="rank").withColumn(
         "rank", F.col("rank").cast("int"))
 

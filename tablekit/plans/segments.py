@@ -56,38 +56,32 @@ SELECT c_mktsegment, band, n, min_price, max_price, mean_price, sum_price, stdde
 FROM r WHERE rank_in_segment <= 2
 """
 
-# Buckets of the generated normal column; the rest is 'E'.
-NORMAL_BANDS = [(0.1, True, "A"), (0.7, True, "B"), (1.0, True, "C"), (1.3, False, "D")]
+def simulated_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A made-up visit and a made-up parcel for every purchase line, joined on
+    the line: ``(id, minutes_off, pace, parcel)`` of the visits that end in a
+    purchase after rain. All draws are keyed by the line."""
+    ids = read_table(spark, base_dir, "purchase_lines").select(F.col("line_id").alias("id")).distinct()
+    visits = random_columns(ids, [
+        {"name": "minutes_off", "kind": "normal", "seed": 101, "digits": 3},
+        {"name": "rain", "kind": "uniform", "seed": 102, "digits": 3},
+        {"name": "bought", "kind": "flag", "seed": 103, "p": 0.6},
+    ], key="id").withColumn("pace", case_buckets("minutes_off", [(-0.5, True, "short"), (0.5, True, "usual")], "long"))
+    parcels = random_columns(ids, [{"name": "weight", "kind": "normal", "seed": 104, "digits": 3}], key="id").withColumn(
+        "parcel", F.when(F.col("weight") > 0.8, "heavy").otherwise("light"))
+    joined = equi_join(visits, parcels.withColumnRenamed("id", "parcel_id"), ["id"], ["parcel_id"])
+    return joined.where("bought = 1 AND rain > 0.25").select("id", "minutes_off", "pace", "parcel")
 
 
 def synthetic_join_band_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Generated join workload keyed on every purchase line id: two tables of
-    keyed random columns, a bucketed normal column on each side, a join on
-    id, a SQL filter, statistics per bucket pair and the two rows with the
-    largest normal in each pair."""
-    ids = read_table(spark, base_dir, "purchase_lines").select(F.col("line_id").alias("id")).dropDuplicates(["id"])
-    left = random_columns(ids, [
-        {"name": "uniform", "kind": "uniform", "seed": 10, "digits": 2},
-        {"name": "uniform1", "kind": "uniform", "seed": 9, "digits": 2},
-        {"name": "normal", "kind": "normal", "seed": 22, "digits": 2},
-        {"name": "normal1", "kind": "normal", "seed": 23, "digits": 2},
-        {"name": "Y", "kind": "flag", "seed": 31, "p": 0.5},
-    ], key="id").withColumn("C1", case_buckets("normal", NORMAL_BANDS, "E"))
-    right = random_columns(ids, [
-        {"name": "uniform2", "kind": "uniform", "seed": 8, "digits": 2},
-        {"name": "normal2", "kind": "normal", "seed": 3, "digits": 2},
-        {"name": "normal3", "kind": "normal", "seed": 5, "digits": 2},
-    ], key="id").withColumn("C2", F.when(F.col("normal2") <= 0.3, "W").otherwise("Z"))
-    joined = equi_join(left, right.withColumnRenamed("id", "rid"), ["id"], ["rid"])
-    # generated once: the statistics and the top rows both read the filtered join
+    """Generated join workload: visit statistics for each pace and parcel, and
+    the two longest visits of each."""
     from ..session import materialize_shared
-    kept = materialize_shared(joined.where("uniform <> 0.9 AND Y = 0 AND normal1 > 0").select("id", "normal", "C1", "C2"),
-                              "synthetic_kept")
-    names = ("n", "min_normal", "max_normal", "mean_normal", "sum_normal", "stddev_normal")
-    stats = kept.groupBy("C1", "C2").agg(*stats_columns("normal", names))
-    top = top_n_per_group(kept.select("C1", "C2", "id", "normal"), ["C1", "C2"],
-                          [F.col("normal").desc(), F.col("id").asc()], 2, name="row_number")
-    return top.join(stats, ["C1", "C2"]).select("C1", "C2", F.col("row_number").cast("int"), "id", "normal", *names)
+    # generated once: the statistics and the top rows both read it
+    visits = materialize_shared(simulated_visits(spark, base_dir), "visits")
+    names = ("n", "min_off", "max_off", "mean_off", "sum_off", "stddev_off")
+    stats = visits.groupBy("pace", "parcel").agg(*stats_columns("minutes_off", names))
+    top = top_n_per_group(visits, ["pace", "parcel"], [F.col("minutes_off").desc(), F.col("id").asc()], 2, name="place")
+    return top.join(stats, ["pace", "parcel"]).select("pace", "parcel", F.col("place").cast("int"), "id", "minutes_off", *names)
 
 
 def documents_with_labels(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,15 +12,15 @@ def col(c) -> Column:
 
 
 def lit_or_col(v) -> Column:
-    """Accept a Column or a Python literal."""
+    """Accept a Column or a literal value."""
     return v if isinstance(v, Column) else F.lit(v)
 
 
 def py_slice_bounds(n: Column, start, stop, step: int):
-    """First index and item count of the Python slice ``[start:stop:step]``
+    """First index and item count of the slice ``[start:stop:step]``
     over a sequence whose length is the Column ``n`` (``slice.indices`` rules).
 
-    ``start`` and ``stop`` are Python ints or None. Returns Columns
+    ``start`` and ``stop`` are ints or None. Returns Columns
     ``(first, count)``; ``first`` is 0-based.
     """
     if step == 0:

@@ -1,9 +1,9 @@
-"""Array columns with Python list semantics.
+"""Array columns with list semantics.
 
 Indexes are 0-based, negative indexes count from the end, out-of-range access
 gives NULL and slices clamp. Edits return a new array; nothing is mutated.
 All functions are built-in Spark expressions (higher-order functions where a
-lambda is needed), so no Python runs per row.
+lambda is needed), so all of it stays built-in expressions.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from ._util import col, lit_or_col, py_slice_bounds
 
 
 def _index(a: Column, i) -> Column:
-    """0-based index column for a Python int (negative counts from the end)."""
+    """0-based index column for an int (negative counts from the end)."""
     if isinstance(i, Column):
         return F.when(i < 0, F.array_size(a) + i).otherwise(i)
     return F.array_size(a) + F.lit(i) if i < 0 else F.lit(i)
@@ -75,7 +75,7 @@ def arr_extend(a, *more) -> Column:
 
 
 def arr_insert(a, i: int, x) -> Column:
-    """Insert ``x`` before index ``i``; like Python, the index clamps to the list."""
+    """Insert ``x`` before index ``i``; the index clamps to the list."""
     a = col(a)
     n = F.array_size(a)
     p = F.greatest(n + F.lit(i), F.lit(0)) if i < 0 else F.least(F.lit(i), n)

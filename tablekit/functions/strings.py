@@ -1,4 +1,4 @@
-"""String columns with Python string semantics: 0-based positions,
+"""String columns with 0-based positions,
 exclusive ends, negative indexes counting from the end, clamped slices.
 
 Characters are Unicode code points. Every function is a built-in Spark
@@ -108,7 +108,7 @@ def str_replace(c, old: str, new: str) -> Column:
 
 
 def str_split(c, sep: str | None = None, maxsplit: int = -1) -> Column:
-    """Python ``str.split``: on a literal separator keeping empty parts, or
+    """Split: on a literal separator keeping empty parts, or
     (``sep=None``) on runs of whitespace, dropping empty parts."""
     s = col(c)
     if sep is None:

@@ -1,4 +1,4 @@
-"""Jobs checked against plain-Python (or NumPy) computations of the same
+"""Jobs checked against plain (or NumPy) computations of the same
 result on the small and odd tables."""
 
 from __future__ import annotations
@@ -478,7 +478,7 @@ def test_principal_components_and_least_squares(spark, mid_dir):
 
 
 @pytest.mark.parametrize("which", WHICH)
-def test_week_calendars_follow_python_datetime(spark, request, which):
+def test_week_calendars_follow_datetime(spark, request, which):
     import datetime as dt
     from tablekit.plans import calendars
     base = request.getfixturevalue(which)

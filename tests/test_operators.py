@@ -124,7 +124,7 @@ STEPS = [None, 2, 3, -1, -2]
 
 
 @pytest.mark.parametrize("c", STEPS)
-def test_string_and_list_slices_match_python(spark, c):
+def test_string_and_list_slices_match_lists(spark, c):
     # made-up strings, including empty, one letter and non-ASCII text
     words = ["", "a", "ab", "çşğıİöü", "hello world", "x" * 12]
     df = spark.createDataFrame([(i, w, list(w)) for i, w in enumerate(words)], "i int, s string, a array<string>")
@@ -140,7 +140,7 @@ def test_string_and_list_slices_match_python(spark, c):
             assert r[f"a{k}"] == list(w)[a:b:c], (w, a, b, c)
 
 
-def test_string_functions_match_python(spark):
+def test_string_functions_match_str(spark):
     # made-up texts with tabs, newlines and non-breaking spaces
     texts = ["", "  the cat\tis here.\n", "this is is isis", "and, then, and, more", " x y ", "the"]
     df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "s string")
@@ -166,7 +166,7 @@ def test_str_format(spark):
     assert got == ["ab|3|0.13|3|null|%", "null|null|null|null|z|%"]
 
 
-def test_list_edits_match_python(spark):
+def test_list_edits_match_lists(spark):
     lists = [[], ["a"], ["a", "b", "a"], [None, "b", None], ["x", "y", "z", "y"]]
     df = spark.createDataFrame([(i, l) for i, l in enumerate(lists)] + [(99, None)], "i int, t array<string>")
     for r in df.select("t", A.arr_insert("t", -1, "N").alias("ins"), A.arr_remove_first("t", "y").alias("rm"),

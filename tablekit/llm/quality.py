@@ -89,7 +89,7 @@ class QualityModel:
 
 
 def fit(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-        fit_rows: int = 20_000, tail: float = 0.002, order: int = 4, steady: int = 200) -> QualityModel:
+        fit_rows: int = 20_000, tail: float = 0.002, order: int = 3, steady: int = 200) -> QualityModel:
     """Learn from the texts whose id is in ``trusted (id_col)``, of which at most
     ``fit_rows`` are used, those with the lowest hashes: half of them for the
     model and half for the limits. ``tail`` is the share of the trusted texts

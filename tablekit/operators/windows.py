@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 _KEY = "__tk_key"
 _BUCKET = "__tk_bucket"
+_RANGE = "__tk_range"
 _OFFSET = "__tk_offset"
 
 
@@ -125,13 +126,12 @@ def running_counts(df: DataFrame, specs: list, order: list, start: int = 1, n_ra
     depend on how the data is split. The first order column is cut into
     ranges (``cuts``, or ``n_ranges`` approximate quantiles); a value of it
     that fills several quantile steps is split further by the second order
-    column. Rows are numbered within (group, range) and the sizes of the
-    group's earlier ranges are added. Ranges and key columns are computed
-    once for all specs, so a spec whose keys extend the previous one's (for
-    example buyer, then buyer and item) reuses its partitioning without
-    another shuffle. Sizes are counted from ``sizes_from`` when given (the
-    same rows, e.g. a materialized table), else from the numbering itself.
+    column. Groups that would fill a range are numbered range by range, and
+    the sizes of their earlier ranges are added; all others are numbered
+    whole. Group and range sizes are counted from ``sizes_from`` when given
+    (the same rows, e.g. a materialized table), else from ``df``.
     """
+    from ..session import checkpoint_shared
     lead = order[0]
     n_ranges, cuts, hot = _ranges(df, order, n_ranges, cuts)
     all_keys = list(dict.fromkeys(k for _, keys in specs for k in keys))
@@ -144,23 +144,30 @@ def running_counts(df: DataFrame, specs: list, order: list, start: int = 1, n_ra
         return out.withColumns(_null_safe_keys(frame, all_keys))
 
     current = assign(df)
-    source = assign(sizes_from) if sizes_from is not None else None
+    source = current if sizes_from is None else assign(sizes_from)
+    total = source.count() if any(keys for _, keys in specs) else 0
     for name, keys in specs:
         kcols = [c for k in keys for c in (f"__tk_n{slot[k]}", f"__tk_k{slot[k]}")]
-        part = kcols + [_BUCKET]
-        ordered = Window.partitionBy(*part).orderBy(*[F.col(o).asc() for o in order])
-        numbered = current.withColumn("__tk_rn", F.row_number().over(ordered))
-        if source is None:
-            sizes = numbered.groupBy(*part).agg(F.max("__tk_rn").alias("__tk_sz"))
+        part = kcols + [_RANGE]
+        ranged = source.withColumn(_RANGE, F.col(_BUCKET))
+        if keys:
+            # at most n_ranges groups can be as large as a range; all others stay whole
+            large = source.groupBy(*kcols).agg(F.count(F.lit(1)).alias("__tk_sz")).where(
+                F.col("__tk_sz") * n_ranges >= total).select(*kcols, F.lit(True).alias("__tk_large"))
+            large = F.broadcast(checkpoint_shared(large))
+            ranged = ranged.join(large, kcols)
+            current = current.join(large, kcols, "left").withColumn(
+                _RANGE, F.when(F.col("__tk_large"), F.col(_BUCKET)).otherwise(-1.0)).drop("__tk_large")
         else:
-            sizes = source.groupBy(*part).agg(F.count(F.lit(1)).alias("__tk_sz"))
-        before = Window.partitionBy(*kcols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = sizes.select(*part, F.coalesce(F.sum("__tk_sz").over(before), F.lit(0)).alias(_OFFSET))
-        if not keys:
-            # one row per range: bounded by the number of cut points
-            offsets = F.broadcast(offsets)
-        current = numbered.join(offsets, part, "inner").withColumn(
-            name, (F.col("__tk_rn") + F.col(_OFFSET) + F.lit(start - 1)).cast("bigint")).drop("__tk_rn", _OFFSET)
+            current = current.withColumn(_RANGE, F.col(_BUCKET))
+        sizes = ranged.groupBy(*part).agg(F.count(F.lit(1)).alias("__tk_sz"))
+        before = Window.partitionBy(*kcols).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+        # a row for each range of a large group, and there are few of these
+        offsets = F.broadcast(sizes.select(*part, F.coalesce(F.sum("__tk_sz").over(before), F.lit(0)).alias(_OFFSET)))
+        ordered = Window.partitionBy(*part).orderBy(*[F.col(o).asc() for o in order])
+        current = current.withColumn("__tk_rn", F.row_number().over(ordered)).join(offsets, part, "left").withColumn(
+            name, (F.col("__tk_rn") + F.coalesce(_OFFSET, F.lit(0)) + F.lit(start - 1)).cast("bigint")
+        ).drop("__tk_rn", _OFFSET, _RANGE)
     return current.select(*[F.col(c) for c in df.columns], *[F.col(name) for name, _ in specs])
 
 

@@ -12,7 +12,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ._util import col, lit_or_col, py_slice_bounds
+from ._util import col, py_slice_bounds
 
 
 def str_length(c) -> Column:

@@ -24,7 +24,7 @@ GRAM = 32
 _CHUNK = 1 << 16  # positions within a chunk fit 16 bits
 _BASE = 0x9E3779B97F4A7C15
 _ARRAY_BYTES = 1 << 19  # of text in one suffix array
-_CROWD = 400  # different surroundings of one anchor, beyond which they are compared by hashes
+_CROWD = 3000  # different blocks with one anchor, beyond which they are compared by hashes
 
 _POWERS = np.full(_CHUNK + 1, _BASE, np.uint64)
 _INVERSE = np.full(_CHUNK + 1, pow(_BASE, -1, 1 << 64), np.uint64)
@@ -71,7 +71,11 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     rise = np.sign(np.diff(text.astype(np.int16), append=-1))
     following = np.minimum.accumulate(np.where(rise != 0, np.arange(n), n)[::-1])[::-1]
     smaller = rise[following] > 0
-    direct = np.array(sorted(np.flatnonzero(smaller).tolist(), key=lambda i: data[i:i + depth + 1]), np.int64)
+    direct = np.flatnonzero(smaller)
+    start = text[direct].astype(np.int32) * 256 + text[direct + 1]
+    order = np.argsort(start, kind="stable")
+    groups = np.split(direct[order], np.flatnonzero(np.diff(start[order])) + 1)  # few keys at a time
+    direct = np.concatenate([np.array(sorted(g.tolist(), key=lambda i: data[i:i + depth + 1]), np.int64) for g in groups])
     direct = np.split(direct, np.searchsorted(text[direct], np.arange(1, 256)))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     waiting[text[-1]].append(np.array([n - 1]))  # before the end, which is the smallest
@@ -111,9 +115,11 @@ def repeated_within(texts: list[bytes], length: int) -> list[list[int]]:
     order = suffix_array(np.frombuffer(data, np.uint8), length)
     owner = np.searchsorted(ends, order, side="right")
     order = order[order + length <= ends[owner]]
-    at = order.tolist()
-    common = np.array([data[a:a + length] == data[b:b + length] for a, b in zip(at, at[1:])], bool)
-    found = np.sort(order[np.append(common, False) | np.insert(common, 0, False)]) if len(order) else order
+    as_next = np.zeros(len(order) + 1, bool)  # whether a suffix shares ``length`` bytes with the one before
+    for i in range(0, len(order) - 1, _CHUNK):
+        at = order[i:i + _CHUNK + 1].tolist()
+        as_next[i + 1:i + len(at)] = [data[a:a + length] == data[b:b + length] for a, b in zip(at, at[1:])]
+    found = np.sort(order[as_next[1:] | as_next[:-1]])
     return [_spans(found[a:b] - begin, length) for begin, a, b in zip(
         ends - [len(t) for t in texts], np.searchsorted(found, ends - [len(t) for t in texts]), np.searchsorted(found, ends))]
 

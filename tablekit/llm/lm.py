@@ -35,8 +35,8 @@ from .elias_fano import Ascending, encode
 #: The token after the last word of a text, and the context of its first token.
 END, BEGIN = np.uint64(xxh64_intdigest(b" end")), np.uint64(xxh64_intdigest(b" begin"))
 _LOW32 = np.uint64(0xFFFFFFFF)
-_TOKENS_AT_ONCE = 1 << 20
-_SHARD_BYTES = 54 << 20  # of text
+_TOKENS_AT_ONCE = 1 << 18
+_SHARD_BYTES = 20 << 20  # of text
 _STEPS = 3000.0  # of a quantised share for a factor of ten
 #: What a shard adds up for each text.
 _SUMS = {"n_tokens": np.uint32, "n_known": np.uint32, "base_score": np.float64, "score": np.float32}

@@ -7,7 +7,6 @@ Parquet. All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablekit.llm import contamination, mixing, quality, queries, simhash, tokens
 from tablekit.session import delete_at_exit, materialize_shared, scratch_path

@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     NULL end are ignored; repeated edges and loops do no harm; an empty table
     gives an empty result.
     """
-    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    edges = materialize_shared(edges.select("a", "b"), "links")  # read twice below
+    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = materialize_shared(both.dropna().distinct(), "edges")
     labels = materialize_shared(both.groupBy(F.col("a").alias("node"))
                                 .agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")

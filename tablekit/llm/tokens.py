@@ -12,7 +12,6 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -31,40 +30,77 @@ WRITE_OPTIONS = {
 _TEXTS_AT_ONCE = 500
 
 
+#: The character that stands for each byte in a byte-level vocabulary: printable ones for themselves.
+_PRINTED = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+_BYTE_CHARS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTED)))}
+_STOPS = ".,;:!?"
+
+
 class WordCache(dict):
     """Token ids of texts, as bytes of 32-bit integers, word by word.
 
     A byte-level tokenizer that splits texts by its own pattern never merges
-    across a single space between two other characters. Such texts are the
-    encodings of their words, each with the space before it, and most words
-    recur. A text in which white space meets a space is encoded as a whole.
+    across a single space or line break between two other characters. Such texts
+    are the encodings of their words, each with what stands before it, and most
+    words recur. Plain words go straight to the tokenizer's model; a text in
+    which white space meets white space is encoded as a whole.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 300_000):
         super().__init__()
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.tokenizer, self.max_words = Tokenizer.from_file(path), max_words
+        self.model = self.tokenizer.model
         split = spec.get("pre_tokenizer") or {}
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                         and not split.get("add_prefix_space") and not spec.get("normalizer")
-                        and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"]
-                                    for t in spec["added_tokens"]))
+                        and not any(t["content"].isalpha() or " " in t["content"] or t["lstrip"] or t["rstrip"]
+                                    or t["single_word"] for t in spec["added_tokens"]))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def _piece(self, text: str, space: str = "") -> bytes:
+        """The ids of what the pattern leaves in one piece."""
+        if not text.isascii() or text == "\n":
+            text = text.encode("utf-8", "surrogatepass").decode("latin-1").translate(_BYTE_CHARS)
+        return array("I", [t.id for t in self.model.tokenize(space + text)]).tobytes()
+
+    def _add(self, words: list[str]) -> None:
+        """Encode words as ``encode`` splits them: after a space unless they start with white space."""
+        space, line = chr(_BYTE_CHARS[32]), self._piece("\n")
+        stops: dict[str, bytes] = {"": b""}
+        other = []
+        for word in words:
+            before, bare = (word[0], word[1:]) if word[0] in " \n" else ("", word)
+            letters = bare.rstrip(_STOPS)
+            if not letters.isalpha():
+                other.append(word)
+                continue
+            ids = None if before else self.get(letters)
+            if ids is None:
+                ids = self._piece(letters, "" if before else space)
+                if not before:
+                    self[letters] = ids
+            stop = bare[len(letters):]
+            if stop not in stops:
+                stops[stop] = self._piece(stop)
+            self[word] = (line if before == "\n" else b"") + ids + stops[stop]
+        texts = [w[1:] if w[0] == " " else w if w[0] == "\n" else " " + w for w in other]
+        self.update(zip(other, self._ids(texts)))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._ids(texts)
         if len(self) > self.max_words:
             self.clear()
-        split = [t.split(" ") for t in texts]
+        # the first word has no space before it in the text; one marks it here
+        split = [t.replace("\n", " \n").split(" ") for t in texts]
         for words in split:
-            words[0] = " " + words[0]  # marks the word that has no space before it in the text
-        new = [w for w in set(chain.from_iterable(split)).difference(self) if w and not w[-1].isspace()]
-        self.update(zip(new, self._ids([w[1:] if w[0] == " " else " " + w for w in new])))
+            words[0] = " " + words[0]
+        self._add([w for w in set(chain.from_iterable(split)).difference(self) if w and not w[-1].isspace()])
         out = []
         for text, words in zip(texts, split):
             try:
@@ -74,12 +110,6 @@ class WordCache(dict):
         return out
 
 
-@lru_cache(maxsize=1)
-def _word_cache(path: str) -> WordCache:
-    """One for each Python worker, kept from task to task."""
-    return WordCache(path)
-
-
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, id_col: str = "doc_id",
                       text_col: str = "text") -> None:
     """Encode every whole text, add ``end_id`` and write the ids in ascending id
@@ -94,7 +124,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     end = array("I", [end_id]).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _word_cache(tokenizer_file)
+        cache = WordCache(tokenizer_file)
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             for i in range(0, batch.num_rows, _TEXTS_AT_ONCE):

@@ -1,13 +1,17 @@
 """Licences of files, from notices in their text or the nearest licence file.
 
-Every line of a text is compared with known notices by the cosine of their
-TF-IDF vectors. A file without a notice of its own takes the licence of the
-licence file in the nearest directory above it.
+Every line of a text is compared with one-line notices, and passages of many
+lines with whole licences and their standard headers, by the cosine of their
+TF-IDF vectors. SPDX tags are read as they are. A file without a licence of its
+own takes that of the licence file in the nearest directory above it.
 """
 
 from __future__ import annotations
 
-from math import log
+import re
+from collections import Counter
+from math import log, log1p, sqrt
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +34,10 @@ NOTICES = [
 ]
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)([.\-][^/]*)?$"
 _TERM = r"[a-z0-9]+(?:\.[0-9]+)*"
+_TAG = r"SPDX-License-Identifier:[ \t]*([\w.+():-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+():-]+)*)"
+#: Every standard text has a word of both kinds.
+_SPEAKS_OF = r"(?i)licen[cs]|copyright|permission|public domain", r"(?i)warrant|distribut|public[^a-z0-9]+licen"
+_RUN = 4  # consecutive terms that show where a standard text may lie
 
 
 def _terms(text: Column) -> Column:
@@ -95,6 +103,59 @@ def notice_matches(files: DataFrame, notices: DataFrame, threshold: float = 0.8)
         "path", "best.license", "best.score")
 
 
+def standard_texts() -> list[tuple[str, str]]:
+    """SPDX identifier and text of whole licences, and of the passages that stand for them in files."""
+    return [(f.name.removesuffix(".txt"), f.read_text("utf-8"))
+            for f in sorted(Path(__file__).with_name("license_texts").glob("*/*.txt"))]
+
+
+def passage_matches(files: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``(path, license, score)``: the standard texts found in each file.
+
+    The runs of terms that a file shares with a standard text say where in the
+    file that text would begin. From the place that most runs agree on, as many
+    terms as the standard text has are compared with it, whatever their lines
+    and comment signs.
+    """
+    texts = standard_texts()
+    terms = [re.findall(_TERM, text.lower()) for _, text in texts]
+    idf = {t: log1p(len(texts) / n) for t, n in Counter(t for found in terms for t in set(found)).items()}
+    vectors, runs = [], []
+    for number, found in enumerate(terms):
+        counts = Counter(found)
+        norm = sqrt(sum((n * idf[t]) ** 2 for t, n in counts.items()))
+        vectors += [(number, t, n * idf[t] ** 2 / norm) for t, n in counts.items()]
+        runs += [(" ".join(found[i:i + _RUN]), number, i) for i in range(len(found) - _RUN + 1)]
+    table = lambda rows, schema: F.broadcast(files.sparkSession.createDataFrame(rows, schema))
+    names = table([(i, name, len(found)) for i, ((name, _), found) in enumerate(zip(texts, terms))],
+                  "number int, license string, length int")
+
+    # the same text in many files is compared once
+    speaking = files.where(F.col("text").rlike(_SPEAKS_OF[0]) & F.col("text").rlike(_SPEAKS_OF[1])).select(
+        "path", F.md5(F.col("text").cast("binary")).alias("key"), "text")
+    split = materialize_shared(speaking.dropDuplicates(["key"]).select("key", _terms(F.col("text")).alias("terms")), "licence-terms")
+    shared = F.transform(F.sequence(F.lit(0), F.size("terms") - _RUN), lambda i: F.array_join(F.slice("terms", i + 1, _RUN), " "))
+    starts = (split.where(F.size("terms") >= _RUN).select("key", F.posexplode(shared).alias("at", "run"))
+              .join(table(runs, "run string, number int, offset int"), "run")
+              .groupBy("key", "number", (F.col("at") - F.col("offset")).alias("start")).agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("key", "number").agg(F.max(F.struct("n", (-F.col("start")).alias("back"))).alias("best")))
+    passages = split.join(starts, "key").join(names, "number").select("key", "number", "license", F.explode(
+        F.slice("terms", F.greatest(-F.col("best.back"), F.lit(0)) + 1, F.col("length"))).alias("term"))
+    weighted = (passages.groupBy("key", "number", "license", "term").agg(F.count(F.lit(1)).alias("n"))
+                .join(table(list(idf.items()), "term string, idf double"), "term", "left")
+                .join(table(vectors, "number int, term string, weight double"), ["number", "term"], "left"))
+    size = F.sqrt(F.sum((F.col("n") * F.coalesce("idf", F.lit(log1p(len(texts))))) ** 2))
+    found = weighted.groupBy("key", "number", "license").agg(F.round(F.sum(F.col("n") * F.col("weight")) / size, 9).alias("score"))
+    return speaking.select("path", "key").join(found.where(F.col("score") >= threshold), "key").select("path", "license", "score")
+
+
+def tag_matches(files: DataFrame) -> DataFrame:
+    """``(path, license, score)``: the first SPDX expression of each file that has one."""
+    tag = F.regexp_extract("text", _TAG, 1)
+    return files.where(F.col("text").contains("SPDX-License-Identifier:")).select(
+        "path", tag.alias("license"), F.lit(1.0).alias("score")).where("license <> ''")
+
+
 def _parent(path: Column) -> Column:
     """The directory of a path; '' is the top."""
     return F.regexp_replace(path, r"/?[^/]*$", "")
@@ -112,7 +173,9 @@ def scan_licenses(files: DataFrame, notices: DataFrame | None = None, threshold:
     if notices is None:
         notices = files.sparkSession.createDataFrame(NOTICES, "license string, notice string")
     named = files.select(F.coalesce("path", F.lit("")).alias("path"), "text")
-    own = materialize_shared(notice_matches(named, notices, threshold), "notices")
+    found = notice_matches(named, notices, threshold).union(passage_matches(named, threshold)).union(tag_matches(named))
+    own = materialize_shared(found.groupBy("path").agg(F.max(F.struct("score", "license")).alias("best")).select(
+        "path", "best.license", "best.score"), "notices")
     sources = own.where(F.col("path").rlike(LICENCE_FILE)).groupBy(_parent(F.col("path")).alias("above")).agg(
         F.min(F.struct((-F.col("score")).alias("low"), "path", "license")).alias("source"))
     bare = materialize_shared(named.select("path").distinct().join(own, "path", "left").withColumn(

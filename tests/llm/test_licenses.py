@@ -1,6 +1,8 @@
 """Licences of made-up files."""
 
-from tablekit.llm.licenses import scan_licenses
+import re
+
+from tablekit.llm.licenses import _SPEAKS_OF, scan_licenses, standard_texts
 
 
 def test_own_notice_then_nearest_licence_file(spark):
@@ -17,3 +19,18 @@ def test_own_notice_then_nearest_licence_file(spark):
         "other/f": ("CC-BY-NC-4.0", "other/f"), "": (None, None), "a/b/c/COPYING": ("GPL-3.0", "a/b/c/COPYING"),
         "a/b/c/d/w": ("GPL-3.0", "a/b/c/COPYING")}
     assert scan_licenses(files.limit(0)).count() == 0
+
+
+def test_whole_licences_headers_and_tags(spark):
+    texts = standard_texts()
+    assert all(re.search(p, text) for _, text in texts for p in _SPEAKS_OF)
+    rows = [(f"{i}/LICENSE", f"Some Title\n\nCopyright (c) 2020 A. Writer\n\n{text}") for i, (_, text) in enumerate(texts)]
+    rows += [(f"{i}/src/plain.c", "int x;") for i in range(len(texts))]
+    commented = lambda text: "/*\n" + "".join(f" * {line}\n" for line in text.splitlines()) + " */\n" + "int f(int x);\n" * 300
+    rows += [(f"h{i}/a.c", commented(text)) for i, (_, text) in enumerate(texts)]
+    rows += [("t/a.py", "# SPDX-License-Identifier: MIT\nx = 1"), ("t/b.c", "/* SPDX-License-Identifier: MIT OR Apache-2.0 */"),
+             ("t/c", "we distribute copies of the software under a license that comes with no warranty")]
+    got = {r.path: r.license for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    want = {f"{i}/{name}": license for i, (license, _) in enumerate(texts) for name in ("LICENSE", "src/plain.c")}
+    want |= {f"h{i}/a.c": license for i, (license, _) in enumerate(texts)}
+    assert got == want | {"t/a.py": "MIT", "t/b.c": "MIT OR Apache-2.0", "t/c": None}

@@ -49,3 +49,21 @@ def test_vectors_that_link_with_nothing(spark):
     got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()}
     assert got == {1: (2, 1), 2: (2, 1), 3: (2, 1)} | {i: (0, i) for i in range(4, 13)}
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_a_dense_group_keeps_its_links(spark):
+    rng = np.random.default_rng(8)
+    centre = rng.standard_normal(32)
+    vectors = np.concatenate((rng.standard_normal((4000, 32)), centre + rng.standard_normal((2000, 32)) * 0.22))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.93).sum() - len(unit)
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, label int")
+    found = near_duplicate_vectors(table, leaf_size=60, block_size=1000).agg({"n_links": "sum"}).first()[0]
+    assert 0.95 * want <= found <= want
+
+
+def test_each_length_links_among_itself(spark):
+    rows = [(1, [1.0, 0.0], 1), (2, [2.0, 0.0], 1), (3, [1.0, 0.0], 1), (4, [1.0, 0.0, 0.0], 1), (5, [1.0, 0.0, 0.0], 1), (6, [3.0, 0.1, 0.0], 1)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()}
+    assert got == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (2, 4), 5: (2, 4), 6: (2, 4)}

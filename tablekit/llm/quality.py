@@ -2,9 +2,9 @@
 
 The model is interpolated modified Kneser-Ney, trained on texts known to be
 good. Menus, symbol noise and broken encodings surprise it, endless repetition
-bores it. The limits on both sides are quantiles of trusted texts that the
-model has not seen: the median of the language, and from there the spread that
-all languages share, so that a language with few trusted texts has fair ones.
+bores it. The limits on both sides are quantiles, by language, of all trusted
+texts that the model has not seen. A language with few of them has the limits
+around its median that all languages share.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from ..session import materialize_shared
 KINDS = 64
 _EDGE, _RARE = 1, 0
 _CODE_POINTS = 0x110000
+_PLACES = 4  # decimals of the surprise that is compared with the limits
+_BEYOND = 5  # trusted texts that must lie beyond a limit for a language to have its own
 
 
 def _code_points(text: str | None) -> np.ndarray:
@@ -90,14 +92,13 @@ class QualityModel:
 
 def fit(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
         fit_rows: int = 20_000, tail: float = 0.002, order: int = 3, steady: int = 200) -> QualityModel:
-    """Learn from the texts whose id is in ``trusted (id_col)``, of which at most
-    ``fit_rows`` are used, those with the lowest hashes: half of them for the
-    model and half for the limits. ``tail`` is the share of the trusted texts
-    beyond the limit on either side."""
+    """Learn from the texts whose id is in ``trusted (id_col)``. Half of the
+    ``fit_rows`` with the lowest hashes are for the model, all others for the
+    limits. ``tail`` is the share of the trusted texts beyond the limit on
+    either side."""
     chosen = trusted.select(id_col).dropna().distinct().orderBy(F.xxhash64(id_col)).limit(fit_rows)
-    texts = materialize_shared(docs.join(F.broadcast(chosen), id_col, "left_semi").select(
-        F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
-        (F.pmod(F.xxhash64(id_col, F.lit("half")), F.lit(2)) == 0).alias("learn")), "trusted-texts")
+    learned = materialize_shared(chosen.where(F.pmod(F.xxhash64(id_col, F.lit("half")), F.lit(2)) == 0), "learned-ids")
+    texts = materialize_shared(docs.join(F.broadcast(learned), id_col, "left_semi").select(F.col(text_col).alias("text")), "trusted-texts")
 
     def counted(key, size: int) -> np.ndarray:
         """How often each number that ``key`` gives for a text occurs in all of them."""
@@ -106,7 +107,7 @@ def fit(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: s
                 for i in range(0, len(frame), 200):
                     found = np.concatenate([key(t) for t in frame["text"][i:i + 200]])
                     yield pd.DataFrame(dict(zip(("n", "times"), np.unique(found, return_counts=True))))
-        rows = texts.where("learn").select("text").mapInPandas(run, "n bigint, times bigint").groupBy("n").agg(
+        rows = texts.mapInPandas(run, "n bigint, times bigint").groupBy("n").agg(
             F.sum("times").alias("times")).toPandas()
         out = np.zeros(size)
         out[rows["n"].to_numpy(np.int64)] = rows["times"]
@@ -119,16 +120,25 @@ def fit(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: s
     bits = -np.log2(kneser_ney(counts)).ravel().astype(np.float32)
     usual = float((counts.ravel() * bits).sum() / max(counts.sum(), 1))
 
-    model = QualityModel(kinds, bits, usual, texts.select("lang"), -np.inf, np.inf, order, steady)
-    scored = materialize_shared(texts.where("not learn").select("lang", model.surprise(F.col("text")).alias("surprise")),
+    model = QualityModel(kinds, bits, usual, docs.select(lang_col), -np.inf, np.inf, order, steady)
+    # scored before the join, so that no text is shuffled; rounded, so that exact quantiles hold few different values
+    every = materialize_shared(docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.round(
+        model.surprise(F.col(text_col)), _PLACES).alias("surprise")), "scores")
+    ids = lambda table: table.select(F.col(id_col).alias("id"))
+    scored = materialize_shared(every.join(ids(trusted), "id", "left_semi").join(F.broadcast(ids(learned)), "id", "left_anti"),
                                 "trusted-scores")
-    middles = scored.groupBy("lang").agg(F.median("surprise").alias("middle"))
-    apart = scored.join(F.broadcast(middles), "lang").select((F.col("surprise") - F.col("middle")).alias("apart"))
+    by_language = materialize_shared(scored.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("n"), F.median("surprise").alias("middle"), F.percentile("surprise", tail).alias("low"),
+        F.percentile("surprise", 1 - tail).alias("high")), "language-quantiles")
+    apart = scored.join(F.broadcast(by_language.select("lang", "middle")), "lang").select(
+        F.round(F.col("surprise") - F.col("middle"), _PLACES).alias("apart"))
     below, above = apart.agg(F.percentile("apart", tail), F.percentile("apart", 1 - tail)).first()
     if below is not None:
         model.low, model.high = usual + below, usual + above
-    model.limits = materialize_shared(middles.dropna().select(
-        "lang", (F.col("middle") + F.lit(below)).alias("low"), (F.col("middle") + F.lit(above)).alias("high")), "quality-limits")
+    own = F.col("n") * tail >= _BEYOND
+    model.limits = materialize_shared(by_language.where("lang is not null").select(
+        "lang", F.round(F.when(own, F.col("low")).otherwise(F.col("middle") + F.lit(below)), _PLACES).alias("low"),
+        F.round(F.when(own, F.col("high")).otherwise(F.col("middle") + F.lit(above)), _PLACES).alias("high")), "quality-limits")
     return model
 
 
@@ -144,5 +154,5 @@ def add_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", la
     """
     limits = F.broadcast(model.limits.select(F.col("lang").alias("_lang"), F.col("low").alias("_low"), F.col("high").alias("_high")))
     scored = docs.withColumn(score, model.surprise(F.col(text_col)))
-    within = F.col(score).between(F.coalesce("_low", F.lit(float(model.low))), F.coalesce("_high", F.lit(float(model.high))))
+    within = F.round(score, _PLACES).between(F.coalesce("_low", F.lit(float(model.low))), F.coalesce("_high", F.lit(float(model.high))))
     return scored.join(limits, F.col(lang_col) == F.col("_lang"), "left").withColumn(keep, within).drop("_lang", "_low", "_high")

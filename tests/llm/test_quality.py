@@ -33,3 +33,16 @@ def test_odd_rows(spark):
     everything = quality.add_quality(docs, quality.fit(docs, docs.limit(0)))
     assert everything.where("keep").count() == len(rows) and everything.columns == [*docs.columns[:4], "keep", "surprise"]
     assert quality.add_quality(docs.limit(0), model).count() == 0
+
+
+def test_limits_come_from_all_trusted_texts(spark):
+    rng = np.random.default_rng(3)
+    letters, often = list("etaoinshrdlucmfwypvbgkjqxz"), 0.8 ** np.arange(26)
+    # made-up words; the texts of "b" differ more from each other than those of "a"
+    draw = lambda n: " ".join("".join(rng.choice(letters, 5, p=often / often.sum())) for _ in range(n))
+    rows = [(i, draw(60), "a") for i in range(300)]
+    rows += [(i, draw(60 - i % 60) + " again" * (i % 60), "b") for i in range(300, 600)]
+    rows += [(i, draw(60), "rare") for i in range(600, 604)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    limits = {r.lang: r.high - r.low for r in quality.fit(docs, docs, fit_rows=40, tail=0.02).limits.collect()}
+    assert limits.keys() == {"a", "b", "rare"} and limits["b"] > 2 * limits["a"]

@@ -7,6 +7,7 @@ Parquet. All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablekit.llm import contamination, mixing, quality, queries, simhash, tokens
 from tablekit.session import delete_at_exit, materialize_shared, scratch_path
@@ -21,10 +22,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose fingerprints are linked, keep the one with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs, n_words=3, max_bits=3)
-    first = materialize_shared(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept-ids")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Of documents whose fingerprints are linked, keep one row: that with the
+    smallest id, any one of several with that id, and one without an id only if all are."""
+    keyed = materialize_shared(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = simhash.near_duplicate_groups(keyed.withColumn("_key", key), id_col="_key", n_words=3, max_bits=3)
+    first = materialize_shared(groups.where("_key._row = component_id._row").select("_key._row"), "kept-rows")
+    return keyed.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,3 +15,14 @@ def test_stages_keep_columns_and_only_drop_or_repeat(spark, small_dir, odd_dir):
             docs, before = after, after.count()
         tokens = corpus_pipeline.to_tokens(spark, docs, folder)
         assert tokens.count() == before
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = lambda word: " ".join(f"{word}{i}" for i in range(50))
+    rows = [(None, text("a")), (None, text("b")), (None, text("c")), (1, text("c")), (1, text("c")), (2, text("c")),
+            (3, text("d")), (3, text("e")), (None, text("f")), (None, text("f"))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text[0], r.doc_id) for r in kept.collect()) == [
+        ("a", None), ("b", None), ("c", 1), ("d", 3), ("e", 3), ("f", None)]

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -119,12 +119,15 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram
     the ids, as sorted distinct strings, of the items these come from.
 
     An item of fewer words is one window as a whole. NULL and wordless texts
-    hit nothing; items with a NULL id count under an empty one. Repeated rows
-    each give a row, except that a benchmark of several blocks needs distinct
-    ids to put their hits together. Either table may be empty.
+    hit nothing; items with a NULL id count under an empty one. Rows with
+    a NULL or repeated id each give a row. Either table may be empty.
     """
-    narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {narrow.schema['id'].dataType.simpleString()}, n_words bigint, hits array<int>, items array<string>"
+    narrow = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    blocks = _blocks(benchmark, item_id_col, item_text_col, block_words)
+    begin = list(islice(blocks, 2))
+    if len(begin) > 1:  # the row numbers must be the same in every pass
+        narrow = materialize_shared(narrow, "numbered-documents")
+    schema = f"row bigint, id {narrow.schema['id'].dataType.simpleString()}, n_words bigint, hits array<int>, items array<string>"
 
     def against(block: list) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast([(item or "", words) for item, words in block])
@@ -133,25 +136,26 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram
             passages = _Passages(shared.value, window, gram)
             for batch in batches:
                 rows = []
-                for text in batch.column(1):
+                for text in batch.column(2):
                     words = split_words(text.as_py())
                     hit, items = passages.find(words)
                     rows.append((len(words), np.flatnonzero(hit), sorted(items)))
                 found = zip(*rows) if rows else ([], [], [])
                 kinds = pa.int64(), pa.list_(pa.int32()), pa.list_(pa.string())
-                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found, kinds)], ["id", "n_words", "hits", "items"])
+                yield pa.RecordBatch.from_arrays([*batch.columns[:2], *map(pa.array, found, kinds)],
+                                                 ["row", "id", "n_words", "hits", "items"])
         return narrow.mapInArrow(run, schema)
 
-    parts = [against(block) for block in _blocks(benchmark, item_id_col, item_text_col, block_words)]
+    parts = [against(block) for block in chain(begin, blocks)]
     if len(parts) == 1:
-        return parts[0].withColumnRenamed("id", id_col)
+        return parts[0].drop("row").withColumnRenamed("id", id_col)
     found = parts[0]
     for part in parts[1:]:
         found = found.union(part.where(F.size("hits") > 0))
     together = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-    return (materialize_shared(found, "benchmark-hits").groupBy("id")
-            .agg(F.first("n_words").alias("n_words"), together("hits"), together("items"))
-            .withColumnRenamed("id", id_col))
+    return (materialize_shared(found, "benchmark-hits").groupBy("row")
+            .agg(F.first("id").alias("id"), F.first("n_words").alias("n_words"), together("hits"), together("items"))
+            .drop("row").withColumnRenamed("id", id_col))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5, text_col: str = "text",

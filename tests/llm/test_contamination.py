@@ -41,6 +41,16 @@ def test_hits_match_a_full_search(spark):
         assert sorted(got, key=repr) == by_every_window(docs, items, window)
 
 
+def test_each_row_has_its_own_hits_whatever_its_id(spark):
+    items = [("i", "a b c d e f"), ("j", "g h i j k l")]
+    docs = [(None, "x a b c d e f"), (None, "g h i j k l"), (None, "clean"), (1, "a b c d e f g h i j k l"), (1, "clean too"), (1, "clean too")]
+    table, benchmark = spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id string, text string")
+    for block in (100, 6):
+        found = benchmark_hits(table, benchmark, window=6, gram=3, block_words=block)
+        got = [(r.doc_id, r.n_words, list(r.hits), list(r.items)) for r in found.collect()]
+        assert sorted(got, key=repr) == by_every_window(docs, items, 6)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c")], "doc_id bigint, text string")
     none = spark.createDataFrame([], "item_id bigint, text string")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..session import delete_at_exit, scratch_path
 from ..sources.tables import table_path
-from . import contamination, embeddings, lm, mixing, quality, repeats, simhash, tokens
+from . import collocations, contamination, embeddings, lm, mixing, quality, repeats, simhash, tokens, whitening
 
 
 def _read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -101,3 +101,21 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     and a digest of what it keeps."""
     found = repeats.remove_repeats(_read(spark, base_dir, "documents"), length=400)
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding's eight leading whitened components, one row each. The
+    exact deviation is NULL where it does not fit 64 bits."""
+    vectors = _read(spark, base_dir, "embeddings").select(
+        "vec_id", whitening.fixed_point(F.col("embedding"), scale=1024, offset=100_000).alias("vector"))
+    found = whitening.whiten(vectors, n_components=8)
+    return found.select("*", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", F.expr("try_cast(deviation as bigint)").alias("deviation"),
+        F.col("value").alias("whitened"), F.get("explained", F.col("place")).alias("explained"), "identity_error")
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    found = collocations.find_phrases(_read(spark, base_dir, "documents"), max_words=4, min_count=30, absorbed=80)
+    return collocations.best_phrases(found, 2000).select(
+        "lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..session import delete_at_exit, scratch_path
 from ..sources.tables import table_path
-from . import collocations, contamination, embeddings, lm, mixing, quality, repeats, simhash, tokens, whitening
+from . import collocations, contamination, embeddings, lm, mixing, quality, repeats, simhash, tokens, toxicity, whitening
 
 
 def _read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -119,3 +119,13 @@ def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
     found = collocations.find_phrases(_read(spark, base_dir, "documents"), max_words=4, min_count=30, absorbed=80)
     return collocations.best_phrases(found, 2000).select(
         "lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from the labels of four in five, chosen
+    by a checksum of their ids."""
+    held_out = lambda: F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    docs = _read(spark, base_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, _read(spark, base_dir, "labels").where(~held_out()))
+    return toxicity.add_toxicity(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -17,6 +17,8 @@ _KEY = "__tk_key"
 _BUCKET = "__tk_bucket"
 _RANGE = "__tk_range"
 _OFFSET = "__tk_offset"
+_SPLITS = "__tk_splits"
+_SAMPLED = 100  # keys looked at for each range
 
 
 def _numeric_key(df: DataFrame, column: str) -> Column:
@@ -57,30 +59,26 @@ def _with_range(df: DataFrame, column: str, cuts: list) -> DataFrame:
     return out.drop(_KEY)
 
 
-def _split_hot_values(df: DataFrame, lead: str, second: str, cuts: list, hot: list, n_sub: int) -> DataFrame:
-    """Re-number ranges so that rows whose lead value is hot (it filled
-    several quantile steps) are spread over ``n_sub`` equal-width sub-ranges
-    of the second order column. Range ``b`` becomes ``2b + 1``; rows equal to
-    a hot cut value ``h`` (the lower bound of their range) get
-    ``2b + k / (n_sub + 2)`` with ``k`` their sub-range, which sorts before
-    the rest of range ``b`` and keeps the order of the second column."""
-    lead_key, second_key = _numeric_key(df, lead), _numeric_key(df, second)
-    # one row per hot value: bounded by the number of ranges
-    spans = (df.select(lead_key.alias("__h"), second_key.alias("__v")).where(F.col("__h").isin(hot))
-             .groupBy("__h").agg(F.min("__v").alias("__lo"), F.max("__v").alias("__hi")).collect())
-    base = F.col(_BUCKET) * 2 + 1
-    expr = None
-    for r in spans:
-        h, lo, hi = float(r["__h"]), r["__lo"], r["__hi"]
-        b = float(cuts.index(h) + 1)  # the range whose lower bound is h
-        if lo is None or hi is None or hi <= lo:
-            k = F.lit(0)
-        else:
-            k = F.coalesce(F.width_bucket(second_key, F.lit(float(lo)), F.lit(float(hi)), F.lit(n_sub)), F.lit(0))
-        value = F.lit(2 * b) + k.cast("double") / F.lit(float(n_sub + 2))
-        cond = lead_key == F.lit(h)
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return df.withColumn(_BUCKET, base if expr is None else expr.otherwise(base))
+def order_splits(df: DataFrame, order: list, n_ranges: int, n_rows: int) -> DataFrame:
+    """One row with the keys that split the ``n_rows`` rows of ``df`` into
+    ``n_ranges`` about equal ranges of the whole key ``order``, whose columns may
+    be of any type that sorts. They come from about a hundred rows for each
+    range, chosen by hash; only these meet in one task."""
+    from ..session import checkpoint_shared
+    one_in = max(n_rows // (_SAMPLED * n_ranges), 1)
+    sampled = df.select(F.struct(*order).alias("key")).where(F.pmod(F.xxhash64("key"), F.lit(one_in)) == 0)
+    place = lambda i: F.floor(i * F.size("keys") / n_ranges).cast("int")
+    splits = F.transform(F.sequence(F.lit(1), F.lit(n_ranges - 1)), lambda i: F.get("keys", place(i)))
+    return checkpoint_shared(sampled.agg(F.sort_array(F.collect_list("key")).alias("keys")).select(splits.alias("splits")))
+
+
+def with_range(df: DataFrame, order: list, splits: DataFrame, n_ranges: int) -> DataFrame:
+    """Add ``__tk_bucket``, the range each row lies in, found by halving. NULL
+    sorts first, as in an ascending sort."""
+    steps = [1 << i for i in reversed(range((n_ranges - 1).bit_length()))]
+    passed = lambda at, step: F.get(_SPLITS, at + step - 1) <= F.col(_KEY)  # NULL beyond the last split
+    at = F.aggregate(F.lit(steps), F.lit(0), lambda at, step: F.when(passed(at, step), at + step).otherwise(at))
+    return df.withColumns({_SPLITS: splits.scalar(), _KEY: F.struct(*order)}).withColumn(_BUCKET, at).drop(_SPLITS, _KEY)
 
 
 def _null_safe_keys(df: DataFrame, keys) -> dict:
@@ -103,49 +101,35 @@ def _null_safe_keys(df: DataFrame, keys) -> dict:
     return out
 
 
-def _ranges(df: DataFrame, order: list, n_ranges: int | None, cuts: list | None):
-    """Cut points of the first order column and its hot values."""
-    if n_ranges is None:
-        n_ranges = max(2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 16)
-    hot = []
-    if cuts is None:
-        raw = _quantiles(df, order[0], n_ranges) if n_ranges > 1 else []
-        cuts = sorted(set(raw))
-        # a value filling several quantile steps holds at least 1/n_ranges of the rows
-        hot = sorted({x for x in raw if raw.count(x) > 1}) if len(order) > 1 else []
-    return n_ranges, cuts, hot
-
-
 def running_counts(df: DataFrame, specs: list, order: list, start: int = 1, n_ranges: int | None = None,
-                   cuts: list | None = None, sizes_from: DataFrame | None = None) -> DataFrame:
+                   sizes_from: DataFrame | None = None) -> DataFrame:
     """Add several gap-free running positions in ascending ``order``, one per
     ``(name, partition_by)`` in ``specs`` (NULL keys form a group; an empty
     ``partition_by`` numbers the whole table).
 
     ``order`` must be total (end in a unique key), so the result does not
-    depend on how the data is split. The first order column is cut into
-    ranges (``cuts``, or ``n_ranges`` approximate quantiles); a value of it
-    that fills several quantile steps is split further by the second order
-    column. Groups that would fill a range are numbered range by range, and
-    the sizes of their earlier ranges are added; all others are numbered
-    whole. Group and range sizes are counted from ``sizes_from`` when given
+    depend on how the data is split; its columns may be of any type that
+    sorts. The rows are split into ``n_ranges`` ranges of the whole order key
+    (see ``order_range``). Groups that would fill a range are numbered range by
+    range, and the sizes of their earlier ranges are added; all others are
+    numbered whole. Rows and sizes are counted from ``sizes_from`` when given
     (the same rows, e.g. a materialized table), else from ``df``.
     """
     from ..session import checkpoint_shared
-    lead = order[0]
-    n_ranges, cuts, hot = _ranges(df, order, n_ranges, cuts)
+    if n_ranges is None:
+        n_ranges = max(2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 16)
+    n_ranges = max(n_ranges, 2)
     all_keys = list(dict.fromkeys(k for _, keys in specs for k in keys))
     slot = {k: i for i, k in enumerate(all_keys)}
+    counted = df if sizes_from is None else sizes_from
+    total = counted.count()
+    splits = order_splits(counted, order, n_ranges, total)
 
     def assign(frame):
-        out = _with_range(frame, lead, cuts)
-        if hot:
-            out = _split_hot_values(out, lead, order[1], cuts, hot, n_ranges)
-        return out.withColumns(_null_safe_keys(frame, all_keys))
+        return with_range(frame, order, splits, n_ranges).withColumns(_null_safe_keys(frame, all_keys))
 
     current = assign(df)
     source = current if sizes_from is None else assign(sizes_from)
-    total = source.count() if any(keys for _, keys in specs) else 0
     for name, keys in specs:
         kcols = [c for k in keys for c in (f"__tk_n{slot[k]}", f"__tk_k{slot[k]}")]
         part = kcols + [_RANGE]
@@ -157,7 +141,7 @@ def running_counts(df: DataFrame, specs: list, order: list, start: int = 1, n_ra
             large = F.broadcast(checkpoint_shared(large))
             ranged = ranged.join(large, kcols)
             current = current.join(large, kcols, "left").withColumn(
-                _RANGE, F.when(F.col("__tk_large"), F.col(_BUCKET)).otherwise(-1.0)).drop("__tk_large")
+                _RANGE, F.when(F.col("__tk_large"), F.col(_BUCKET)).otherwise(-1)).drop("__tk_large")
         else:
             current = current.withColumn(_RANGE, F.col(_BUCKET))
         sizes = ranged.groupBy(*part).agg(F.count(F.lit(1)).alias("__tk_sz"))
@@ -172,14 +156,14 @@ def running_counts(df: DataFrame, specs: list, order: list, start: int = 1, n_ra
 
 
 def sequence_number(df: DataFrame, order: list, partition_by: list | tuple = (), name: str = "row_idx",
-                    start: int = 1, n_ranges: int | None = None, cuts: list | None = None,
+                    start: int = 1, n_ranges: int | None = None,
                     sizes_from: DataFrame | None = None) -> DataFrame:
     """Add a gap-free running position (``start``, ``start + 1``, ...) within
     each ``partition_by`` group (NULL keys form a group), or over the whole
     table, in ascending ``order`` (see ``running_counts``). Each call costs
     one shuffle of the rows plus a small aggregate of one row per
     (group, range)."""
-    return running_counts(df, [(name, list(partition_by))], order, start, n_ranges, cuts, sizes_from)
+    return running_counts(df, [(name, list(partition_by))], order, start, n_ranges, sizes_from)
 
 
 def row_index(df: DataFrame, order: list, name: str = "row_idx", start: int = 1, **kw) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import date_labels, month_bounds
 from ..operators import aggregates as agg
 from ..operators.relational import filter_all, filter_any, top_k
-from ..operators.windows import range_boundaries, row_index, running_counts
+from ..operators.windows import row_index, running_counts
 from ..sources.tables import read_table
 
 # The busiest buyer, used by the filter examples.
@@ -134,12 +134,10 @@ def purchase_running_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     n-th in arrival (line_id) order."""
     from ..session import materialize_shared
     base = materialize_shared(purchases(spark, base_dir, ["line_id", "buyer_name", "item"]), "purchases")
-    spark_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = range_boundaries(base, "line_id", max(2 * spark_parts, 16))
     # buyer, then buyer and item: the second reuses the first one's partitioning
     specs = [("count_by_person", ["buyer_name"]), ("count_by_both", ["buyer_name", "item"]),
              ("count_by_item", ["item"])]
-    df = running_counts(base, specs, ["line_id"], cuts=cuts, sizes_from=base)
+    df = running_counts(base, specs, ["line_id"], sizes_from=base)
     return df.select("line_id", "buyer_name", "item", *[F.col(c).cast("int").alias(c) for c in
                                                         ("count_by_person", "count_by_item", "count_by_both")])
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.json import json_field
 from tablekit.operators import aggregates, classify, matrices, metrics, relational
-from tablekit.operators.windows import _ranges, range_boundaries, _with_range, _BUCKET
+from tablekit.operators.windows import _BUCKET, order_splits, range_boundaries, with_range, _with_range
 from tablekit.plans import models, reports, segments
 from tablekit.plans.files import enrich_price_file
 
@@ -20,7 +20,8 @@ def test_ranges_stay_even_with_many_of_them(spark):
     cuts = range_boundaries(ids, "id", 400)
     largest = _with_range(ids, "id", cuts).groupBy(_BUCKET).count().agg(F.max("count")).first()[0]
     assert len(cuts) == 399 and largest <= 2 * 1_000_000 / 400
-    assert _ranges(ids.withColumn("b", F.lit(1)), ["id", "b"], 400, None)[2] == []
+    ranged = with_range(ids, ["id"], order_splits(ids, ["id"], 400, 1_000_000), 400)
+    assert ranged.groupBy(_BUCKET).count().agg(F.max("count")).first()[0] <= 2 * 1_000_000 / 400
 
 
 def test_csv_gives_every_text_back(spark, tmp_path):

@@ -4,12 +4,14 @@ NaN, ties, empty lists, constant groups and hot keys."""
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import itertools
 import json
 import math
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablekit.functions import arrays as A
@@ -465,9 +467,42 @@ def test_sequence_number_splits_a_hot_order_value(spark):
         for k, r in enumerate(sorted([r for r in rows if r[2] == key], key=lambda r: (r[1], r[0])), 1):
             want[r[0]] = k
     assert got == want
-    ranged = W._with_range(df, "t", W.range_boundaries(df, "t", 12))
-    hot_rows = W._split_hot_values(ranged, "t", "id", W.range_boundaries(df, "t", 12), [500.0], 12)
-    assert hot_rows.where("t = 500").select(W._BUCKET).distinct().count() > 4
+    ranged = W.with_range(df, ["t", "id"], W.order_splits(df, ["t", "id"], 12, 4000), 12)
+    assert ranged.where("t = 500").select(W._BUCKET).distinct().count() > 4
+
+
+ORDER_KEYS = {  # each with a tie-breaker where values repeat; made up
+    "string": lambda r: r.choice(["", "Z", "a", "ab", "é", "\U0001f600", "b" * 40]) + str(r.randrange(400)),
+    "decimal(38,9)": lambda r: decimal.Decimal(r.randrange(-10**30, 10**30)) / 10**9,
+    "timestamp": lambda r: dt.datetime(2024, 1, 1) + dt.timedelta(microseconds=r.randrange(10**12)),
+    "date": lambda r: dt.date(2000, 1, 1) + dt.timedelta(days=r.randrange(500)),
+    "double": lambda r: r.choice([float("inf"), -1e300, 0.5, float(r.randrange(9))]),
+    "binary": lambda r: bytes(r.choices(range(256), k=2)),
+    "boolean": lambda r: r.random() < 0.5,
+    "struct<a:string,b:int>": lambda r: (r.choice("xyz"), r.randrange(50)),
+}
+
+
+@pytest.mark.parametrize("kind", ORDER_KEYS)
+def test_rows_are_numbered_by_keys_of_any_type(spark, kind):
+    draw = random.Random(3)
+    rows = [(i, None if draw.random() < 0.05 else ORDER_KEYS[kind](draw), draw.choice("pq")) for i in range(3000)]
+    df = spark.createDataFrame(rows, f"id long, k {kind}, g string").repartition(4)
+    got = W.running_counts(df, [("all", []), ("own", ["g"])], ["k", "id"], n_ranges=9)
+    globally, in_group = Window.orderBy("k", "id"), Window.partitionBy("g").orderBy("k", "id")
+    off = got.withColumn("a", F.row_number().over(globally)).withColumn("b", F.row_number().over(in_group))
+    assert off.where("a <> all or b <> own").count() == 0 and got.count() == 3000
+    sizes = W.with_range(df, ["k", "id"], W.order_splits(df, ["k", "id"], 9, 3000), 9).groupBy(W._BUCKET).count().collect()
+    assert max(r["count"] for r in sizes) <= 2 * 3000 / 9
+
+
+def test_tables_are_paired_by_text_order(spark):
+    left = spark.createDataFrame([("pear", 1), ("Apple", 2), (None, 3), ("apple", 4)], "name string, x int")
+    right = spark.createDataFrame([(b, v) for b, v in ((b"b", 10), (b"a", 20), (b"c", 30))], "code binary, y int")
+    pairs = rel.positional_join(left, right, ["name"], ["code"]).collect()
+    assert sorted((r["x"], r["y"]) for r in pairs) == [(2, 10), (3, 20), (4, 30)]
+    values = spark.createDataFrame([(i, i * 100) for i in range(1, 5)], "pos long, v int")
+    assert {(r["x"], r["v"]) for r in rel.attach_by_position(left, ["name"], values).collect()} == {(3, 100), (2, 200), (4, 300), (1, 400)}
 
 
 def test_characters_are_code_points(spark):

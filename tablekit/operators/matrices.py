@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .skew import skew_safe_join
 from .windows import sequence_number
 
 MID, RID, VALS = "matrix_id", "row_idx", "vals"
@@ -109,14 +110,24 @@ def matrix_differences(a: DataFrame, b: DataFrame, rtol: float = 1e-5, atol: flo
                                   ).withColumn("all_close", F.col("n_off") == 0)
 
 
+def _sum_type(df: DataFrame) -> str:
+    """The type of sums over the elements: whole numbers stay whole."""
+    element = df.schema[VALS].dataType.elementType.simpleString()
+    if element.startswith("decimal"):
+        return f"decimal(38,{element.rstrip(')').split(',')[1]})"
+    return "double" if element in ("float", "double") else "bigint"
+
+
 def matrix_reduce(df: DataFrame) -> DataFrame:
     """Count, total, mean, population variance and standard deviation and
     maximum over present elements: per matrix (``axis='all'``), per column
-    position and per row."""
+    position and per row. Totals of whole numbers are whole, those of float and
+    double elements are doubles."""
+    kind = _sum_type(df)
     cells = to_cells(df).where(F.col("v").isNotNull())
 
     def stats(x):
-        return [F.count(x).alias("n"), F.sum(x).cast("bigint").alias("total"), F.avg(x).alias("mean"),
+        return [F.count(x).alias("n"), F.sum(x.cast(kind)).cast(kind).alias("total"), F.avg(x).alias("mean"),
                 F.var_pop(x).alias("var_pop"), F.stddev_pop(x).alias("std_pop"), F.max(x).alias("max_value")]
 
     # per column and per matrix from one scan: grouping sets (matrix, j) and (matrix)
@@ -128,8 +139,8 @@ def matrix_reduce(df: DataFrame) -> DataFrame:
     # per row: the row already sits in one record, so array expressions suffice
     present = F.filter(VALS, lambda e: e.isNotNull())
     n = F.array_size(present)
-    total = F.aggregate(present, F.lit(0).cast("bigint"), lambda acc, e: acc + e)
-    mean = total / n
+    total = F.aggregate(present, F.lit(0).cast(kind), lambda acc, e: (acc + e).cast(kind))
+    mean = (total / n).cast("double")
     var = F.aggregate(present, F.lit(0.0), lambda acc, e: acc + (e - mean) * (e - mean)) / n
     by_row = df.where(F.col(VALS).isNotNull()).select(
         MID, F.lit("row").alias("axis"), F.col(RID).cast("int").alias("idx"), n.cast("bigint").alias("n"),
@@ -167,16 +178,42 @@ def matrix_center_columns(df: DataFrame) -> DataFrame:
 
 def matrix_vector_product(df: DataFrame, vector=None, name: str = "value") -> DataFrame:
     """Each row times a vector (default ``1, 2, 3, ...`` of the row's
-    width), exact for integers; NULL if an element is NULL."""
+    width), exact for integers; NULL if an element is NULL. The vector is part of
+    the plan; see ``matrix_times_table`` for a long one."""
+    kind = _sum_type(df)
     if vector is None:
-        prods = F.transform(VALS, lambda e, k: e * (k + 1).cast("bigint"))
+        prods = F.transform(VALS, lambda e, k: (e * (k + 1)).cast(kind))
     else:
+        if kind == "bigint" and any(isinstance(v, float) for v in vector):
+            kind = "double"
         vec = F.array(*[F.lit(v) for v in vector])
-        prods = F.zip_with(VALS, vec, lambda e, x: e * x)
-    value = F.aggregate(prods, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+        prods = F.zip_with(VALS, vec, lambda e, x: (e * x).cast(kind))
+    value = F.aggregate(prods, F.lit(0).cast(kind), lambda acc, x: (acc + x).cast(kind))
     return df.where(F.col(VALS).isNotNull()).select(MID, RID, value.alias(name))
 
 
+def matrix_times_table(df: DataFrame, vector: DataFrame, block: int = 4096, name: str = "value") -> DataFrame:
+    """Each row times a vector stored as a table ``(j, x)``, one row for each
+    place from 0, as doubles.
+
+    Rows and vector are cut into blocks of ``block`` places that meet by number,
+    and the parts of a row's product are added up, so no task holds the whole
+    vector. NULL where an element or its factor is missing.
+    """
+    parts = F.transform(F.sequence(F.lit(0), F.floor((F.array_size(VALS) - 1) / block).cast("int")), lambda b: F.struct(
+        b.cast("bigint").alias("block"), F.slice(VALS, b * block + 1, F.lit(block)).alias("part")))
+    rows = df.where(F.array_size(VALS) > 0).select(MID, RID, F.inline(parts))
+    factors = vector.groupBy(F.floor(F.col("j") / block).alias("block")).agg(F.map_from_entries(F.collect_list(
+        F.struct((F.col("j") % block).cast("int").alias("j"), F.col("x").cast("double").alias("x")))).alias("factors"))
+    filled = factors.select("block", F.transform(F.sequence(F.lit(0), F.lit(block - 1)), lambda j: F.try_element_at("factors", j)).alias("xs"))
+    met = skew_safe_join(rows, filled, ["block"], how="left")
+    products = F.transform("part", lambda e, k: e.cast("double") * F.get("xs", k))
+    total = F.aggregate(products, F.lit(0.0), lambda acc, p: acc + p)
+    summed = met.select(MID, RID, total.alias("p")).groupBy(MID, RID).agg(F.when(F.count("p") == F.count(F.lit(1)), F.sum("p")).alias(name))
+    empty = df.where(F.array_size(VALS) == 0).select(MID, RID, F.lit(0.0).alias(name))
+    return summed.unionByName(empty)
+
+
 def row_dot_next(df: DataFrame) -> DataFrame:
     """Dot product of each row with the next row of the same matrix (a join
     on ``row_idx + 1``, so a large matrix never sits in one task)."""

@@ -122,95 +122,74 @@ def unpivot_values(df: DataFrame, cols: list, name: str = "column_name", value:
     return long.where(F.col(value).isNotNull())
 
 
-def _interval_id(intervals: list):
-    """Column naming, for each row of the long table, the interval
-    ``(column, lo, hi)`` holding its value (``lo <= x < hi``, the last one
-    closed), or NULL."""
-    expr = None
-    for k, (c, lo, hi) in enumerate(intervals):
-        cond = (F.col("column_name") == c) & (F.col("x") >= F.lit(lo)) & ((F.col("x") < F.lit(hi)) | F.lit(hi == math.inf))
-        expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
-    return expr
-
-
-def exact_quantiles(df: DataFrame, cols: list, probs: list, n_ranges: int = 128,
-                    max_rows: int = 1_000_000) -> DataFrame:
+def _brackets(df: DataFrame, cols: list, probs: list, sketch_size: int) -> tuple[dict, dict]:
+    """The number of values of each column, and disjoint ranges ``(lo, hi)`` of
+    values that should hold the wanted ranks, from mergeable sketches of all columns."""
+    margin = 5 / sketch_size ** 0.9  # twice the sketch's rank error for 99 of 100 columns
+    wanted = [F.lit(min(max(p + d, 0.0), 1.0)) for p in probs for d in (-margin, margin)]
+    present = lambda c: F.nanvl(F.col(c).cast("double"), F.lit(None))
+    sketches = df.agg(*[F.struct(F.count(present(c)).alias("n"), F.kll_sketch_agg_double(present(c), F.lit(sketch_size)).alias("s")).alias(f"c{i}")
+                        for i, c in enumerate(cols)])
+    found = sketches.select(*[F.struct(F.col(f"c{i}.n"), F.when(F.col(f"c{i}.n") > 0, F.kll_sketch_get_quantile_double(
+        f"c{i}.s", F.array(*wanted)).cast("array<double>")).alias("ends")) for i in range(len(cols))]).first()
+    sizes, ranges = {}, {}
+    for c, (n, ends) in zip(cols, found):
+        sizes[c], ranges[c] = n, []
+        for lo, hi in sorted(zip((ends or [])[::2], (ends or [])[1::2])):
+            if ranges[c] and lo <= ranges[c][-1][1]:
+                ranges[c][-1] = ranges[c][-1][0], max(hi, ranges[c][-1][1])
+            else:
+                ranges[c].append((lo, hi))
+    return sizes, ranges
+
+
+def _values_at(long: DataFrame, ranges: dict, ranks: dict) -> dict:
+    """``(column, rank): value`` for the wanted ranks, NULL for one outside the
+    column's ranges. Values within the ranges are counted one by one, those
+    between them together, so few rows are shuffled."""
+    zone, kept = F.lit(0), F.lit(None).cast("double")
+    for c, spans in ranges.items():
+        here, x = F.col("column_name") == c, F.col("x")
+        for i, (lo, hi) in enumerate(spans):
+            zone = F.when(here & (x >= lo) & (x <= hi), 2 * i + 1).when(here & (x > hi), 2 * i + 2).otherwise(zone)
+    zoned = long.where(F.col("column_name").isin(list(ranges))).withColumn("zone", zone)
+    counted = zoned.groupBy("column_name", "zone", F.when(F.col("zone") % 2 == 1, F.col("x")).otherwise(kept).alias("x")).agg(
+        F.count(F.lit(1)).alias("m"))
+    upto = F.sum("m").over(Window.partitionBy("column_name").orderBy("zone", "x").rowsBetween(Window.unboundedPreceding, 0))
+    wanted = F.create_map(*[e for c in ranges for e in (F.lit(c), F.array(*[F.lit(r) for r in ranks[c]]))])
+    held = F.filter(F.element_at(wanted, F.col("column_name")),
+                    lambda r: (r <= F.col("upto")) & (r > F.col("upto") - F.col("m")))
+    found = counted.withColumn("upto", upto).select("column_name", "x", F.explode(held).alias("rank"))
+    return {(r["column_name"], r["rank"]): r["x"] for r in found.collect()}
+
+
+def exact_quantiles(df: DataFrame, cols: list, probs: list, sketch_size: int = 8192) -> DataFrame:
     """Exact, linearly interpolated quantiles (position ``1 + p (n - 1)`` in
-    the sorted values) of each column, found by selection instead of a sort.
-
-    Each wanted rank starts with its column's whole range. While the range
-    holding a rank has more than ``max_rows`` values, it is cut into
-    ``n_ranges`` pieces by one grouped approximate-quantile pass and one
-    count pass (shared by all ranks), and the piece holding the rank is
-    kept. Finally the values of each small range are counted per distinct
-    value and the rank is read off the running count, so neither a hot
-    value nor a large column ever lands whole in one task. Returns
-    ``column_name``, ``n`` and one column ``q<i>`` per probability.
+    the sorted values) of each column, NULL and NaN left out, in two passes.
+
+    The first pass sketches every column and so brackets each wanted rank. The
+    second counts the values in the brackets, a small share of all, and reads the
+    ranks off the running count. Should a rank lie outside its bracket, its column
+    is counted whole. Returns ``column_name``, ``n`` and one column ``q<i>`` per
+    probability.
     """
-    spark = df.sparkSession
+    sizes, ranges = _brackets(df, cols, probs, sketch_size)
+    positions = {c: [1.0 + float(p) * (sizes[c] - 1) for p in probs] for c in cols if sizes[c]}
+    ranks = {c: sorted({r for x in xs for r in (math.floor(x), math.ceil(x))}) for c, xs in positions.items()}
+    values: dict = {}
     long = unpivot_values(df, cols)
-    sizes = {r["column_name"]: r["n"] for r in long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    inf = float("inf")
-    # target: [column, probability index, position, rank, lo, hi, values below lo, values in [lo, hi)]
-    targets = []
-    for c in cols:
-        n = sizes.get(c, 0)
-        for i, p in enumerate(probs):
-            if n:
-                pos = 1.0 + float(p) * (n - 1)
-                for rank in sorted({math.floor(pos), math.ceil(pos)}):
-                    targets.append([c, i, pos, rank, -inf, inf, 0, n])
-    grid = [k / n_ranges for k in range(1, n_ranges)]
-    for _ in range(6):
-        big = sorted({(t[0], t[4], t[5]) for t in targets if t[7] > max_rows})
-        if not big:
-            break
-        tagged = long.withColumn("__iv", _interval_id(big)).where(F.col("__iv").isNotNull())
-        cuts = {r["__iv"]: sorted(set(float(x) for x in r["__c"])) for r in tagged.groupBy("__iv").agg(
-            F.percentile_approx("x", grid, 10000).alias("__c")).collect()}
-        piece = None
-        for k, cs in cuts.items():
-            idx = F.size(F.filter(F.array(*[F.lit(x) for x in cs]), lambda b: b <= F.col("x")))
-            piece = F.when(F.col("__iv") == k, idx) if piece is None else piece.when(F.col("__iv") == k, idx)
-        counts = {(r["__iv"], r["__p"]): r["m"] for r in tagged.groupBy("__iv", piece.alias("__p")).agg(
-            F.count(F.lit(1)).alias("m")).collect()}
-        progress = False
-        for t in targets:
-            if t[7] <= max_rows:
-                continue
-            k = big.index((t[0], t[4], t[5]))
-            bounds = [t[4]] + cuts[k] + [t[5]]
-            below = t[6]
-            for j in range(len(bounds) - 1):
-                m = counts.get((k, j), 0)
-                if below < t[3] <= below + m:
-                    if m < t[7]:
-                        progress = True
-                    t[4], t[5], t[6], t[7] = bounds[j], bounds[j + 1], below, m
-                    break
-                below += m
-        if not progress:
-            break
-    counts_df = spark.createDataFrame([(c, sizes.get(c, 0)) for c in cols], "column_name string, n long")
-    qnames = [f"q{i}" for i in range(len(probs))]
-    if not targets:
-        return counts_df.select("column_name", "n", *[F.lit(None).cast("double").alias(q) for q in qnames])
-    final = sorted({(t[0], t[4], t[5]) for t in targets})
-    per_value = (long.withColumn("__iv", _interval_id(final)).where(F.col("__iv").isNotNull())
-                 .groupBy("__iv", "x").agg(F.count(F.lit(1)).alias("m")))
-    w = Window.partitionBy("__iv").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    cum = per_value.withColumn("upto", F.sum("m").over(w))
-    rows = [(t[0], t[1], t[2], t[3], final.index((t[0], t[4], t[5])), t[3] - t[6]) for t in targets]
-    tdf = spark.createDataFrame(rows, "column_name string, i int, pos double, rank long, __iv int, local long")
-    # each target matches the one distinct value whose running count covers its rank in the range
-    picked = tdf.join(cum, "__iv").where((F.col("upto") - F.col("m") < F.col("local")) & (F.col("local") <= F.col("upto")))
-    interp = picked.groupBy("column_name", "i", "pos").agg(
-        F.min_by("x", "rank").alias("lo_x"), F.max_by("x", "rank").alias("hi_x"), F.min("rank").alias("lo_r"))
-    value = F.when(F.col("lo_x") == F.col("hi_x"), F.col("lo_x")).otherwise(
-        F.col("lo_x") + (F.col("pos") - F.col("lo_r")) * (F.col("hi_x") - F.col("lo_x")))
-    wide = interp.groupBy("column_name").pivot("i", list(range(len(probs)))).agg(F.first(value))
-    wide = wide.select("column_name", *[F.col(str(i)).alias(q) for i, q in enumerate(qnames)])
-    return counts_df.join(wide, "column_name", "left")
+    open_ = {c: ranges[c] for c in ranks}
+    while open_:
+        values |= _values_at(long, open_, ranks)
+        open_ = {c: [(-math.inf, math.inf)] for c in open_ if any(values.get((c, r)) is None for r in ranks[c])}
+
+    def at(c: str, x: float) -> float:
+        lo, hi = values[c, math.floor(x)], values[c, math.ceil(x)]
+        return lo if lo == hi else lo + (x - math.floor(x)) * (hi - lo)
+
+    rows = [(c, sizes[c], *([at(c, x) for x in positions[c]] if sizes[c] else [None] * len(probs))) for c in cols]
+    columns = "".join(f", q{i} double" for i in range(len(probs)))
+    return df.sparkSession.createDataFrame(rows, f"column_name string, n long{columns}")
 
 
 def describe_quartiles(df: DataFrame, cols: list) -> DataFrame:

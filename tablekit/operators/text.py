@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_shared
 from .relational import top_k
 
 # The 32 ASCII punctuation characters.
@@ -53,10 +54,30 @@ def word_counts(df: DataFrame, column: str = "word", name: str = "n") -> DataFra
     return df.groupBy(column).agg(F.count(F.lit(1)).alias(name))
 
 
-def top_words(df: DataFrame, text_column: str, k: int = 5, stopwords=None) -> DataFrame:
-    """The ``k`` most frequent words, ties by word ascending, ranked 1..k."""
+def _frequent_words(tokens: DataFrame, k: int, tracked: int) -> DataFrame | None:
+    """Exact counts of words that surely include the ``k`` most frequent ones, or
+    None if the summaries can't tell. Each task keeps a summary of its frequent
+    words; merged, they miss no word by more than a known share of all tokens."""
+    listed = min(20 * k, tracked)
+    summary = tokens.agg(F.count("word").alias("n"), F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("s"))
+    n, found = summary.select("n", F.expr(f"approx_top_k_estimate(s, {listed})")).first()
+    if not found:
+        return None
+    counts = checkpoint_shared(word_counts(tokens.where(F.col("word").isin([f["item"] for f in found]))))
+    least = [r["n"] for r in counts.orderBy(F.desc("n")).limit(k).collect()][-1]
+    missed = 3.5 * n / tracked + (found[-1]["count"] if len(found) == listed else 0)
+    return counts if len(found) >= k and least > missed else None
+
+
+def top_words(df: DataFrame, text_column: str, k: int = 5, stopwords=None, tracked: int = 1 << 16) -> DataFrame:
+    """The ``k`` most frequent words, ties by word ascending, ranked 1..k.
+
+    Candidates come from summaries of ``tracked`` words, and only they are counted
+    and shuffled. All words are counted where that can't settle the order, as when
+    rare words tie for the last place."""
     tokens = remove_stopwords(tokenize(df, text_column), "word", stopwords)
-    counts = word_counts(tokens)
+    counts = _frequent_words(tokens, k, tracked)
+    counts = word_counts(tokens) if counts is None else counts
     return top_k(counts, [F.col("n").desc(), F.col("word").asc()], k, name="rank").select(
         "word", "n", F.col("rank").cast("int"))
 

@@ -522,15 +522,17 @@ def test_salted_join_with_map_columns(spark):
     assert sorted((r["id"], r["v"]) for r in got.collect()) == [(0, "x"), (0, "x"), (1, "y")]
 
 
-@pytest.mark.parametrize("max_rows", [5, 1_000_000])
-def test_exact_quantiles_narrowing(spark, max_rows):
+@pytest.mark.parametrize("sketch_size", [8, 200, 8192, None])
+def test_exact_quantiles(spark, sketch_size, monkeypatch):
+    if sketch_size is None:  # brackets that miss their ranks cost a pass more, not the result
+        monkeypatch.setattr(agg, "_brackets", lambda df, cols, *_: ({"x": 700, "y": 700, "z": 100}, {c: [(1.0, 2.0)] for c in cols}))
     rnd = random.Random(5)
     # a hot value fills a third of x; y is spread out; z is mostly missing
     rows = [(7.0 if rnd.random() < 0.33 else rnd.random() * 100, rnd.gauss(0, 1), None if i % 7 else float(i))
             for i in range(700)]
     df = spark.createDataFrame(rows, "x double, y double, z double")
     got = {r["column_name"]: r for r in agg.exact_quantiles(df, ["x", "y", "z"], [0.1, 0.5, 0.9],
-                                                            n_ranges=4, max_rows=max_rows).collect()}
+                                                            sketch_size=sketch_size or 8192).collect()}
 
     def q(vals, p):
         vals = sorted(vals)

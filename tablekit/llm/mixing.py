@@ -123,7 +123,8 @@ def add_copies(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_co
 
 
 def take_copies(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
-    """The mix itself: every document as often as it is taken, with its own columns only."""
-    planned = add_copies(docs, plan_mix(docs, weights, **options))
-    copies = planned.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1)).cast("int"))))
-    return copies.where("copies > 0").select(*docs.columns)
+    """The mix itself: every document as often as it is taken, with its own
+    columns only, whatever their names. See ``add_copies`` for NULLs and repeated rows."""
+    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
+    planned = add_copies(rows, plan_mix(docs, weights, **options)).where("copies > 0")
+    return planned.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).select("row.*")

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from ..session import materialize_shared
 
-#: Kinds of characters: the edge of a text, any rare one, and the most common ones.
-KINDS = 64
-_EDGE, _RARE = 1, 0
+_BITS = 16  # for each character of an n-gram, so that four fit one integer
+_EDGE, _RARE = 1, 0  # the edge of a text, and characters that no trusted text has
 _CODE_POINTS = 0x110000
+_TEXTS_AT_ONCE = 200
 _PLACES = 4  # decimals of the surprise that is compared with the limits
 _BEYOND = 5  # trusted texts that must lie beyond a limit for a language to have its own
 
@@ -33,41 +33,66 @@ def _code_points(text: str | None) -> np.ndarray:
 
 def _ngrams(text: str | None, kinds: np.ndarray, order: int) -> np.ndarray:
     """The number of each n-gram of a text, one for each character and the end."""
-    edge = np.full(order - 1, _EDGE)
-    padded = np.concatenate((edge, kinds[_code_points(text)], edge[:1]))
+    edge = np.full(order - 1, _EDGE, np.uint64)
+    padded = np.concatenate((edge, kinds[_code_points(text)].astype(np.uint64), np.full(1, _EDGE, np.uint64)))
     n = len(padded) - order + 1
-    out = np.zeros(n, np.int64)
+    out = np.zeros(n, np.uint64)
     for i in range(order):
-        out = out * KINDS + padded[i:i + n]
-    return out
-
-
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Probabilities of the last index given those before it, from n-gram counts
-    with one axis for each position: interpolated, with three discounts for
-    each order estimated from its counts of counts."""
-    orders = [counts.astype(float)]
-    while orders[-1].ndim > 1:  # in how many contexts the shorter n-gram occurs
-        orders.append((orders[-1] > 0).sum(axis=0).astype(float))
-    below = np.full(counts.shape[-1], 1 / counts.shape[-1])
-    for level in reversed(orders):
-        once, twice, thrice, four = ((level == i).sum() for i in (1, 2, 3, 4))
-        part = once / max(once + 2 * twice, 1)
-        discounts = [0.0, *(np.clip(i - (i + 1) * part * more / max(fewer, 1), 0, i)
-                            for i, fewer, more in ((1, once, twice), (2, twice, thrice), (3, thrice, four)))]
-        discount = np.choose(np.minimum(level, 3).astype(int), discounts)
-        total = level.sum(axis=-1, keepdims=True)
-        left = np.where(total > 0, discount.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1)
-        below = (level - discount) / np.maximum(total, 1) + left * below
-    return below
+        out = out << np.uint64(_BITS) | padded[i:i + n]
+    return out.view(np.int64)
+
+
+def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of the values of each distinct key; ``keys`` ascend."""
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[starts], np.add.reduceat(values, starts)
+
+
+class KneserNey:
+    """Interpolated modified Kneser-Ney probabilities of n-grams of ``order``
+    characters, with three discounts for each length from its counts of counts.
+    Every seen n-gram has an entry; there is no limit on the characters."""
+
+    def __init__(self, ngrams: np.ndarray, times: np.ndarray, order: int, n_kinds: int):
+        self.uniform, self.levels = 1 / n_kinds, []
+        ngrams = ngrams.view(np.uint64)
+        order_ = np.argsort(ngrams)
+        ngrams, times = ngrams[order_], times[order_].astype(float)
+        for length in range(order, 0, -1):
+            once, twice, thrice, four = ((times == i).sum() for i in (1, 2, 3, 4))
+            part = once / max(once + 2 * twice, 1)
+            discounts = np.array([0.0, *(np.clip(i - (i + 1) * part * more / max(fewer, 1), 0, i)
+                                         for i, fewer, more in ((1, once, twice), (2, twice, thrice), (3, thrice, four)))])
+            discount = discounts[np.minimum(times, 3).astype(int)]
+            before = ngrams >> np.uint64(_BITS)
+            contexts, total = _sums(before, times)
+            left = _sums(before, discount)[1] / total
+            at = np.searchsorted(contexts, before)
+            self.levels.append((length, ngrams, (times - discount) / total[at], contexts, left))
+            # a shorter n-gram counts the characters that it follows
+            shorter = np.sort(ngrams & np.uint64((1 << _BITS * (length - 1)) - 1))
+            ngrams, times = _sums(shorter, np.ones(len(shorter)))
+
+    def probability(self, ngrams: np.ndarray) -> np.ndarray:
+        """The probability of the last character of each n-gram after the others."""
+        found, ngrams = np.full(len(ngrams), self.uniform), ngrams.view(np.uint64)
+
+        def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            return np.where(keys[at] == wanted, values[at], missing)
+
+        for length, seen, own, contexts, left in reversed(self.levels):
+            part = ngrams & np.uint64((1 << _BITS * length) - 1)
+            found = look_up(seen, own, part, 0) + look_up(contexts, left, part >> np.uint64(_BITS), 1) * found
+        return found
 
 
 @dataclass
 class QualityModel:
-    """Bits that each n-gram costs, the usual bits of a character, and the limits by language."""
+    """Probabilities of n-grams, the usual bits of a character, and the limits by language."""
 
     kinds: np.ndarray
-    bits: np.ndarray
+    ngrams: KneserNey | None
     usual: float
     limits: DataFrame  # lang, low, high
     low: float
@@ -79,19 +104,25 @@ class QualityModel:
         """Mean bits for each character, as if ``steady`` usual ones came first, so
         that a few odd letters do not condemn a short text."""
         spark = self.limits.sparkSession
-        shared = spark.sparkContext.broadcast((self.kinds, self.bits))
+        shared = spark.sparkContext.broadcast((self.kinds, self.ngrams))
         usual, order, steady = self.usual, self.order, self.steady
 
         @F.pandas_udf("double")
         def bits_of(texts: pd.Series) -> pd.Series:
-            kinds, bits = shared.value
-            found = (bits[_ngrams(t, kinds, order)] for t in texts)
-            return pd.Series([(x.sum(dtype=np.float64) + steady * usual) / (len(x) + steady) for x in found], dtype=float)
+            (kinds, model), out = shared.value, []
+            for i in range(0, len(texts), _TEXTS_AT_ONCE):
+                codes = [_ngrams(t, kinds, order) for t in texts[i:i + _TEXTS_AT_ONCE]]
+                places, distinct = pd.factorize(np.concatenate(codes))
+                bits = -np.log2(model.probability(distinct))[places] if model else np.zeros(len(places))
+                sizes = np.array([len(c) for c in codes])
+                sums = np.add.reduceat(bits, np.cumsum(sizes) - sizes)
+                out.append((sums + steady * usual) / (sizes + steady))
+            return pd.Series(np.concatenate(out) if out else [], dtype=float)
         return bits_of(text)
 
 
 def fit(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-        fit_rows: int = 20_000, tail: float = 0.002, order: int = 3, steady: int = 200) -> QualityModel:
+        fit_rows: int = 20_000, tail: float = 0.002, order: int = 4, steady: int = 200) -> QualityModel:
     """Learn from the texts whose id is in ``trusted (id_col)``. Half of the
     ``fit_rows`` with the lowest hashes are for the model, all others for the
     limits. ``tail`` is the share of the trusted texts beyond the limit on
@@ -100,27 +131,26 @@ def fit(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: s
     learned = materialize_shared(chosen.where(F.pmod(F.xxhash64(id_col, F.lit("half")), F.lit(2)) == 0), "learned-ids")
     texts = materialize_shared(docs.join(F.broadcast(learned), id_col, "left_semi").select(F.col(text_col).alias("text")), "trusted-texts")
 
-    def counted(key, size: int) -> np.ndarray:
-        """How often each number that ``key`` gives for a text occurs in all of them."""
+    def counted(key) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers that ``key`` gives for the texts, and how often each occurs in all of them."""
         def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
-                for i in range(0, len(frame), 200):
-                    found = np.concatenate([key(t) for t in frame["text"][i:i + 200]])
+                for i in range(0, len(frame), _TEXTS_AT_ONCE):
+                    found = np.concatenate([key(t) for t in frame["text"][i:i + _TEXTS_AT_ONCE]])
                     yield pd.DataFrame(dict(zip(("n", "times"), np.unique(found, return_counts=True))))
         rows = texts.mapInPandas(run, "n bigint, times bigint").groupBy("n").agg(
             F.sum("times").alias("times")).toPandas()
-        out = np.zeros(size)
-        out[rows["n"].to_numpy(np.int64)] = rows["times"]
-        return out
+        return rows["n"].to_numpy(np.int64), rows["times"].to_numpy(np.int64)
 
-    common = np.argsort(-counted(_code_points, _CODE_POINTS), kind="stable")[:KINDS - 2]
-    kinds = np.full(_CODE_POINTS, _RARE, np.uint8)
+    characters, times = counted(_code_points)
+    common = characters[np.lexsort((characters, -times))][:(1 << _BITS) - 2]
+    kinds = np.full(_CODE_POINTS, _RARE, np.uint16)
     kinds[common] = np.arange(len(common)) + 2
-    counts = counted(lambda t: _ngrams(t, kinds, order), KINDS ** order).reshape([KINDS] * order)
-    bits = -np.log2(kneser_ney(counts)).ravel().astype(np.float32)
-    usual = float((counts.ravel() * bits).sum() / max(counts.sum(), 1))
+    ngrams, times = counted(lambda t: _ngrams(t, kinds, order))
+    known = KneserNey(ngrams, times, order, len(common) + 2) if len(ngrams) else None
+    usual = float((times * -np.log2(known.probability(ngrams))).sum() / times.sum()) if known else 0.0
 
-    model = QualityModel(kinds, bits, usual, docs.select(lang_col), -np.inf, np.inf, order, steady)
+    model = QualityModel(kinds, known, usual, docs.select(lang_col), -np.inf, np.inf, order, steady)
     # scored before the join, so that no text is shuffled; rounded, so that exact quantiles hold few different values
     every = materialize_shared(docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.round(
         model.surprise(F.col(text_col)), _PLACES).alias("surprise")), "scores")
@@ -152,7 +182,8 @@ def add_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", la
     are unsurprising and stay. Columns with the names of the two new ones are
     replaced. Repeated rows each get the same answer; an empty table stays empty.
     """
-    limits = F.broadcast(model.limits.select(F.col("lang").alias("_lang"), F.col("low").alias("_low"), F.col("high").alias("_high")))
-    scored = docs.withColumn(score, model.surprise(F.col(text_col)))
-    within = F.round(score, _PLACES).between(F.coalesce("_low", F.lit(float(model.low))), F.coalesce("_high", F.lit(float(model.high))))
-    return scored.join(limits, F.col(lang_col) == F.col("_lang"), "left").withColumn(keep, within).drop("_lang", "_low", "_high")
+    rows = docs.select(F.struct(*[c for c in docs.columns if c not in (score, keep)]).alias("row"))
+    scored = rows.withColumn("bits", model.surprise(F.col("row")[text_col]))
+    within = F.round("bits", _PLACES).between(F.coalesce("low", F.lit(float(model.low))), F.coalesce("high", F.lit(float(model.high))))
+    return scored.join(F.broadcast(model.limits), F.col("row")[lang_col] == F.col("lang"), "left").select(
+        "row.*", F.col("bits").alias(score), within.alias(keep))

@@ -12,8 +12,9 @@ half. No pair within the distance is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain, combinations, repeat
+from collections.abc import Iterable, Iterator
+from itertools import chain, combinations, groupby, repeat
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from .components import connected_components
 
 BITS = 64
 _CHUNK = 1 << 17  # shingles whose bits are counted at once
+_VARIANTS_AT_ONCE = 1 << 22
 
 
 def fingerprint(text: str | None, n_words: int = 3, seed: int = 42) -> int:
@@ -60,68 +62,109 @@ def add_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return narrow.mapInArrow(run, f"id {narrow.schema['id'].dataType.simpleString()}, fp bigint")
 
 
+def _signed(bits: Iterable[int]) -> int:
+    """The 64-bit integer with these bits set."""
+    return int(np.array(sum(1 << b for b in bits), np.uint64).view(np.int64))
+
+
 def flip_masks(max_bits: int) -> tuple[list[int], list[int]]:
     """The bit flips applied to fingerprints of even and of odd parity."""
     near = max_bits // 2
-    signed = lambda bits: int(np.array(sum(1 << b for b in bits), np.uint64).view(np.int64))
-    inner = [signed(c) for k in range(near + 1) for c in combinations(range(BITS), k)]
+    inner = [_signed(c) for k in range(near + 1) for c in combinations(range(BITS), k)]
     if max_bits % 2 == 0:
         return inner, inner
     halves = (range(BITS // 2), range(BITS // 2, BITS))
-    outer = [signed(c) for c in chain.from_iterable(combinations(half, near + 1) for half in halves)]
+    outer = [_signed(c) for c in chain.from_iterable(combinations(half, near + 1) for half in halves)]
     return inner + outer, inner
 
 
-def _meetings(max_bits: int):
-    """Links from rows ``(variant, fp)`` sorted by variant, one star for each variant
-    that several fingerprints emitted. Its centre is the fingerprint closest to
-    the variant; only when all are farther than half the distance is nothing
-    linked, and any of those that are close also meet nearer by."""
-    def links(variant: np.ndarray, fp: np.ndarray) -> pa.RecordBatch | None:
-        same = variant[1:] == variant[:-1]
-        met = np.zeros(len(variant), bool)
-        met[1:] = same
-        met[:-1] |= same
-        variant, fp = variant[met], fp[met]
-        if not len(fp):
-            return None
-        away = np.bitwise_count((variant ^ fp).view(np.uint64))
-        order = np.lexsort((fp, away, variant))
-        variant, fp, away = variant[order], fp[order], away[order]
-        first = np.concatenate(([True], variant[1:] != variant[:-1]))
-        star = np.cumsum(first) - 1
-        centre = fp[first][star]
-        linked = ~first & (away[first][star] <= max_bits // 2)
-        linked &= np.bitwise_count((centre ^ fp).view(np.uint64)) <= max_bits
-        pairs = np.unique(np.stack([centre[linked], fp[linked]]), axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(0, np.int64), np.zeros(0, np.int64)
+def _links(variant: np.ndarray, fp: np.ndarray, max_bits: int) -> np.ndarray:
+    """Pairs of fingerprints that emitted the same variant, one star for each such
+    variant. Its centre is the fingerprint closest to the variant; only when all
+    are farther than half the distance is nothing linked, and any of those that
+    are close also meet nearer by."""
+    ordered = np.sort(variant)
+    met = np.isin(variant, ordered[1:][ordered[1:] == ordered[:-1]])
+    variant, fp = variant[met], fp[met]
+    away = np.bitwise_count((variant ^ fp).view(np.uint64))
+    order = np.lexsort((fp, away, variant))
+    variant, fp, away = variant[order], fp[order], away[order]
+    first = np.append(True, variant[1:] != variant[:-1])[:len(variant)]
+    star = np.cumsum(first) - 1
+    centre = fp[first][star]
+    linked = ~first & (away[first][star] <= max_bits // 2)
+    linked &= np.bitwise_count((centre ^ fp).view(np.uint64)) <= max_bits
+    return np.unique(np.stack([centre[linked], fp[linked]]), axis=1)
+
+
+class Blocks:
+    """Splits the space of fingerprints into ``2**n`` blocks, by the parities of
+    ``n`` groups of bits. The variants of a fingerprint fall into few blocks, so
+    it is sent once to each of these and its variants are made there."""
+
+    def __init__(self, n: int, max_bits: int):
+        self.max_bits = max_bits
+        groups = [[b for b in range(BITS) if b * n // BITS == g] for g in range(n)]
+        self.groups = [_signed(g) for g in groups]
+        self.masks = []  # for fingerprints of even and odd parity: the flips that lead from their block to another
+        for masks in flip_masks(max_bits):
+            masks = np.array(masks, np.int64)
+            steps = self.block(masks)
+            self.masks.append({step: masks[steps == step] for step in np.unique(steps).tolist()})
+
+    def block(self, fp: np.ndarray) -> np.ndarray:
+        parity = lambda bits: np.bitwise_count((fp & np.int64(bits)).view(np.uint64)) % 2
+        return sum(parity(bits).astype(np.int64) << i for i, bits in enumerate(self.groups))
+
+    def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each block with all fingerprints that have variants there."""
         for batch in batches:
-            variant, fp = (np.concatenate((h, c.to_numpy())) for h, c in zip(held, batch.columns))
-            if not len(variant):
-                continue
-            cut = np.searchsorted(variant, variant[-1])  # the last variant may go on in the next batch
-            held = variant[cut:], fp[cut:]
-            if (out := links(variant[:cut], fp[:cut])) is not None:
-                yield out
-        if (out := links(*held)) is not None:
-            yield out
-    return run
-
-
-def fingerprint_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
+            fp = batch.column(0).to_numpy()
+            odd = np.bitwise_count(fp.view(np.uint64)) % 2
+            own, there, sent = self.block(fp), [], []
+            for parity, masks in enumerate(self.masks):
+                for step in masks:
+                    there.append(own[odd == parity] ^ step)
+                    sent.append(fp[odd == parity])
+            there, sent = np.concatenate(there), np.concatenate(sent)
+            order = np.argsort(there, kind="stable")
+            blocks, starts = np.unique(there[order], return_index=True)
+            packed = [x.tobytes() for x in np.split(sent[order], starts[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(blocks), pa.array(packed, pa.binary())], ["block", "fps"])
+
+    def meet(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links between the fingerprints in each block whose variants meet there."""
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for block, sent in groupby(rows, key=lambda row: row[0]):
+            fp = np.concatenate([np.frombuffer(x, np.int64) for _, x in sent])
+            steps, odd = self.block(fp) ^ block, np.bitwise_count(fp.view(np.uint64)) % 2
+            groups = [(fp[(odd == parity) & (steps == step)], flips)
+                      for parity, masks in enumerate(self.masks) for step, flips in masks.items()]
+            parts = sum(len(x) * len(flips) for x, flips in groups) // _VARIANTS_AT_ONCE + 1
+            for part in range(parts):
+                variants, origins = [], []
+                for x, flips in groups:
+                    variant = (x[:, None] ^ flips).ravel()
+                    here = variant % parts == part
+                    variants.append(variant[here])
+                    origins.append(np.repeat(x, len(flips))[here])
+                a, b = _links(np.concatenate(variants), np.concatenate(origins), self.max_bits)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+
+def fingerprint_links(fingerprints: DataFrame, max_bits: int = 3, n_blocks: int | None = None) -> DataFrame:
     """Links ``(a, b)`` between the distinct values of ``fingerprints (fp)``
     that join all within ``max_bits`` bits of each other, directly or through
     others. A variant meets at most as many fingerprints as surround it, so no
-    group grows with the data."""
-    even, odd = flip_masks(max_bits)
-    masks = F.when(F.bit_count("fp") % 2 == 0, F.lit(even)).otherwise(F.lit(odd))
-    variants = (fingerprints.select("fp").distinct().select("fp", F.explode(masks).alias("mask"))
-                .select(F.col("fp").bitwiseXOR(F.col("mask")).alias("variant"), "fp"))
-    return (variants.repartition("variant").sortWithinPartitions("variant")
-            .mapInArrow(_meetings(max_bits), "a bigint, b bigint").distinct())
+    group grows with the data. There are 256 blocks, or more if a block would
+    hold more variants than a task takes at once."""
+    distinct = materialize_shared(fingerprints.select("fp").distinct(), "distinct-fingerprints")
+    if n_blocks is None:
+        n_variants = distinct.count() * max(map(len, flip_masks(max_bits)))
+        n_blocks = max(256, n_variants // _VARIANTS_AT_ONCE)
+    blocks = Blocks(ceil(log2(n_blocks)), max_bits)
+    return (distinct.mapInArrow(blocks.send, "block bigint, fps binary").repartition("block").sortWithinPartitions("block")
+            .mapInArrow(blocks.meet, "a bigint, b bigint").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n_words: int = 3,

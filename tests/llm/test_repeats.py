@@ -42,3 +42,14 @@ def test_removed_bytes_match_a_full_count(spark, monkeypatch):
         got = [(r[0], (*r[1:4], bytes(r[4]))) for r in repeats.remove_repeats(docs, length=80).collect()]
         assert sorted(got, key=repr) == want
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_shared_passages_count_from_400_bytes(spark):
+    draw = random.Random(9)
+    text = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    shared = {n: text(n) for n in (399, 400, 420)}
+    # made-up documents that have one passage in common, between letters that differ
+    rows = [(2 * n + i, text(600) + "?!"[i] + passage + "!?"[i] + text(500)) for n, passage in shared.items() for i in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r.n_removed for r in repeats.remove_repeats(docs, length=400).collect()}
+    assert found == {2 * n + i: n if n >= 400 else 0 for n in shared for i in (0, 1)}

@@ -15,35 +15,41 @@ from tablekit.sources.tables import table_path
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that do not read like the ones labelled as good."""
+    """Drop documents that do not read like the ones labelled as good. NULL and
+    empty texts stay, repeated rows are judged alike, and without labels all stay."""
     trusted = spark.read.parquet(table_path(sf_dir, "labels")).where("quality = 1").select("doc_id")
-    judged = quality.add_quality(docs, quality.fit(docs, trusted), score="_surprise", keep="_keep")
-    return judged.where("_keep").select(*docs.columns)
+    rows = docs.select("text", "lang", F.struct("*").alias("row"))
+    return quality.add_quality(rows, quality.fit(docs, trusted)).where("keep").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents whose fingerprints are linked, keep one row: that with the
-    smallest id, any one of several with that id, and one without an id only if all are."""
-    keyed = materialize_shared(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    groups = simhash.near_duplicate_groups(keyed.withColumn("_key", key), id_col="_key", n_words=3, max_bits=3)
-    first = materialize_shared(groups.where("_key._row = component_id._row").select("_key._row"), "kept-rows")
-    return keyed.join(first, "_row", "left_semi").select(*docs.columns)
+    smallest id, any one of several with that id, and one without an id only if
+    all are. NULL and empty texts are linked with each other."""
+    rows = materialize_shared(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered-documents")
+    key = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "number")
+    groups = simhash.near_duplicate_groups(rows.select(key.alias("key"), "row.text"), id_col="key", n_words=3, max_bits=3)
+    first = materialize_shared(groups.where("key.number = component_id.number").select("key.number"), "kept-rows")
+    # never by broadcast, which would suit small corpora only
+    return rows.join(first.hint("shuffle_merge"), "number", "left_semi").select("row.*")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with a benchmark item."""
+    """Drop documents that share ten consecutive words with a benchmark item.
+    NULL texts stay; repeated rows stay or go together."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
     return contamination.drop_contaminated(docs, benchmark)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the target weights of its source ask for."""
+    """Take each document as often as the target weights of its source ask for.
+    NULL is a source; rows equal in id and text are taken equally often."""
     return mixing.take_copies(docs, queries.source_weights(docs))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files and return their rows."""
+    """Write the token files and return their rows, one for each document, in
+    order of their ids. A NULL text holds the end id alone; no document gives no rows."""
     path = scratch_path(spark, "training-tokens")
     tokens.write_token_files(docs, path, tokens.default_tokenizer())
     delete_at_exit(spark, path)

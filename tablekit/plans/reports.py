@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.json import json_is_object
 from ..functions.strings import str_strip
 from ..operators import classify, matrices
 from ..operators.calendars import month_periods
@@ -162,16 +163,17 @@ FROM ids LEFT JOIN c USING (matrix_id) GROUP BY ALL
 
 def message_amount_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages and amounts by currency and status. Messages without a readable
-    amount go to a table of their own, beside the job's other stored tables."""
-    doc = F.try_parse_json("data")
+    amount go to a table of their own, beside the job's other stored tables. Of
+    different texts with one msg_id, one counts."""
+    doc = F.when(json_is_object("data"), F.try_parse_json("data"))
     at = lambda path: F.try_variant_get("doc", path, "variant")
     text = lambda path: F.when(F.schema_of_variant(at(path)) == "STRING", F.try_variant_get("doc", path, "string"))
     number = F.schema_of_variant(at("$.price.amount")).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
     written = text("$.price.amount")
     amount = F.when(number, F.try_variant_get("doc", "$.price.amount", "double")).when(
-        written.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), written.try_cast("double"))
+        written.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), written.try_cast("double"))
     messages = materialize_shared(
-        _table(spark, base_dir, "status_messages").select("msg_id", "data").distinct().withColumn("doc", doc).select(
+        _table(spark, base_dir, "status_messages").select("msg_id", "data").dropDuplicates(["msg_id"]).withColumn("doc", doc).select(
             "msg_id", "data", amount.alias("amount"), text("$.price.currency").alias("currency"), text("$.status.label").alias("status")),
         "message-amounts")
     materialize_shared(messages.where("amount is null").select("msg_id", "data"), "messages-set-aside")

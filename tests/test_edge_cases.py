@@ -116,3 +116,12 @@ def test_small_helpers(spark):
     table = spark.createDataFrame([(2, "b", 1.005), (1, "a", None)], "i int, s string, x double")
     assert relational.drop_columns(relational.sort_rows(relational.filter_expr(table, "i > 0"), ["i"]), ["x"]).first()[:] == (1, "a")
     assert aggregates.row_count(relational.stack_rows(table, relational.select_columns(table, ["x", "s", "i"]))).first()[0] == 4
+
+
+def test_messages_that_only_look_readable(spark, tmp_path):
+    body = '{"price": {"amount": %s, "currency": "EUR"}, "status": {"label": "ok"}}'
+    texts = [(1, body % 2), (2, body % 3 + " tail"), (3, body % '"5\\n"'), (4, body % '"7.5"'), (5, body % 1), (5, body % 1 + " "), (6, None)]
+    rows = [(i, datetime.datetime(2024, 1, 1), t) for i, t in texts]
+    spark.createDataFrame(rows, "msg_id long, received_at timestamp_ntz, data string").write.parquet(str(tmp_path / "status_messages.parquet"))
+    found = reports.message_amount_report(spark, str(tmp_path)).collect()
+    assert [(r["currency"], r["status"], r["n_messages"], r["amount_sum"]) for r in found] == [("EUR", "ok", 3, 10.5)]

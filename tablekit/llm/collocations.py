@@ -5,7 +5,8 @@ neighbours fall into square tiles of the table of all number pairs. A tile with
 many pairs is counted in a dense array, a sparse one as a sorted list of cells.
 Pairs that are frequent enough get numbers of their own, and two that overlap
 by all but one word are the next longer phrase, so each length is counted like
-the one before. Tasks hold one chunk of texts or one tile at a time.
+the one before. Tasks hold one chunk of texts or one
+bucket of tiles at a time.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from itertools import groupby
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -27,8 +29,11 @@ from pyspark.sql import functions as F
 from ..operators.windows import top_n_per_group
 from ..session import materialize_shared
 
-_CHUNK_BYTES = 24 << 20
-_MERGED_AT_ONCE = 64  # parts of a tile that one task adds up
+_CHUNK_BYTES = 16 << 20
+_TEXTS_AT_ONCE = 200
+_BUCKETS = 256
+_MERGED_AT_ONCE = 64  # parts of a bucket that one task adds up
+_PAIRS_AT_ONCE = 1 << 21
 _BREAK = " \n "  # no word holds a line break
 
 
@@ -74,13 +79,15 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             chunk += 1
 
     for batch in batches:
-        langs = batch.column(0).dictionary_encode()
-        for i, lang in enumerate(langs.dictionary.to_pylist()):
-            held.setdefault(lang, []).append(batch.column(1).filter(pc.equal(langs.indices, i)))
-        size += batch.nbytes
-        if size >= _CHUNK_BYTES:
-            yield from rows()
-            size, held = 0, {}
+        for i in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+            langs, texts = (c.slice(i, _TEXTS_AT_ONCE) for c in batch.columns)
+            langs = langs.dictionary_encode()
+            for place, lang in enumerate(langs.dictionary.to_pylist()):
+                held.setdefault(lang, []).append(texts.filter(pc.equal(langs.indices, place)))
+            size += texts.nbytes
+            if size >= _CHUNK_BYTES:
+                yield from rows()
+                size, held = 0, {}
     yield from rows()
 
 
@@ -94,139 +101,144 @@ def _numbered(table: DataFrame, *order: str | Column) -> DataFrame:
     return ids.join(F.broadcast(offsets), "part").withColumn("id", F.col("at") + F.col("before")).drop("part", "at", "before")
 
 
+def _lists(column: pa.ListArray, *fields: str) -> Iterator[list[np.ndarray]]:
+    """For each row of a column of struct lists, an array of each field."""
+    ends, values = column.offsets.to_numpy(), [column.values.field(f).to_numpy() for f in fields]
+    for a, b in zip(ends, ends[1:]):
+        yield [v[a:b] for v in values]
+
+
 def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Flows of places among a chunk's words to flows of these words' numbers."""
     for batch in batches:
-        for row in batch.to_pylist():
-            flow, known = _unpacked(row["flow"]), row["known"] or []
-            ids = np.full(max(flow.max(initial=-1), max((k["place"] for k in known), default=-1)) + 2, -1)
-            ids[[k["place"] for k in known]] = [k["id"] for k in known]  # the last stays -1, for breaks
-            yield pa.RecordBatch.from_arrays([pa.array([row["chunk"]]), pa.array([_packed(_joined(ids[flow]))])], ["chunk", "flow"])
-
-
-def _neighbours(flow: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    both = (flow[1:] >= 0) & (flow[:-1] >= 0)
-    return flow[:-1][both], flow[1:][both]
+        for chunk, data, (places, numbers) in zip(*(c.to_pylist() for c in batch.columns[:2]), _lists(batch.column(2), "place", "id")):
+            flow = _unpacked(data)
+            ids = np.full(max(flow.max(initial=-1), places.max(initial=-1)) + 2, -1)
+            ids[places] = numbers  # the last stays -1, for breaks
+            yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([_packed(_joined(ids[flow]))])], ["chunk", "flow"])
 
 
-def _tile_rows(keys: list, cells: list, counts: list) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [*(pa.array(k, pa.int64()) for k in zip(*keys)), pa.array([c.astype(np.int32).tobytes() for c in cells], pa.binary()),
-         pa.array([c.astype(np.int64).tobytes() for c in counts], pa.binary())], ["left", "right", "chunk", "cells", "counts"])
+def _pairs(flow: np.ndarray) -> np.ndarray:
+    """Each number with the next in one integer; -1 where one of them is a break."""
+    return np.where((flow[1:] >= 0) & (flow[:-1] >= 0), flow[:-1] << 32 | flow[1:], -1)
 
 
-def _by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[tuple]]]:
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-    return groupby(rows, key=lambda row: row[:3])
+def _rows(names: list[str], *columns: list) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if c and isinstance(c[0], bytes) else pa.int64()) for c in columns], names)
 
 
 @dataclass
 class Tiles:
-    """Counts of number pairs in squares of ``side`` times ``side`` cells."""
+    """Counts of number pairs by squares of ``side`` times ``side`` cells. Tiles are
+    dealt to ``n_buckets`` buckets, which tasks exchange as packed lists."""
 
     side: int
     min_count: int
-
-    def count_cells(self, cells: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct cells of a tile and their counts: from a dense array if there are many, else by sorting."""
-        if len(cells) * 16 >= self.side * self.side:
-            dense = np.bincount(cells, weights, self.side * self.side)
-            found = np.flatnonzero(dense)
-            return found, dense[found].astype(np.int64)
-        order = np.argsort(cells, kind="stable")
-        cells = cells[order]
-        starts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
-        ones = np.ones(len(cells), np.int64) if weights is None else weights[order]
-        return cells[starts], np.add.reduceat(ones, starts)
+    n_buckets: int
+
+    def add_up(self, pairs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs, ascending, with the sums of their weights."""
+        a, b = np.divmod(pairs, 1 << 32)
+        left, right = a // self.side, b // self.side
+        place, tiles = pd.factorize(left << 32 | right)
+        many = np.bincount(place, minlength=len(tiles)) * 16 >= self.side ** 2
+        found, sums = [], []
+        for tile in np.flatnonzero(many):  # a dense array addressed by cell
+            here = place == tile
+            corner_a, corner_b = tiles[tile] // (1 << 32) * self.side, tiles[tile] % (1 << 32) * self.side
+            dense = np.bincount((a[here] - corner_a) * self.side + b[here] - corner_b, weights[here], self.side ** 2)
+            cells = np.flatnonzero(dense)
+            found.append(corner_a + cells // self.side << 32 | corner_b + cells % self.side)
+            sums.append(dense[cells].astype(np.int64))
+        sparse = ~many[place]
+        order = np.argsort(pairs[sparse])  # a sorted list of cells
+        cells = pairs[sparse][order]
+        starts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1])[:len(cells)])
+        found.append(cells[starts])
+        sums.append(np.add.reduceat(weights[sparse][order], starts) if len(starts) else cells)
+        found, sums = np.concatenate(found), np.concatenate(sums)
+        order = np.argsort(found)
+        return found[order], sums[order]
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The neighbours in each chunk, counted tile by tile."""
+        """The neighbours in each chunk with their counts, one row for each bucket."""
         for batch in batches:
-            for chunk, flow in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                a, b = _neighbours(_unpacked(flow))
-                if not len(a):
-                    continue
-                order = np.lexsort((b // self.side, a // self.side))
-                a, b = a[order], b[order]
-                left, right, cells = a // self.side, b // self.side, a % self.side * self.side + b % self.side
-                starts = np.flatnonzero(np.append(True, (left[1:] != left[:-1]) | (right[1:] != right[:-1])))
-                counted = [self.count_cells(part) for part in np.split(cells, starts[1:])]
-                keys = [(x, y, chunk) for x, y in zip(left[starts].tolist(), right[starts].tolist())]
-                for i in range(0, len(keys), 1000):
-                    yield _tile_rows(keys[i:i + 1000], *zip(*counted[i:i + 1000]))
-
-    def merged(self, parts: Iterator[tuple]) -> tuple[np.ndarray, np.ndarray]:
-        """The counts of all parts of a tile; never more cells are held than twice a tile's."""
-        cells, counts, n = [], [], 0
-        for *_, more, their_counts in parts:
-            cells.append(np.frombuffer(more, np.int32))
-            counts.append(np.frombuffer(their_counts, np.int64))
-            n += len(cells[-1])
-            if n > self.side * self.side:
-                (only, summed), n = self.count_cells(np.concatenate(cells), np.concatenate(counts)), 0
-                cells, counts = [only], [summed]
-        return self.count_cells(np.concatenate(cells), np.concatenate(counts))
-
-    def add_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, parts in _by_tile(batches):
-            cells, counts = self.merged(parts)
-            yield _tile_rows([key], [cells], [counts])
+            for chunk, flow in zip(*(c.to_pylist() for c in batch.columns)):
+                pairs = _pairs(_unpacked(flow))
+                pairs = pairs[pairs >= 0]
+                pairs, counts = self.add_up(pairs, np.ones(len(pairs), np.int64))
+                bucket = ((pairs >> 32) // self.side * 1_000_003 + (pairs & 0xFFFFFFFF) // self.side) % self.n_buckets
+                order = np.argsort(bucket, kind="stable")
+                buckets, starts = np.unique(bucket[order], return_index=True)
+                parts = [[_packed(x) for x in np.split(values[order], starts[1:])] for values in (pairs, counts)]
+                if len(buckets):
+                    yield _rows(["bucket", "chunk", "pairs", "counts"], buckets.tolist(), [chunk] * len(buckets), *parts)
+
+    def merged(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
+        """The summed counts of each ``(bucket, chunk)``, whose rows follow each other."""
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for key, parts in groupby(rows, key=lambda row: row[:2]):
+            pairs, counts, n = [], [], 0
+            for _, _, more, their_counts in parts:
+                pairs.append(_unpacked(more))
+                counts.append(_unpacked(their_counts))
+                n += len(pairs[-1])
+                if n > _PAIRS_AT_ONCE:
+                    only, sums = self.add_up(np.concatenate(pairs), np.concatenate(counts))
+                    pairs, counts, n = [only], [sums], 0
+            yield key, *self.add_up(np.concatenate(pairs), np.concatenate(counts))
+
+    def combine(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (bucket, chunk), pairs, counts in self.merged(batches):
+            yield _rows(["bucket", "chunk", "pairs", "counts"], [bucket], [chunk], [_packed(pairs)], [_packed(counts)])
 
     def frequent(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (left, right, _), parts in _by_tile(batches):
-            cells, counts = self.merged(parts)
-            often = counts >= self.min_count
-            row, column = np.divmod(cells[often].astype(np.int64), self.side)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(left * self.side + row), pa.array(right * self.side + column), pa.array(counts[often])], ["a", "b", "n"])
-
-    def found_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Of a chunk's part of a tile, the pairs that are frequent, with their numbers."""
-        for batch in batches:
-            for left, right, chunk, cells, known in zip(*(c.to_pylist() for c in batch.columns)):
-                numbers = np.array([(k["cell"], k["id"]) for k in known], np.int64)
-                numbers = numbers[np.isin(numbers[:, 0], np.frombuffer(cells, np.int32))]
-                row, column = np.divmod(numbers[:, 0], self.side)
-                pairs = np.stack((left * self.side + row, right * self.side + column, numbers[:, 1]))
-                yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([pairs.tobytes()], pa.binary())], ["chunk", "pairs"])
+        for (bucket, _), pairs, counts in self.merged(batches):
+            pairs, counts = pairs[counts >= self.min_count], counts[counts >= self.min_count]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), bucket)), *map(pa.array, (pairs >> 32, pairs & 0xFFFFFFFF, counts))],
+                                             ["bucket", "a", "b", "n"])
 
 
 def _frequent_pairs(tiles: DataFrame, n_chunks: int, counter: Tiles) -> DataFrame:
-    """``(a, b, n)`` for neighbours that occur often enough. The parts of a
-    tile are added up in groups, then groups of these, so none meets all parts in one task."""
-    keys = "left", "right", "chunk"
+    """``(bucket, a, b, n)`` for neighbours that occur often enough. The parts of a
+    bucket are added up in groups, then groups of these, so none meets all parts in one task."""
+    keys = "bucket", "chunk"
     while n_chunks > 1:
         n_chunks = ceil(n_chunks / _MERGED_AT_ONCE)
         tiles = tiles.withColumn("chunk", F.pmod(F.xxhash64("chunk"), F.lit(n_chunks))).repartition(*keys).sortWithinPartitions(*keys)
         if n_chunks > 1:
-            tiles = tiles.mapInArrow(counter.add_up, tiles.schema)
-    return tiles.mapInArrow(counter.frequent, "a bigint, b bigint, n bigint")
+            tiles = tiles.mapInArrow(counter.combine, tiles.schema)
+    return tiles.mapInArrow(counter.frequent, "bucket bigint, a bigint, b bigint, n bigint")
+
+
+def _known_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of a chunk's pairs in a bucket, those that are frequent, with their numbers."""
+    for batch in batches:
+        found = []
+        for pairs, (known, ids) in zip(batch.column(1).to_pylist(), _lists(batch.column(2), "pair", "id")):
+            here = np.isin(known, _unpacked(pairs))
+            found.append(_packed(np.concatenate((known[here], ids[here]))))
+        if found:
+            yield _rows(["chunk", "found"], batch.column(0).to_pylist(), found)
 
 
 def _number_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Flows of numbers to flows of the numbers of each one and the next."""
     for batch in batches:
-        for chunk, data, found in zip(*(c.to_pylist() for c in batch.columns)):
-            flow = _unpacked(data)
-            a, b, ids = np.concatenate([np.frombuffer(x, np.int64).reshape(3, -1) for x in found], axis=1)
-            seen = np.unique(flow)  # places among these are small enough for two to fit one integer
-            code = lambda x, y: np.searchsorted(seen, x) << 32 | np.searchsorted(seen, y)
-            known = code(a, b)
+        for chunk, flow, found in zip(*(c.to_pylist() for c in batch.columns)):
+            known, ids = np.concatenate([_unpacked(x).reshape(2, -1) for x in found], axis=1)
             order = np.argsort(known)
-            known, ids = np.append(known[order], -1), np.append(ids[order], -1)
-            here = code(flow[:-1], flow[1:])
-            at = np.searchsorted(known[:-1], here)
-            longer = np.where((known[at] == here) & (flow[:-1] >= 0) & (flow[1:] >= 0), ids[at], -1)
-            yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([_packed(_joined(longer))])], ["chunk", "flow"])
-
-
-def _longer_flows(flows: DataFrame, tiles: DataFrame, phrases: DataFrame, counter: Tiles) -> DataFrame:
-    side = counter.side
-    cell = F.col("a") % side * side + F.col("b") % side
-    known = phrases.groupBy(F.expr(f"a div {side}").alias("left"), F.expr(f"b div {side}").alias("right")).agg(
-        F.collect_list(F.struct(cell.alias("cell"), "id")).alias("known"))  # at most all cells of a tile
-    found = tiles.join(known, ["left", "right"]).select("left", "right", "chunk", "cells", "known").mapInArrow(
-        counter.found_cells, "chunk bigint, pairs binary").groupBy("chunk").agg(F.collect_list("pairs").alias("found"))
+            known, ids = np.append(known[order], -2), np.append(ids[order], -1)
+            pairs = _pairs(_unpacked(flow))
+            at = np.searchsorted(known[:-1], pairs)
+            yield _rows(["chunk", "flow"], [chunk], [_packed(_joined(np.where(known[at] == pairs, ids[at], -1)))])
+
+
+def _longer_flows(flows: DataFrame, tiles: DataFrame, phrases: DataFrame) -> DataFrame:
+    pair = F.shiftleft(F.col("a"), 32).bitwiseOR(F.col("b"))
+    known = phrases.groupBy("bucket").agg(F.collect_list(F.struct(pair.alias("pair"), "id")).alias("known"))
+    found = tiles.join(known, "bucket").select("chunk", "pairs", "known").mapInArrow(
+        _known_pairs, "chunk bigint, found binary").groupBy("chunk").agg(F.collect_list("found").alias("found"))
     return flows.join(found, "chunk").select("chunk", "flow", "found").mapInArrow(_number_pairs, "chunk bigint, flow binary")
 
 
@@ -241,7 +253,8 @@ def find_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     at the cut where ``score``, ``2000000 * a / (l + r)`` rounded down, is
     lowest, the first of several such cuts. A phrase is left out if a longer one
     around it occurs at least ``absorbed`` percent as often. Tiles have ``side``
-    cells along a side.
+    cells along a side. Up to two billion different phrases of each length may
+    occur so often.
 
     A NULL language counts as ``und``; a NULL text is empty. Repeated rows count
     each time. Other columns are not read. An empty table gives no rows.
@@ -258,16 +271,16 @@ def find_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         "chunk").agg(F.collect_list(F.struct("place", "id")).alias("known"))
     flows = chunks.select("chunk", "flow").join(known, "chunk").mapInArrow(_number_words, "chunk bigint, flow binary")
 
-    counter, lengths = Tiles(side, min_count), []
+    counter, lengths = Tiles(side, min_count, max(_BUCKETS, n_chunks // 4)), []
     for length in range(2, max_words + 1):
         flows = materialize_shared(flows, "flows")
         tiles = materialize_shared(flows.mapInArrow(
-            counter.count, "`left` bigint, `right` bigint, chunk bigint, cells binary, counts binary"), "tiles")
+            counter.count, "bucket bigint, chunk bigint, pairs binary, counts binary"), "tiles")
         # the phrase without its last and without its first word
         first = phrases.select(F.col("id").alias("a"), "lang", F.col("phrase").alias("start"), "heads")
         last = phrases.select(F.col("id").alias("b"), F.substring_index("phrase", " ", -1).alias("end"), "tails")
         pairs = _frequent_pairs(tiles, n_chunks, counter).join(first, "a").join(last, "b").select(
-            "a", "b", "lang", F.concat_ws(" ", "start", "end").alias("phrase"), "n",
+            "bucket", "a", "b", "lang", F.concat_ws(" ", "start", "end").alias("phrase"), "n",
             F.array_append("heads", F.col("n")).alias("heads"), F.array_append("tails", F.col("n")).alias("tails"))
         phrases = _numbered(pairs, "lang", F.desc("n"), "a", "b")
         around = phrases.select(F.explode(F.array("a", "b")).alias("id"), "n").groupBy("id").agg(F.max("n").alias("longer"))
@@ -276,7 +289,7 @@ def find_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
                 F.col("longer").isNull() | (100 * F.col("longer") < absorbed * F.col("n"))).drop("longer")
         lengths.append(phrases)
         if length < max_words:
-            flows = _longer_flows(flows, tiles, phrases, counter)
+            flows = _longer_flows(flows, tiles, phrases)
 
     size = F.size("heads")
     total = lambda k: F.get("heads", k - 1) + F.get("tails", size - k - 1)

@@ -16,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ WRITE_OPTIONS = {
     "parquet.block.size": str(32 << 20),
     "parquet.page.size": str(256 << 10),
 }
-_TEXTS_AT_ONCE = 500
+_BYTES_AT_ONCE = 2 << 20
 
 
 #: The character that stands for each byte in a byte-level vocabulary: printable ones for themselves.
@@ -46,7 +47,7 @@ class WordCache(dict):
     which white space meets white space is encoded as a whole.
     """
 
-    def __init__(self, path: str, max_words: int = 300_000):
+    def __init__(self, path: str, max_words: int = 100_000):
         super().__init__()
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
@@ -110,6 +111,17 @@ class WordCache(dict):
         return out
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of ``(id, text)`` with about two megabytes of text, or one text."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy())
+    start = 0
+    while start < batch.num_rows:
+        before = sizes[start - 1] if start else 0
+        end = max(int(np.searchsorted(sizes, before + _BYTES_AT_ONCE, "right")), start + 1)
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, id_col: str = "doc_id",
                       text_col: str = "text") -> None:
     """Encode every whole text, add ``end_id`` and write the ids in ascending id
@@ -127,8 +139,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         cache = WordCache(tokenizer_file)
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for i in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                ids, texts = (c.slice(i, _TEXTS_AT_ONCE) for c in batch.columns)
+            for ids, texts in (part.columns for part in _slices(batch)):
                 found = [x + end for x in cache.encode([t or "" for t in texts.to_pylist()])]
                 sizes = np.array([len(x) // 4 for x in found])
                 ends = start + np.cumsum(sizes)

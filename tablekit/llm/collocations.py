@@ -11,7 +11,7 @@ bucket of tiles at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
@@ -33,7 +33,7 @@ _CHUNK_BYTES = 16 << 20
 _TEXTS_AT_ONCE = 200
 _BUCKETS = 256
 _MERGED_AT_ONCE = 64  # parts of a bucket that one task adds up
-_PAIRS_AT_ONCE = 1 << 21
+_PAIRS_AT_ONCE = 1 << 19
 _BREAK = " \n "  # no word holds a line break
 
 
@@ -160,13 +160,25 @@ class Tiles:
         order = np.argsort(found)
         return found[order], sums[order]
 
+    def total(self, parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """``add_up`` of many lists of pairs and weights, a few at a time."""
+        pairs, counts, n = [], [], 0
+        for more, weights in parts:
+            pairs.append(more)
+            counts.append(weights)
+            n += len(more)
+            if n > _PAIRS_AT_ONCE:
+                only, sums = self.add_up(np.concatenate(pairs), np.concatenate(counts))
+                pairs, counts, n = [only], [sums], 0
+        return self.add_up(np.concatenate(pairs), np.concatenate(counts)) if len(pairs) != 1 or n else (pairs[0], counts[0])
+
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The neighbours in each chunk with their counts, one row for each bucket."""
         for batch in batches:
             for chunk, flow in zip(*(c.to_pylist() for c in batch.columns)):
-                pairs = _pairs(_unpacked(flow))
-                pairs = pairs[pairs >= 0]
-                pairs, counts = self.add_up(pairs, np.ones(len(pairs), np.int64))
+                flow = _unpacked(flow)
+                parts = (_pairs(flow[i:i + _PAIRS_AT_ONCE + 1]) for i in range(0, max(len(flow), 1), _PAIRS_AT_ONCE))
+                pairs, counts = self.total((p[p >= 0], np.ones((p >= 0).sum(), np.int64)) for p in parts)
                 bucket = ((pairs >> 32) // self.side * 1_000_003 + (pairs & 0xFFFFFFFF) // self.side) % self.n_buckets
                 order = np.argsort(bucket, kind="stable")
                 buckets, starts = np.unique(bucket[order], return_index=True)
@@ -178,15 +190,7 @@ class Tiles:
         """The summed counts of each ``(bucket, chunk)``, whose rows follow each other."""
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         for key, parts in groupby(rows, key=lambda row: row[:2]):
-            pairs, counts, n = [], [], 0
-            for _, _, more, their_counts in parts:
-                pairs.append(_unpacked(more))
-                counts.append(_unpacked(their_counts))
-                n += len(pairs[-1])
-                if n > _PAIRS_AT_ONCE:
-                    only, sums = self.add_up(np.concatenate(pairs), np.concatenate(counts))
-                    pairs, counts, n = [only], [sums], 0
-            yield key, *self.add_up(np.concatenate(pairs), np.concatenate(counts))
+            yield key, *self.total((_unpacked(pairs), _unpacked(counts)) for _, _, pairs, counts in parts)
 
     def combine(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (bucket, chunk), pairs, counts in self.merged(batches):

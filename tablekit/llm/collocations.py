@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ..operators.windows import top_n_per_group
 from ..session import materialize_shared
 
-_CHUNK_BYTES = 16 << 20
+_CHUNK_BYTES = 10 << 20
 _TEXTS_AT_ONCE = 200
 _BUCKETS = 256
 _MERGED_AT_ONCE = 64  # parts of a bucket that one task adds up
@@ -88,6 +88,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if size >= _CHUNK_BYTES:
                 yield from rows()
                 size, held = 0, {}
+                pa.default_memory_pool().release_unused()  # idle workers keep what they hold
     yield from rows()
 
 
@@ -175,8 +176,8 @@ class Tiles:
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The neighbours in each chunk with their counts, one row for each bucket."""
         for batch in batches:
-            for chunk, flow in zip(*(c.to_pylist() for c in batch.columns)):
-                flow = _unpacked(flow)
+            for chunk, flow in zip(*batch.columns):
+                chunk, flow = chunk.as_py(), _unpacked(flow.as_py())
                 parts = (_pairs(flow[i:i + _PAIRS_AT_ONCE + 1]) for i in range(0, max(len(flow), 1), _PAIRS_AT_ONCE))
                 pairs, counts = self.total((p[p >= 0], np.ones((p >= 0).sum(), np.int64)) for p in parts)
                 bucket = ((pairs >> 32) // self.side * 1_000_003 + (pairs & 0xFFFFFFFF) // self.side) % self.n_buckets

@@ -45,6 +45,14 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), np.int64)
 
 
+def _packed_steps(ascending: np.ndarray) -> bytes:
+    return _packed(np.diff(ascending, prepend=0))
+
+
+def _unpacked_steps(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data))
+
+
 def _joined(flow: np.ndarray) -> np.ndarray:
     """Numbers in text order, with each run of breaks (-1) made one."""
     return flow[np.append(True, (flow[1:] >= 0) | (flow[:-1] >= 0))] if len(flow) else flow
@@ -183,7 +191,8 @@ class Tiles:
                 bucket = ((pairs >> 32) // self.side * 1_000_003 + (pairs & 0xFFFFFFFF) // self.side) % self.n_buckets
                 order = np.argsort(bucket, kind="stable")
                 buckets, starts = np.unique(bucket[order], return_index=True)
-                parts = [[_packed(x) for x in np.split(values[order], starts[1:])] for values in (pairs, counts)]
+                parts = [[pack(x) for x in np.split(values[order], starts[1:])]
+                         for pack, values in ((_packed_steps, pairs), (_packed, counts))]
                 if len(buckets):
                     yield _rows(["bucket", "chunk", "pairs", "counts"], buckets.tolist(), [chunk] * len(buckets), *parts)
 
@@ -191,11 +200,11 @@ class Tiles:
         """The summed counts of each ``(bucket, chunk)``, whose rows follow each other."""
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         for key, parts in groupby(rows, key=lambda row: row[:2]):
-            yield key, *self.total((_unpacked(pairs), _unpacked(counts)) for _, _, pairs, counts in parts)
+            yield key, *self.total((_unpacked_steps(pairs), _unpacked(counts)) for _, _, pairs, counts in parts)
 
     def combine(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (bucket, chunk), pairs, counts in self.merged(batches):
-            yield _rows(["bucket", "chunk", "pairs", "counts"], [bucket], [chunk], [_packed(pairs)], [_packed(counts)])
+            yield _rows(["bucket", "chunk", "pairs", "counts"], [bucket], [chunk], [_packed_steps(pairs)], [_packed(counts)])
 
     def frequent(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (bucket, _), pairs, counts in self.merged(batches):
@@ -221,7 +230,7 @@ def _known_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
         for pairs, (known, ids) in zip(batch.column(1).to_pylist(), _lists(batch.column(2), "pair", "id")):
-            here = np.isin(known, _unpacked(pairs))
+            here = np.isin(known, _unpacked_steps(pairs))
             found.append(_packed(np.concatenate((known[here], ids[here]))))
         if found:
             yield _rows(["chunk", "found"], batch.column(0).to_pylist(), found)

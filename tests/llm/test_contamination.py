@@ -3,7 +3,7 @@
 import random
 import re
 
-from tablekit.llm.contamination import benchmark_hits
+from tablekit.llm.contamination import benchmark_hits, drop_contaminated
 
 
 def words_of(text):
@@ -35,20 +35,28 @@ def test_hits_match_a_full_search(spark):
     docs += [(200, None), (201, ""), (202, "?! ..."), (203, (items[5][1] + " x ") * 500)]
     table = spark.createDataFrame(docs, "doc_id bigint, text string").selectExpr("*", "1 as item_id", "2 as hits")
     benchmark = spark.createDataFrame(items, "item_id string, text string")
-    for window, block in ((10, 10**6), (6, 60)):
-        found = benchmark_hits(table, benchmark, window=window, gram=3, block_words=block)
-        got = [(r.doc_id, r.n_words, list(r.hits), list(r.items)) for r in found.collect()]
-        assert sorted(got, key=repr) == by_every_window(docs, items, window)
+    for window, broadcast in ((10, "10m"), (6, "-1")):  # without broadcasts, frequent windows are spread over tasks
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+        try:
+            found = benchmark_hits(table, benchmark, window=window, gram=3)
+            got = [(r.doc_id, r.n_words, list(r.hits), list(r.items)) for r in found.collect()]
+            kept = drop_contaminated(table, benchmark, window=window, gram=3).collect()
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        expected = by_every_window(docs, items, window)
+        assert sorted(got, key=repr) == expected
+        assert sorted(r.doc_id for r in kept) == sorted(doc for doc, _, hits, _ in expected if not hits)
+        assert not kept or list(kept[0].asDict()) == table.columns
 
 
 def test_each_row_has_its_own_hits_whatever_its_id(spark):
     items = [("i", "a b c d e f"), ("j", "g h i j k l")]
     docs = [(None, "x a b c d e f"), (None, "g h i j k l"), (None, "clean"), (1, "a b c d e f g h i j k l"), (1, "clean too"), (1, "clean too")]
     table, benchmark = spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id string, text string")
-    for block in (100, 6):
-        found = benchmark_hits(table, benchmark, window=6, gram=3, block_words=block)
-        got = [(r.doc_id, r.n_words, list(r.hits), list(r.items)) for r in found.collect()]
-        assert sorted(got, key=repr) == by_every_window(docs, items, 6)
+    found = benchmark_hits(table, benchmark, window=6, gram=3)
+    got = [(r.doc_id, r.n_words, list(r.hits), list(r.items)) for r in found.collect()]
+    assert sorted(got, key=repr) == by_every_window(docs, items, 6)
+    assert sorted(r.text for r in drop_contaminated(table, benchmark, window=6, gram=3).collect()) == ["clean", "clean too", "clean too"]
 
 
 def test_empty_tables(spark):

@@ -10,8 +10,8 @@ word is quantised. With ``c`` for counts in training, ``N`` for all tokens and
 
 A shard adds up the numerators of its words and, for the word after each, the
 denominators. Texts travel to the shards as packed n-grams and come back as a
-sum for each document, so no task holds more than a shard of the corpus. Words
-found very common in some texts are split over all shards by the word before.
+sum for each document, so no task holds more than a shard of the corpus. Very
+common words are split over all shards by the word before.
 """
 
 from __future__ import annotations
@@ -132,16 +132,34 @@ def _merge(common: np.ndarray):
     return run
 
 
+def _common_words(docs: DataFrame, n_shards: int) -> np.ndarray:
+    """Words that would fill half a shard or more alone, fewer than twice the number of shards.
+
+    They are counted in texts drawn from the whole table, a sixteenth of it. Such a
+    word has tens of thousands of occurrences there, so none is missed in a large
+    corpus. Only how evenly the shards are filled depends on the draw.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in _pieces(batches):
+            words, counts = np.unique(np.concatenate(texts), return_counts=True)
+            often = counts * n_shards * 8 > counts.sum()  # the others may be left out of a sum that only nears the limit
+            yield pa.RecordBatch.from_arrays([pa.array([*words[often].view(np.int64).tolist(), None], pa.int64()),
+                                              pa.array([*counts[often].tolist(), int(counts.sum())], pa.int64())], ["word", "n"])
+
+    counts = materialize_shared(docs.sample(1 / 16, seed=0).mapInArrow(count, "word bigint, n bigint")
+                                .groupBy("word").agg(F.sum("n").alias("n")), "common-words")
+    total = counts.where("word is null").agg(F.sum("n")).first()[0] or 0
+    found = counts.where("word is not null").where(F.col("n") * n_shards * 2 > total).select("word").collect()
+    return np.sort(np.array([r.word for r in found], np.int64).view(np.uint64))
+
+
 def train(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> BigramModel:
     """Count every bigram of every text of ``docs``. NULL texts count as empty;
     an empty table gives a model that knows no word."""
     narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     n_texts, size = narrow.agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
     n_shards = max(ceil((size or 0) / _SHARD_BYTES), 2)
-    # only how evenly the shards are filled depends on these texts
-    some = [token_hashes(r.text) for r in narrow.limit(1000).collect()]
-    words, counts = np.unique(np.concatenate(some or [np.zeros(0, np.uint64)]), return_counts=True)
-    common = words[counts * n_shards * 2 > counts.sum()]
+    common = _common_words(narrow, n_shards)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in _pieces(batches):

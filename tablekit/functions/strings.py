@@ -133,12 +133,20 @@ def str_join(a, sep: str) -> Column:
 _SPEC = re.compile(r"%(\d+\$)?([-#+ 0,(]*)(\d+)?(\.\d+)?([a-zA-Z%])")
 
 
+def _rounded_as_stored(x: Column, places: int) -> Column:
+    """A double rounded half up by its exact value: 1.005, stored as a little less, gives 1.0."""
+    steps = F.abs(x) * float(2 ** (places + 1))
+    tie = (steps == F.floor(steps)) & (F.pmod(steps, F.lit(2.0)) == 1)  # only such numbers lie exactly between two results
+    nearest = F.regexp_replace(F.format_number(x, places), ",", "").try_cast("double")
+    return F.when(tie | F.isnan(x) | (F.abs(x) >= 1e15), x).otherwise(nearest)
+
+
 def str_format(fmt: str, *cols, null_text: str = "null") -> Column:
     """printf-style rendering (``%s``, ``%d``, ``%.2f``, ``%2$s``, arguments
     may repeat). Each conversion is rendered on its own, so a NULL argument
     shows as ``null_text`` whatever its width or precision. ``%d`` needs an
     integral column and ``%f`` a numeric one; ``%.2f`` rounds half up on the
-    stored binary value (0.125 gives 0.13)."""
+    stored binary value (0.125 gives 0.13, 1.005 gives 1.00)."""
     args = [col(c) for c in cols]
     parts, pos, nxt = [], 0, 0
     for m in _SPEC.finditer(fmt):
@@ -158,7 +166,11 @@ def str_format(fmt: str, *cols, null_text: str = "null") -> Column:
             idx, nxt = nxt, nxt + 1
         spec = "%" + (m.group(2) or "") + (m.group(3) or "") + (m.group(4) or "") + conv
         a = args[idx]
-        parts.append(F.when(a.isNull(), F.lit(null_text)).otherwise(F.format_string(spec, a)))
+        shown = F.format_string(spec, a)
+        if conv == "f":
+            x = _rounded_as_stored(a.cast("double"), int((m.group(4) or ".6")[1:]))
+            shown = F.when(F.typeof(a).isin("double", "float"), F.format_string(spec, x)).otherwise(shown)
+        parts.append(F.when(a.isNull(), F.lit(null_text)).otherwise(shown))
     if pos < len(fmt):
         parts.append(F.lit(fmt[pos:]))
     return F.concat(*parts) if parts else F.lit("")

@@ -7,6 +7,8 @@ coefficient vector lives on the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import RFormula
@@ -123,6 +125,23 @@ def classification_report(scored: DataFrame, label: str = "label", score: str =
                       F.try_divide(tp, tp + fn).alias("recall"))
 
 
+def cross_validation_scores(data: DataFrame, formula: str, key: str, n_folds: int = 5, seed: int = 0) -> DataFrame:
+    """``(fold, label, probability)`` of every row, scored by a model that was fitted on the
+    other folds. The fold comes from a keyed hash of the row's key. ``data`` must hold
+    complete rows only; it is read once for each pass of each fit, so store it first.
+    A fold without any other rows to learn from has no probabilities."""
+    rows = data.withColumn("fold", F.floor(keyed_uniform(seed, key) * n_folds).cast("int"))
+    label = F.col(formula_columns(formula)[0]).alias("label")
+    folds = [r.fold for r in rows.select("fold").distinct().collect()]
+    if len(folds) < 2:
+        return rows.select("fold", label, F.lit(None).cast("double").alias("probability"))
+    parts = []
+    for fold in sorted(folds):
+        model = logistic_fit(rows.where(F.col("fold") != fold), formula, tol=1e-9)
+        parts.append(logistic_score(model, rows.where(F.col("fold") == fold), keep=("fold", label)).drop("prediction"))
+    return reduce(DataFrame.union, parts)
+
+
 def prepared_rows(df: DataFrame, formula: str, key: str, train_fraction: float = 0.7, seed: int = 0) -> DataFrame:
     """The complete rows of the formula's columns with their key and split,
     written once to the shared folder: fitting and evaluating pass over the

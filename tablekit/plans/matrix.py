@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import vectors as V
-from ..operators import linalg
+from ..operators import centroids, linalg
 from ..operators import matrices as MX
 from ..sources.tables import read_table
 
@@ -156,3 +156,9 @@ def embedding_centering(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.col("embedding").cast("array<double>").alias("vals"))
     centered = MX.matrix_broadcast(rows, vec, "-")
     return centered.select("vec_id", F.col("vals").alias("centered"))
+
+
+def embedding_label_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding's similarity to the mean of its label and to the closest
+    mean of any label; where these differ, the label may be wrong."""
+    return centroids.label_similarities(read_table(spark, base_dir, "embeddings"), "vec_id", "embedding", "label", width=64)

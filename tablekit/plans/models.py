@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.numeric import keyed_uniform
 from ..operators import classify as clf
 from ..operators import metrics
+from ..session import materialize_shared
 from ..sources.tables import read_table
 
 FORMULA = "y ~ normal1 + normal2 + normal3 + normal4 + normal5 + normal6 + c1 + c2"
@@ -162,3 +163,26 @@ def observation_classifier(spark: SparkSession, base_dir: str, model_path: str |
     model, report = clf.classification_workflow(_obs(spark, base_dir), FORMULA, "obs_id", 0.7, seed=0)
     clf.save_model(model, spark, model_path)
     return report
+
+
+def observation_feature_choice(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Cross-validate the outcome model in five folds, with its numbers as they are
+    (``plain``) and as ``ln(1 + |x|)`` (``log``); fit the better one on all rows and save
+    it (see ``classify.save_model``). ``plain`` is chosen if both are equally good."""
+    label, *features = clf.formula_columns(FORMULA)
+    numbers = [c for c in features if c.startswith("normal")]
+    rows = clf.drop_incomplete(_obs(spark, base_dir).select("obs_id", label, *features), FORMULA).where(F.col(label).isin(0, 1))
+    plain = materialize_shared(rows, "observations")
+    sets = {"plain": plain, "log": materialize_shared(
+        plain.withColumns({c: F.log1p(F.abs(c)) for c in numbers}), "observations")}
+    found = {}
+    for name, data in sets.items():
+        scored = clf.cross_validation_scores(data, FORMULA, "obs_id", n_folds=5, seed=0)
+        found |= {(name, r.fold): r for r in clf.classification_report(scored, by=["fold"]).collect()}
+    areas = {name: [r.auc for (s, _), r in found.items() if s == name and r.auc is not None] for name in sets}
+    chosen = max(sets, key=lambda name: sum(areas[name]) / max(len(areas[name]), 1))
+    if found:
+        clf.save_model(clf.logistic_fit(sets[chosen], FORMULA), spark, model_path)
+    out = [(name, fold, r.n if r else 0, r.auc if r else None, name == chosen)
+           for name in sets for fold in range(5) for r in [found.get((name, fold))]]
+    return spark.createDataFrame(out, "feature_set string, fold int, n_test bigint, auc double, chosen boolean")

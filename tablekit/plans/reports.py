@@ -10,6 +10,7 @@ from ..functions.json import json_is_object
 from ..functions.strings import str_strip
 from ..operators import classify, matrices
 from ..operators.calendars import month_periods
+from ..operators.graphs import link_rank
 from ..operators.relational import attach_by_position
 from ..operators.windows import group_aggregates, row_index, top_n_per_group
 from ..session import materialize_shared
@@ -191,3 +192,9 @@ def saved_model_batch_scores(spark: SparkSession, base_dir: str, model_path: str
     complete = rows.select("obs_id", *features).dropna(subset=features)
     scored = classify.logistic_score(PipelineModel.load(path), complete, keep=("obs_id",))
     return rows.select("obs_id").join(scored, "obs_id", "left")
+
+
+def candidate_link_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every id in the candidate pairs with the number of anchors that name it and
+    its weight, which is higher when weighty anchors do."""
+    return link_rank(_table(spark, base_dir, "candidate_pairs"), "group_id", "group_id1")

@@ -13,6 +13,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,6 @@ _BYTES_AT_ONCE = 2 << 20
 #: The character that stands for each byte in a byte-level vocabulary: printable ones for themselves.
 _PRINTED = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
 _BYTE_CHARS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTED)))}
-_STOPS = ".,;:!?"
 
 
 class WordCache(dict):
@@ -56,7 +56,7 @@ class WordCache(dict):
         split = spec.get("pre_tokenizer") or {}
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                         and not split.get("add_prefix_space") and not spec.get("normalizer")
-                        and not any(t["content"].isalpha() or " " in t["content"] or t["lstrip"] or t["rstrip"]
+                        and not any(t["content"].isalpha() or not t["content"].strip(punctuation) or " " in t["content"] or t["lstrip"] or t["rstrip"]
                                     or t["single_word"] for t in spec["added_tokens"]))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -74,13 +74,19 @@ class WordCache(dict):
         space, line = chr(_BYTE_CHARS[32]), self._piece("\n")
         stops: dict[str, bytes] = {"": b""}
         other = []
+        tokenize, known = self.model.tokenize, self.get
         for word in words:
+            if word.isalpha():
+                if word not in self:
+                    marked = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARS)
+                    self[word] = array("I", [t.id for t in tokenize(space + marked)]).tobytes()
+                continue
             before, bare = (word[0], word[1:]) if word[0] in " \n" else ("", word)
-            letters = bare.rstrip(_STOPS)
+            letters = bare.rstrip(punctuation)
             if not letters.isalpha():
                 other.append(word)
                 continue
-            ids = None if before else self.get(letters)
+            ids = None if before else known(letters)
             if ids is None:
                 ids = self._piece(letters, "" if before else space)
                 if not before:
@@ -95,13 +101,16 @@ class WordCache(dict):
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._ids(texts)
-        if len(self) > self.max_words:
-            self.clear()
         # the first word has no space before it in the text; one marks it here
         split = [t.replace("\n", " \n").split(" ") for t in texts]
         for words in split:
             words[0] = " " + words[0]
-        self._add([w for w in set(chain.from_iterable(split)).difference(self) if w and not w[-1].isspace()])
+        wanted = set(chain.from_iterable(split))
+        if len(self) > self.max_words:
+            recurring = {w: self[w] for w in wanted.intersection(self)}
+            self.clear()
+            self.update(recurring)
+        self._add([w for w in wanted.difference(self) if w and not w[-1].isspace()])
         out = []
         for text, words in zip(texts, split):
             try:

@@ -5,8 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: The folders that the running chain of steps has written so far.
+_chain: ContextVar[list[str] | None] = ContextVar("chain", default=None)
 
 # Settings every job relies on: adaptive execution (runtime broadcast of small
 # sides, skew-join splitting, partition coalescing) and a fixed time zone.
@@ -57,9 +62,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 def delete_at_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this run made removed when the driver's JVM ends,
-    so that results which still read it stay usable until then."""
+    so that results which still read it stay usable until then. Within
+    ``store_steps`` it goes as soon as the step's result is stored."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+    if _chain.get() is not None:
+        _chain.get().append(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -80,6 +88,32 @@ def materialize_shared(df, name: str):
     return spark.read.schema(df.schema).parquet(path)
 
 
+def store_steps(df: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]) -> DataFrame:
+    """Apply named steps in turn, each to the stored result of the one before.
+
+    Once a step's result is written, its input (if a step made it) and every
+    table that the step stored on the way are removed, so that a long chain
+    needs room for one step only. A step must therefore not hand tables that it
+    stored to anything but its own result. ``df`` itself is never removed.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)  # made first, so that the folder itself isn't part of the chain
+    written: list[str] = []
+    outer = _chain.set(written)
+    try:
+        for name, step in steps:
+            df = materialize_shared(step(df), name)
+            for path in written[:-1]:
+                target = spark._jvm.org.apache.hadoop.fs.Path(path)
+                target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+            del written[:-1]
+    finally:
+        _chain.reset(outer)
+    if _chain.get() is not None:
+        _chain.get().extend(written)
+    return df
+
+
 def checkpoint_shared(df):
     """Eager ``checkpoint`` into the shared checkpoint folder (registered
     from ``spark.checkpoint.dir``, or a local one in a local run): the table

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm import contamination, mixing, quality, queries, simhash, tokens
-from tablekit.session import delete_at_exit, materialize_shared, scratch_path
+from tablekit.session import delete_at_exit, materialize_shared, scratch_path, store_steps
 from tablekit.sources.tables import table_path
 
 
@@ -66,8 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``."""
+    """Apply all stages to the documents of ``sf_dir``. What a stage read and stored goes once its result is written."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for name, stage in STAGES:
-        docs = materialize_shared(stage(spark, docs, sf_dir), name.replace(" ", "-"))
-    return docs
+    return store_steps(docs, [(name.replace(" ", "-"), lambda docs, stage=stage: stage(spark, docs, sf_dir))
+                              for name, stage in STAGES])

@@ -92,3 +92,13 @@ def test_limits_come_from_all_trusted_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     limits = {r.lang: r.high - r.low for r in quality.fit(docs, docs, fit_rows=40, tail=0.02).limits.collect()}
     assert limits.keys() == {"a", "b", "rare"} and limits["b"] > 2 * limits["a"]
+
+
+def test_every_trusted_text_teaches_the_model(spark):
+    # made-up texts, each with a character of its own; the last 20 are not trusted
+    rows = [(i, chr(0x4E00 + i) * 9 + " and plain words", "x") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = quality.fit(docs, docs.where("doc_id < 40"), order=2)
+    pair = lambda i: np.array([int(model.kinds[0x4E00 + i]) << 16 | int(model.kinds[0x4E00 + i])])
+    best = [max(m.probability(pair(i))[0] for m in model.ngrams) for i in range(60)]
+    assert min(best[:40]) > 0.5 and max(best[40:]) < 0.1

@@ -1,10 +1,12 @@
 """Token files against encoding each whole text, on made-up texts."""
 
+import os
 import random
+import shutil
 
 from tokenizers import Tokenizer
 
-from tablekit.llm.tokens import WordCache, default_tokenizer, read_token_files, write_token_files
+from tablekit.llm.tokens import WordCache, _word_cache, default_tokenizer, read_token_files, write_token_files
 
 PIECES = ["word", "Words,", " ", "  ", "\n", " \n", "\t", " ", "it's", "42", "çé", "日本", "<|endoftext|>", "\0b", "🙂", "."]
 
@@ -31,3 +33,11 @@ def test_round_trip_of_odd_rows(spark, tmp_path):
     assert [r.start for r in got] == [sum(r.n_tokens for r in got[:i]) for i in range(len(got))]
     write_token_files(docs.limit(0), str(tmp_path / "b"), default_tokenizer())
     assert read_token_files(spark, str(tmp_path / "b")).count() == 0
+
+
+def test_a_worker_loads_each_tokenizer_file_once(tmp_path):
+    path = str(shutil.copyfile(default_tokenizer(), tmp_path / "tokenizer.json"))
+    first = _word_cache(path)
+    assert _word_cache(path) is first
+    os.utime(path, ns=(1, 1))
+    assert _word_cache(path) is not first

@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tablekit.llm import collocations
@@ -54,3 +56,17 @@ def test_best_phrases_of_each_language(spark):
 def test_no_texts(spark):
     docs = spark.createDataFrame([("en", "one two")], "lang string, text string")
     assert collocations.find_phrases(docs.limit(0)).count() == collocations.find_phrases(docs).count() == 0
+
+
+def test_adding_up_pairs_needs_little_memory():
+    rng = np.random.default_rng(1)
+    pairs = rng.integers(0, 200_000, 300_000) << 32 | rng.integers(0, 200_000, 300_000)
+    counter, weights = collocations.Tiles(side=1024, min_count=1, n_buckets=1), np.ones(len(pairs), np.int64)
+    tracemalloc.start()
+    try:
+        found, sums = counter.add_up(pairs, weights)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (found == np.unique(pairs)).all() and sums.sum() == len(pairs)
+    assert peak < 75 * len(pairs)  # bytes
